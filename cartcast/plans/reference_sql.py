@@ -1,8 +1,328 @@
 """Reference SQL (DuckDB dialect) stating what the deterministic jobs return.
 
 Each statement runs over the raw tables registered as views under their own
-names and uses the jobs' default parameters.  The test suite runs the same
-job on Spark and compares the rows.
+names and uses the jobs' default parameters (category 8, days counted from
+2016-01-01 as day 1, cutoff 101, 50-day lookback, 5-day horizon).  The test
+suite runs the matching job on Spark and compares the rows.  Statements are
+assembled from a few shared fragments; the recency columns come from the same
+feature configuration the jobs use.
 """
 
-REFERENCE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from cartcast.config import DEFAULT_CONFIG as _CFG
+
+_TYPES = _CFG.action_types
+
+# Target-category events, as every feature job sees them.
+_EVENTS = """events AS (
+  SELECT CAST(split_part(user_id, '.', 1) AS BIGINT) AS user_id,
+         CAST(sku_id AS BIGINT) AS product_id,
+         CAST(time AS TIMESTAMP) AS time,
+         CAST(date_diff('day', DATE '2016-01-01', CAST(CAST(time AS TIMESTAMP) AS DATE)) + 1 AS INTEGER) AS day,
+         CAST(COALESCE(CAST(NULLIF(model_id, '') AS INTEGER), -2) AS INTEGER) AS model_id,
+         CAST(type AS INTEGER) AS utype,
+         CAST(cate AS INTEGER) AS cate,
+         CAST(brand AS INTEGER) AS brand
+  FROM action_log WHERE cate = '8')"""
+
+_AGE_BUCKET = (
+    "CASE substr(age, 1, 2) WHEN '15' THEN 1 WHEN '16' THEN 2 WHEN '26' THEN 3 WHEN '36' THEN 4 "
+    "WHEN '46' THEN 5 WHEN '56' THEN 6 WHEN '-1' THEN -1 ELSE -2 END"
+)
+
+_USERS = f"""users AS (
+  SELECT user_id, age,
+         CAST(CASE WHEN sex = '0' THEN 1 ELSE 0 END AS INTEGER) AS sex_0,
+         CAST(CASE WHEN sex = '1' THEN 1 ELSE 0 END AS INTEGER) AS sex_1,
+         CAST(CASE WHEN sex IN ('0', '1') THEN 0 ELSE 1 END AS INTEGER) AS sex_2,
+         CAST(CASE WHEN age = -1 THEN 1 ELSE 0 END AS INTEGER) AS age_d1,
+         {", ".join(f"CAST(CASE WHEN age = {k} THEN 1 ELSE 0 END AS INTEGER) AS age_{k}" for k in range(1, 7))},
+         user_lv_cd, user_reg_tm
+  FROM (SELECT user_id, CAST({_AGE_BUCKET} AS INTEGER) AS age, sex,
+               CAST(user_lv_cd AS INTEGER) AS user_lv_cd, CAST(user_reg_tm AS DATE) AS user_reg_tm
+        FROM shoppers WHERE age <> 'NULL') u)"""
+
+_PRODUCTS = """products AS (
+  SELECT sku_id AS product_id, CAST(a1 AS INTEGER) AS a1, CAST(a2 AS INTEGER) AS a2,
+         CAST(a3 AS INTEGER) AS a3, CAST(brand AS INTEGER) AS brand
+  FROM catalogue)"""
+
+_SUMMARY = """summary AS (
+  SELECT sku_id AS product_id,
+         CAST(SUM(CAST(comment_num AS INTEGER)) AS BIGINT) AS comment_num,
+         CAST(SUM(CAST(has_bad_comment AS INTEGER)) AS BIGINT) AS has_bad_comment,
+         CAST(SUM(CAST(bad_comment_rate AS DECIMAL(30, 12))) AS DOUBLE) / COUNT(bad_comment_rate) AS bad_comment_rate
+  FROM review_snapshots GROUP BY sku_id)"""
+
+_STATIC = [
+    "p.a1", "p.a2", "p.a3", "p.brand",
+    "u.sex_0", "u.sex_1", "u.sex_2", "u.age_d1", *[f"u.age_{k}" for k in range(1, 7)], "u.user_lv_cd",
+    "CAST(COALESCE(s.comment_num, 0) AS BIGINT) AS comment_num",
+    "CAST(COALESCE(s.has_bad_comment, 0) AS BIGINT) AS has_bad_comment",
+    "CAST(COALESCE(s.bad_comment_rate, 0.0) AS DOUBLE) AS bad_comment_rate",
+]
+
+
+def _count_if(cond: str, alias: str) -> str:
+    return f"CAST(COUNT(*) FILTER (WHERE {cond}) AS BIGINT) AS {alias}"
+
+
+def _lag_cols(c: int) -> list[str]:
+    return [_count_if(f"utype = {k} AND day = {c - j + 1}", f"t{k}_{j}") for j in _CFG.lags for k in _TYPES]
+
+
+def _span_cols(c: int) -> list[str]:
+    return [_count_if(f"utype = {k} AND day BETWEEN {c - n} AND {c}", f"t{k}_l_{n}") for n in _CFG.spans for k in _TYPES]
+
+
+def _type_cols(where: str = "TRUE") -> list[str]:
+    return [_count_if(f"utype = {k} AND {where}", f"utype_{k}") for k in _TYPES]
+
+
+def _window_pairs(c: int, cols: list[str]) -> str:
+    lo = c - _CFG.lookback
+    return (f"WITH {_EVENTS}\nSELECT user_id, product_id, {', '.join(cols)}\n"
+            f"FROM events WHERE day BETWEEN {lo} AND {c} GROUP BY user_id, product_id")
+
+
+def _labelled_pairs(c: int, cols: list[str], labelled: bool = True) -> str:
+    """Pairs active on days c-50..c with the given aggregates and, optionally, the 5-day label."""
+    lo, hi = c - _CFG.lookback, c + (_CFG.horizon if labelled else 0)
+    label = (f", CAST(MAX(CASE WHEN utype = {_CFG.order_type} AND day > {c} THEN 1 ELSE 0 END) AS INTEGER) AS label"
+             if labelled else "")
+    return (f"pairs AS (SELECT user_id, product_id, {', '.join(cols)}{label}\n"
+            f"  FROM events WHERE day BETWEEN {lo} AND {hi} GROUP BY user_id, product_id\n"
+            f"  HAVING COUNT(*) FILTER (WHERE day <= {c}) > 0)")
+
+
+def _recency_lists() -> list[str]:
+    lags = [f"[{', '.join(f'x.t{k}_{j}' for k in _TYPES)}] AS t_{j}" for j in _CFG.lags]
+    spans = [f"[{', '.join(f'x.t{k}_l_{n}' for k in _TYPES)}] AS t_l_{n}" for n in _CFG.spans]
+    return lags + spans
+
+
+def _wide(c: int, labelled: bool = True, cutoff_column: bool = False) -> str:
+    """The body of the wide set at cutoff c as a SELECT over CTEs ``pairs_<c>``."""
+    head = [f"CAST({c} AS INTEGER) AS cutoff"] if cutoff_column else []
+    tail = ["x.label"] if labelled else []
+    cols = head + ["x.user_id", "x.product_id"] + _STATIC + _recency_lists() + tail
+    return (f"SELECT {', '.join(cols)}\nFROM pairs_{c} x\n"
+            f"LEFT JOIN products p ON p.product_id = x.product_id\n"
+            f"LEFT JOIN summary s ON s.product_id = x.product_id\n"
+            f"JOIN users u ON u.user_id = x.user_id")
+
+
+def _wide_sql(cutoffs: list[int], labelled: bool = True, cutoff_column: bool = False) -> str:
+    ctes = [_EVENTS, _USERS, _PRODUCTS, _SUMMARY]
+    for c in cutoffs:
+        ctes.append(_labelled_pairs(c, _lag_cols(c) + _span_cols(c), labelled).replace("pairs AS", f"pairs_{c} AS", 1))
+    body = "\nUNION ALL\n".join(_wide(c, labelled, cutoff_column) for c in cutoffs)
+    return "WITH " + ",\n".join(ctes) + "\n" + body
+
+
+def _from_wide(select: str, c: int = 101) -> str:
+    return f"WITH wide AS ({_wide_sql([c])})\n{select}"
+
+
+def _first_module(where: str) -> str:
+    return f"CAST(arg_min(model_id, (time, model_id)) FILTER (WHERE {where}) AS INTEGER) AS model_id"
+
+
+def _basic_sql(c: int = 101) -> str:
+    seen = f"day <= {c}"
+    ctes = [_EVENTS, _USERS, _PRODUCTS, _SUMMARY, _labelled_pairs(c, [_first_module(seen)] + _type_cols(seen))]
+    cols = ["x.user_id", "x.product_id", "x.model_id"] + [f"x.utype_{k}" for k in _TYPES] + _STATIC + ["x.label"]
+    return ("WITH " + ",\n".join(ctes) + f"\nSELECT {', '.join(cols)}\nFROM pairs x\n"
+            "LEFT JOIN products p ON p.product_id = x.product_id\n"
+            "LEFT JOIN summary s ON s.product_id = x.product_id\n"
+            "JOIN users u ON u.user_id = x.user_id")
+
+
+def _ranked(table: str, column: str, direction: str, k: int = 20) -> str:
+    return (f"SELECT CAST(row_number() OVER (ORDER BY n {direction}, {column} ASC NULLS FIRST) AS INTEGER) AS rank, "
+            f"{column}, n FROM (SELECT {column}, CAST(COUNT(*) AS BIGINT) AS n FROM {table} GROUP BY {column}) t "
+            f"ORDER BY n {direction}, {column} ASC NULLS FIRST LIMIT {k}")
+
+
+_VALUE_COLUMNS = {
+    "shoppers": ["age", "sex", "user_lv_cd"],
+    "catalogue": ["a1", "a2", "a3", "cate", "brand"],
+    "review_snapshots": ["dt", "sku_id", "comment_num", "has_bad_comment"],
+    "action_log": ["type", "model_id"],
+}
+
+
+def _value_counts(columns: dict[str, list[str]]) -> str:
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, CAST(COUNT(*) AS BIGINT) AS n "
+        f"FROM {t} GROUP BY {c}"
+        for t, cols in columns.items() for c in cols
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+_COVERAGE = """SELECT 'action_log' AS fact_table, 'shoppers' AS dim_table, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(*) FILTER (WHERE CAST(split_part(a.user_id, '.', 1) AS BIGINT) IN (SELECT user_id FROM shoppers)) AS BIGINT) AS matched,
+       CAST(COUNT(*) FILTER (WHERE CAST(split_part(a.user_id, '.', 1) AS BIGINT) NOT IN (SELECT user_id FROM shoppers)) AS BIGINT) AS orphans
+FROM action_log a
+UNION ALL
+SELECT 'review_snapshots', 'catalogue', CAST(COUNT(*) AS BIGINT),
+       CAST(COUNT(*) FILTER (WHERE r.sku_id IN (SELECT sku_id FROM catalogue)) AS BIGINT),
+       CAST(COUNT(*) FILTER (WHERE r.sku_id NOT IN (SELECT sku_id FROM catalogue)) AS BIGINT)
+FROM review_snapshots r"""
+
+_ROW_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows FROM {t}"
+    for t in ("action_log", "shoppers", "catalogue", "review_snapshots")
+)
+
+_PROFILE = f"""WITH sizes AS ({_ROW_COUNTS}),
+values_ AS ({_value_counts({**_VALUE_COLUMNS, "action_log": ["type"]})}),
+coverage AS ({_COVERAGE})
+SELECT table_name, 'rows' AS metric, CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS VARCHAR) AS value, rows AS n FROM sizes
+UNION ALL SELECT table_name, 'value_count', column_name, value, n FROM values_
+UNION ALL SELECT fact_table, 'join_rows', CASE fact_table WHEN 'action_log' THEN 'user_id' ELSE 'sku_id' END, NULL, rows FROM coverage
+UNION ALL SELECT fact_table, 'join_matched', CASE fact_table WHEN 'action_log' THEN 'user_id' ELSE 'sku_id' END, NULL, matched FROM coverage
+UNION ALL SELECT fact_table, 'join_orphans', CASE fact_table WHEN 'action_log' THEN 'user_id' ELSE 'sku_id' END, NULL, orphans FROM coverage
+UNION ALL SELECT 'action_log', 'catalogue_actions', 'sku_id', NULL,
+  CAST(COUNT(*) AS BIGINT) FROM action_log WHERE sku_id IN (SELECT sku_id FROM catalogue)"""
+
+_WIDE_COLUMNS = (["user_id", "product_id", "a1", "a2", "a3", "brand", "sex_0", "sex_1", "sex_2", "age_d1"]
+                 + [f"age_{k}" for k in range(1, 7)]
+                 + ["user_lv_cd", "comment_num", "has_bad_comment", "bad_comment_rate"]
+                 + _CFG.recency_list_columns() + ["label"])
+
+_AUDIT = _from_wide(
+    "SELECT 'nulls' AS check, column_name, value FROM (SELECT "
+    + ", ".join(f"CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) AS {c}" for c in _WIDE_COLUMNS)
+    + f" FROM wide) UNPIVOT (value FOR column_name IN ({', '.join(_WIDE_COLUMNS)}))\n"
+    "UNION ALL SELECT 'positives', NULL, CAST(COUNT(*) FILTER (WHERE label = 1) AS DOUBLE) FROM wide\n"
+    "UNION ALL SELECT 'negatives', NULL, CAST(COUNT(*) FILTER (WHERE label = 0) AS DOUBLE) FROM wide\n"
+    "UNION ALL SELECT 'positive_rate', NULL, CAST(COUNT(*) FILTER (WHERE label = 1) AS DOUBLE) / NULLIF(COUNT(*), 0) FROM wide"
+)
+
+_NULL_ROWS = _from_wide(" UNION ALL ".join(
+    f"SELECT user_id, product_id, '{c}' AS column_name FROM wide WHERE {c} IS NULL"
+    for c in _WIDE_COLUMNS if c not in ("user_id", "product_id")
+))
+
+_CLEAN_ACTIONS = f"WITH {_EVENTS}\nSELECT * FROM events"
+
+_DAILY_MATRIX = f"WITH {_EVENTS}\nSELECT day, {', '.join(_type_cols())} FROM events GROUP BY day"
+
+_PAIR_DAILY = f"WITH {_EVENTS}\nSELECT user_id, product_id, day, {', '.join(_type_cols())} FROM events GROUP BY user_id, product_id, day"
+
+_STAND_IN = "t_l_3[2]"
+
+_CONFUSION = _from_wide(f"""SELECT positives, true_positives, false_negatives, false_positives, true_negatives,
+  CAST(true_positives AS DOUBLE) / NULLIF(positives, 0) AS recall,
+  CAST(false_positives + false_negatives AS DOUBLE) / NULLIF(n, 0) AS error_rate
+FROM (SELECT CAST(COUNT(*) FILTER (WHERE label = 1) AS BIGINT) AS positives,
+             CAST(COUNT(*) FILTER (WHERE label = 1 AND {_STAND_IN} > 0) AS BIGINT) AS true_positives,
+             CAST(COUNT(*) FILTER (WHERE label = 1 AND NOT {_STAND_IN} > 0) AS BIGINT) AS false_negatives,
+             CAST(COUNT(*) FILTER (WHERE label = 0 AND {_STAND_IN} > 0) AS BIGINT) AS false_positives,
+             CAST(COUNT(*) FILTER (WHERE label = 0 AND NOT {_STAND_IN} > 0) AS BIGINT) AS true_negatives,
+             COUNT(*) AS n FROM wide) t""")
+
+_SUBMISSION_SCORE = f"""WITH {_EVENTS},
+truth AS (SELECT DISTINCT user_id, product_id FROM events WHERE utype = 4 AND day BETWEEN 102 AND 106),
+picks AS (SELECT DISTINCT user_id, sku_id AS product_id FROM submitted_picks),
+counts AS (SELECT
+  (SELECT COUNT(DISTINCT user_id) FROM picks) AS picked_users,
+  (SELECT COUNT(DISTINCT user_id) FROM truth) AS buyers,
+  (SELECT COUNT(DISTINCT user_id) FROM picks WHERE user_id IN (SELECT user_id FROM truth)) AS users_hit,
+  (SELECT COUNT(*) FROM picks) AS picked_pairs,
+  (SELECT COUNT(*) FROM picks p JOIN truth t USING (user_id, product_id)) AS pairs_hit,
+  (SELECT COUNT(DISTINCT p.user_id) FROM picks p JOIN truth t USING (user_id, product_id)) AS buyers_hit),
+ratios AS (SELECT CAST(users_hit AS DOUBLE) / NULLIF(picked_users, 0) AS precision_user,
+                  CAST(users_hit AS DOUBLE) / NULLIF(buyers, 0) AS recall_user,
+                  CAST(pairs_hit AS DOUBLE) / NULLIF(picked_pairs, 0) AS precision_pair,
+                  CAST(buyers_hit AS DOUBLE) / NULLIF(buyers, 0) AS recall_pair FROM counts),
+fs AS (SELECT *,
+  CASE WHEN precision_user IS NULL OR recall_user IS NULL THEN NULL
+       WHEN precision_user = 0 AND recall_user = 0 THEN 0.0
+       ELSE 2 * precision_user * recall_user / (precision_user + recall_user) END AS f_user,
+  CASE WHEN precision_pair IS NULL OR recall_pair IS NULL THEN NULL
+       WHEN precision_pair = 0 AND recall_pair = 0 THEN 0.0
+       ELSE 2 * precision_pair * recall_pair / (precision_pair + recall_pair) END AS f_pair FROM ratios)
+SELECT precision_user, recall_user, f_user, precision_pair, recall_pair, f_pair, 0.5 * f_user + 0.5 * f_pair AS score FROM fs"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "clean_actions": _CLEAN_ACTIONS,
+    "incremental_action_ingest": _CLEAN_ACTIONS,
+    "clean_users": f"WITH {_USERS}\nSELECT * FROM users",
+    "clean_products": f"WITH {_PRODUCTS}\nSELECT * FROM products",
+    "clean_comments": """SELECT CAST(dt AS DATE) AS dt, sku_id AS product_id, CAST(comment_num AS INTEGER) AS comment_num,
+  CAST(has_bad_comment AS INTEGER) AS has_bad_comment, CAST(bad_comment_rate AS DOUBLE) AS bad_comment_rate
+FROM review_snapshots""",
+    "encode_action_types": f"WITH {_EVENTS}\nSELECT user_id, product_id, day, model_id, "
+    + ", ".join(f"CAST(CASE WHEN utype = {k} THEN 1 ELSE 0 END AS INTEGER) AS utype_{k}" for k in _TYPES)
+    + ", cate, brand FROM events",
+    "restrict_to_catalogue": f"WITH {_EVENTS}\nSELECT * FROM events WHERE product_id IN (SELECT sku_id FROM catalogue)",
+    "duplicate_events": "SELECT user_id, sku_id, time, model_id, type, cate, brand, CAST(COUNT(*) AS BIGINT) AS copies\n"
+    "FROM action_log GROUP BY ALL HAVING COUNT(*) > 1",
+    "null_profile_users": "SELECT * FROM shoppers WHERE age = 'NULL'",
+    "comment_summary": f"WITH {_SUMMARY}\nSELECT * FROM summary",
+    "pair_totals": _window_pairs(101, _type_cols()),
+    "pair_daily_totals": _PAIR_DAILY,
+    "streaming_pair_daily_totals": _PAIR_DAILY,
+    "streaming_pair_totals": f"WITH {_EVENTS}\nSELECT user_id, product_id, {', '.join(_type_cols())} FROM events GROUP BY user_id, product_id",
+    "first_attributes": _window_pairs(101, [_first_module("TRUE"), "CAST(MIN(cate) AS INTEGER) AS cate",
+                                            "CAST(MIN(brand) AS INTEGER) AS brand"]),
+    "purchase_labels": f"WITH {_EVENTS}\nSELECT DISTINCT user_id, product_id, CAST(1 AS INTEGER) AS label FROM events "
+    "WHERE utype = 4 AND day BETWEEN 102 AND 106",
+    "lag_day_counts": _window_pairs(101, _lag_cols(101)),
+    "trailing_counts": _window_pairs(101, _span_cols(101)),
+    "recency_features": _window_pairs(101, _lag_cols(101) + _span_cols(101)),
+    "labelled_recency_pairs": f"WITH {_EVENTS}, {_labelled_pairs(101, _lag_cols(101) + _span_cols(101))}\nSELECT * FROM pairs",
+    "unseen_buyer_pairs": f"""WITH {_EVENTS}
+SELECT user_id, product_id FROM events WHERE day BETWEEN 51 AND 106 GROUP BY user_id, product_id
+HAVING COUNT(*) FILTER (WHERE utype = 4 AND day > 101) > 0 AND COUNT(*) FILTER (WHERE day <= 101) = 0""",
+    "wide_training_set": _wide_sql([101]),
+    "forecast_feature_set": _wide_sql([106], labelled=False),
+    "out_of_time_split": _wide_sql([96, 101], cutoff_column=True),
+    "basic_training_set": _basic_sql(101),
+    "training_set_audit": _AUDIT,
+    "label_balance": _from_wide("SELECT CAST(COUNT(*) FILTER (WHERE label = 1) AS BIGINT) AS positives, "
+                                "CAST(COUNT(*) FILTER (WHERE label = 0) AS BIGINT) AS negatives, "
+                                "CAST(COUNT(*) FILTER (WHERE label = 1) AS DOUBLE) / NULLIF(COUNT(*), 0) AS positive_rate FROM wide"),
+    "null_rows_in_training_set": _NULL_ROWS,
+    "assemble_features": _from_wide(
+        "SELECT user_id, product_id, [" + ", ".join(
+            [f"CAST(COALESCE({c}, -1) AS DOUBLE)" for c in _WIDE_COLUMNS[2:20]]
+            + [f"CAST({c}[{i + 1}] AS DOUBLE)" for c in _CFG.recency_list_columns() for i in range(len(_TYPES))]
+        ) + "] AS features, label FROM wide"),
+    "predicted_purchases": _from_wide(f"SELECT user_id, product_id, label FROM wide WHERE {_STAND_IN} > 0"),
+    "best_product_per_user": _from_wide(f"""SELECT user_id, product_id, score FROM (
+  SELECT user_id, product_id, {_STAND_IN} AS score,
+         row_number() OVER (PARTITION BY user_id ORDER BY {_STAND_IN} DESC, product_id ASC) AS r
+  FROM wide WHERE {_STAND_IN} > 0 AND product_id IN (SELECT sku_id FROM catalogue)) t WHERE r = 1"""),
+    "purchase_recall": _CONFUSION,
+    "validate_submission": """WITH per_pair AS (SELECT user_id, sku_id, CAST(COUNT(*) AS BIGINT) AS rows FROM submitted_picks GROUP BY ALL),
+per_user AS (SELECT user_id, SUM(rows) AS user_rows FROM per_pair GROUP BY user_id)
+SELECT p.user_id, p.sku_id, 'repeated_user' AS problem, p.rows FROM per_pair p JOIN per_user u USING (user_id) WHERE u.user_rows >= 2
+UNION ALL
+SELECT user_id, sku_id, 'not_candidate', rows FROM per_pair WHERE sku_id NOT IN (SELECT sku_id FROM catalogue)""",
+    "submission_score": _SUBMISSION_SCORE,
+    "row_counts": _ROW_COUNTS,
+    "value_counts": _value_counts(_VALUE_COLUMNS),
+    "profile_raw_tables": _PROFILE,
+    "join_coverage": _COVERAGE,
+    "matched_action_count": "SELECT CAST(COUNT(*) AS BIGINT) AS matched FROM action_log WHERE sku_id IN (SELECT sku_id FROM catalogue)",
+    "daily_activity": f"WITH {_EVENTS}\nSELECT day, CAST(COUNT(*) AS BIGINT) AS events FROM events GROUP BY day",
+    "daily_type_matrix": _DAILY_MATRIX,
+    "streaming_daily_type_matrix": _DAILY_MATRIX,
+    "activity_series": f"""WITH {_EVENTS},
+daily AS (SELECT day, CAST(COUNT(*) AS BIGINT) AS "all", {', '.join(_count_if(f'utype = {k}', f'"{k}"') for k in _TYPES)}
+          FROM events WHERE day BETWEEN 31 AND 106 GROUP BY day)
+SELECT day, series, n FROM daily UNPIVOT (n FOR series IN ("all", {', '.join(f'"{k}"' for k in _TYPES)}))""",
+    "top_model_ids": _ranked("action_log", "model_id", "DESC"),
+    "rarest_bad_comment_rates": _ranked("review_snapshots", "bad_comment_rate", "ASC"),
+    "preview_clean_actions": f"""WITH {_EVENTS}
+SELECT CAST(row_number() OVER (ORDER BY user_id, product_id, time, utype, model_id) AS INTEGER) AS row_number, *
+FROM events ORDER BY user_id, product_id, time, utype, model_id LIMIT 20""",
+    "approx_top_products": f"""WITH {_EVENTS}
+SELECT product_id, CAST(COUNT(*) AS BIGINT) AS events FROM events GROUP BY product_id
+ORDER BY events DESC, product_id ASC LIMIT 20""",
+}
