@@ -26,26 +26,88 @@ def _as_column(cutoff: int | Column) -> Column:
     return cutoff if isinstance(cutoff, Column) else F.lit(cutoff)
 
 
-def lag_exprs(cutoff: int | Column, config: FeatureConfig = DEFAULT_CONFIG) -> list[Column]:
-    """``t{k}_{j}``: type-k events on exactly day ``cutoff - j + 1``."""
+def recency_bands(config: FeatureConfig = DEFAULT_CONFIG) -> list[int]:
+    """Upper day offsets (cutoff - day) of disjoint bands that every lag and span is a union of.
+
+    With lags 1..3 and spans 3, 5, 7, 10, 14, 50 the bands are the offsets
+    0, 1, 2, 3, 4-5, 6-7, 8-10, 11-14 and 15-50.
+    """
+    bounds = set(config.spans)
+    for j in config.lags:
+        bounds.update(o for o in (j - 1, j - 2) if o >= 0)
+    return sorted(b for b in bounds if b >= 0)
+
+
+def _cell(k: int, band: int) -> str:
+    return f"_c{k}_{band}"
+
+
+def band_of_offset(config: FeatureConfig = DEFAULT_CONFIG) -> list[int]:
+    """Band index of each day offset 0 .. lookback; offsets beyond the last band map to nothing."""
+    bands = recency_bands(config)
+    out = []
+    for offset in range(config.lookback + 1):
+        hit = [i for i, upper in enumerate(bands) if offset <= upper]
+        if not hit:
+            break
+        out.append(hit[0])
+    return out
+
+
+def recency_cell_exprs(cutoff: int | Column, config: FeatureConfig = DEFAULT_CONFIG) -> list[Column]:
+    """One counter per (type, band).  Each event lands in exactly one cell: its band
+    comes from one lookup in a literal array indexed by ``cutoff - day`` (null outside
+    the window, so label-window days count nowhere), and each counter is one equality test."""
     c = _as_column(cutoff)
+    width = len(recency_bands(config))
+    lookup = F.array(*[F.lit(b) for b in band_of_offset(config)])
+    cell = F.col("utype") * F.lit(width) + F.get(lookup, c - F.col("day"))
+    return [
+        F.count_if(cell == F.lit(k * width + i)).alias(_cell(k, i))
+        for k in config.action_types
+        for i in range(width)
+    ]
+
+
+def _bands_up_to(offset_hi: int, offset_lo: int, config: FeatureConfig) -> list[int]:
+    bands = recency_bands(config)
+    out, lower = [], 0
+    for i, upper in enumerate(bands):
+        if lower >= offset_lo and upper <= offset_hi:
+            out.append(i)
+        lower = upper + 1
+    return out
+
+
+def _cells_sum(k: int, bands: list[int]) -> Column:
+    total = F.lit(0).cast("bigint")
+    for i in bands:
+        total = total + F.col(_cell(k, i))
+    return total
+
+
+def lag_columns(config: FeatureConfig = DEFAULT_CONFIG) -> list[Column]:
+    """``t{k}_{j}``: type-k events on exactly day ``cutoff - j + 1``, from the cells."""
     return [
-        F.count_if(_is_type(k) & (F.col("day") == c - F.lit(j - 1))).alias(f"t{k}_{j}")
+        _cells_sum(k, _bands_up_to(j - 1, j - 1, config)).alias(f"t{k}_{j}")
         for j in config.lags
         for k in config.action_types
     ]
 
 
-def span_exprs(cutoff: int | Column, config: FeatureConfig = DEFAULT_CONFIG) -> list[Column]:
-    """``t{k}_l_{n}``: type-k events on days ``cutoff - n .. cutoff``, which is n + 1 days."""
-    c = _as_column(cutoff)
+def span_columns(config: FeatureConfig = DEFAULT_CONFIG) -> list[Column]:
+    """``t{k}_l_{n}``: type-k events on days ``cutoff - n .. cutoff`` (n + 1 days), from the cells."""
     return [
-        F.count_if(_is_type(k) & F.col("day").between(c - F.lit(n), c)).alias(f"t{k}_l_{n}")
+        _cells_sum(k, _bands_up_to(n, 0, config)).alias(f"t{k}_l_{n}")
         for n in config.spans
         for k in config.action_types
     ]
 
 
+def cell_columns(config: FeatureConfig = DEFAULT_CONFIG) -> list[str]:
+    return [_cell(k, i) for k in config.action_types for i in range(len(recency_bands(config)))]
+
+
 def type_count_exprs(config: FeatureConfig = DEFAULT_CONFIG, where: Column | None = None) -> list[Column]:
     """``utype_k``: events of type k (optionally only where ``where`` holds)."""
     return [
@@ -129,7 +191,8 @@ def _with_cutoffs(actions: DataFrame, cutoffs: Sequence[int], lo_offset: int, hi
 
 def pair_window_aggregate(actions: DataFrame, cutoffs: Sequence[int],
                           exprs: Callable[[Column], list[Column]],
-                          config: FeatureConfig = DEFAULT_CONFIG, labelled: bool = True) -> DataFrame:
+                          config: FeatureConfig = DEFAULT_CONFIG, labelled: bool = True,
+                          finish: Sequence[Column] = (), drop: Sequence[str] = ()) -> DataFrame:
     """Rows ``(cutoff, user_id, product_id, ..., [label])`` for pairs active in each feature window.
 
     One aggregation keyed by (cutoff, pair) evaluates ``exprs(cutoff)`` and the
@@ -144,14 +207,18 @@ def pair_window_aggregate(actions: DataFrame, cutoffs: Sequence[int],
     grouped = tagged.groupBy("cutoff", *PAIR).agg(*columns)
     if labelled:
         grouped = grouped.where(F.col("_active")).drop("_active")
+    if finish:
+        keep = [c for c in grouped.columns if c not in drop]
+        grouped = grouped.select(*[c for c in keep if c != "label"], *finish, *(["label"] if labelled else []))
     return grouped
 
 
 def recency_aggregate(actions: DataFrame, cutoffs: Sequence[int], config: FeatureConfig = DEFAULT_CONFIG,
                       labelled: bool = True) -> DataFrame:
-    """The 54 recency counts (and the label) per (cutoff, pair)."""
+    """The 54 recency counts (and the label) per (cutoff, pair), from one aggregation of 54 cells."""
     return pair_window_aggregate(
-        actions, cutoffs, lambda c: lag_exprs(c, config) + span_exprs(c, config), config, labelled
+        actions, cutoffs, lambda c: recency_cell_exprs(c, config), config, labelled,
+        finish=lag_columns(config) + span_columns(config), drop=cell_columns(config),
     )
 
 
@@ -168,12 +235,14 @@ def basic_aggregate(actions: DataFrame, cutoffs: Sequence[int], config: FeatureC
 
 def lag_day_counts(actions: DataFrame, cutoff: int = DEFAULT_CONFIG.cutoff,
                    config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
-    return _window(actions, cutoff, -config.lookback, 0).groupBy(*PAIR).agg(*lag_exprs(cutoff, config))
+    """``t{k}_{j}`` per pair active in the feature window."""
+    return recency_features(actions, cutoff, config).select(*PAIR, *config.lag_columns())
 
 
 def trailing_counts(actions: DataFrame, cutoff: int = DEFAULT_CONFIG.cutoff,
                     config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
-    return _window(actions, cutoff, -config.lookback, 0).groupBy(*PAIR).agg(*span_exprs(cutoff, config))
+    """``t{k}_l_{n}`` per pair active in the feature window."""
+    return recency_features(actions, cutoff, config).select(*PAIR, *config.span_columns())
 
 
 def recency_features(actions: DataFrame, cutoff: int = DEFAULT_CONFIG.cutoff,
