@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartcast.schemas import RAW_SCHEMAS, all_text
@@ -33,16 +34,22 @@ class RawTables:
         return out
 
 
+HIVE_NULL = "\\N"
+
+
 def read_raw_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Comma-delimited text with no header and no quoting, every column read as text.
 
-    Blank fields stay blank text; only the Hive null marker ``\\N`` reads as null.
+    Lines are split on every comma, so a blank field stays blank text (a CSV
+    reader would turn it into null) and quote characters are ordinary text.
+    Only the Hive null marker ``\\N``, or a missing trailing field, reads as null.
     """
-    return (
-        spark.read.schema(all_text(schema))
-        .options(sep=",", header=False, quote="", escape="", nullValue="\\N", emptyValue="", mode="FAILFAST")
-        .csv(path)
-    )
+    parts = F.split(F.col("value"), ",", -1)
+    columns = []
+    for i, field in enumerate(all_text(schema).fields):
+        text = F.get(parts, i)
+        columns.append(F.when(text == F.lit(HIVE_NULL), F.lit(None).cast("string")).otherwise(text).alias(field.name))
+    return spark.read.text(path).select(*columns)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
