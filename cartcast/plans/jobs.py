@@ -253,12 +253,22 @@ def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.assemble_features(build_wide_training_set(spark, source_dir))
 
 
-def _fitted_wide_model(spark: SparkSession, source_dir: str, cutoff: int, fraction: float, seed: int):
-    fit_set = wide_training_set(spark, source_dir, cutoff)
+def _split_sets(spark: SparkSession, source_dir: str, first: int, second: int) -> tuple[DataFrame, DataFrame]:
+    """Wide sets at two cutoffs from one pass over the log, each read back from its own table."""
+    path = run_dir(spark, "wide_sets")
+    out_of_time_split(spark, source_dir, first, second, output=path)
+    return read_dataset(spark, f"{path}/cutoff={first}"), read_dataset(spark, f"{path}/cutoff={second}")
+
+
+def _fit(fit_set: DataFrame, fraction: float, seed: int) -> model.PurchaseModel:
     rows = sampling.rebalance(fit_set, fraction, seed).checkpoint(eager=True)
     return model.train_classifier(rows, checkpoint=False)
 
 
+def _fitted_wide_model(spark: SparkSession, source_dir: str, cutoff: int, fraction: float, seed: int):
+    return _fit(wide_training_set(spark, source_dir, cutoff), fraction, seed)
+
+
 def train_classifier(spark: SparkSession, source_dir: str, cutoff: int = FIT_CUTOFF,
                      fraction: float = 0.01, seed: int = 2) -> DataFrame:
     """Fits the trees on the rebalanced wide set and returns the importance of each feature."""
@@ -267,8 +277,8 @@ def train_classifier(spark: SparkSession, source_dir: str, cutoff: int = FIT_CUT
 
 def score_pairs(spark: SparkSession, source_dir: str, fit_cutoff: int = FIT_CUTOFF, eval_cutoff: int = CFG.cutoff,
                 fraction: float = 0.01, seed: int = 2) -> DataFrame:
-    fitted = _fitted_wide_model(spark, source_dir, fit_cutoff, fraction, seed)
-    return model.score_pairs(fitted, wide_training_set(spark, source_dir, eval_cutoff))
+    fit_set, eval_set = _split_sets(spark, source_dir, fit_cutoff, eval_cutoff)
+    return model.score_pairs(_fit(fit_set, fraction, seed), eval_set)
 
 
 def in_sample_experiment(spark: SparkSession, source_dir: str, training_set: str | None = None,
@@ -288,9 +298,13 @@ def out_of_time_experiment(spark: SparkSession, source_dir: str, fit_set: str |
 
 def forecast_submission(spark: SparkSession, source_dir: str, output: str | None = None, fit_cutoff: int = CFG.cutoff,
                         forecast_cutoff: int = FORECAST_CUTOFF, fraction: float = 0.01, seed: int = 2) -> DataFrame:
-    """Fits at ``fit_cutoff``, scores the unlabelled set at ``forecast_cutoff`` and writes one pick per buyer as CSV."""
-    fitted = _fitted_wide_model(spark, source_dir, fit_cutoff, fraction, seed)
-    scored = model.score_pairs(fitted, forecast_feature_set(spark, source_dir, forecast_cutoff))
+    """Fits at ``fit_cutoff``, scores the unlabelled set at ``forecast_cutoff`` and writes one pick per buyer as CSV.
+
+    Both sets come from one pass over the log; the forecast set's label window
+    lies after the log, so its label column is dropped before scoring.
+    """
+    fit_set, forecast_set = _split_sets(spark, source_dir, fit_cutoff, forecast_cutoff)
+    scored = model.score_pairs(_fit(fit_set, fraction, seed), forecast_set.drop("label"))
     buyers = model.predicted_purchases(scored)
     products = cleaning.clean_products(_raw(spark, source_dir).catalogue)
     picks = evaluation.best_product_per_user(buyers, products, score="probability").select(

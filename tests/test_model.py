@@ -56,3 +56,22 @@ def test_scores_assembly_and_importances(spark):
     assert purchase_recall(scored).collect()[0].positives == wide.where("label = 1").count()
     importances = model.feature_importances(fitted, spark).collect()
     assert len(importances) == 72 and importances[0].feature == "a1" and importances[-1].feature == "t6_l_50"
+
+
+def test_forecast_submission_laws(spark, sf001, scratch):
+    import os
+
+    from cartcast.plans import jobs
+    from cartcast.sources import load_raw_tables
+
+    out = os.path.join(scratch, "picks")
+    picks = jobs.forecast_submission(spark, sf001, output=out)
+    rows = picks.collect()
+    users = [r.user_id for r in rows]
+    assert len(users) == len(set(users))
+    candidates = {r.sku_id for r in load_raw_tables(spark, sf001).catalogue.collect()}
+    assert all(r.sku_id in candidates for r in rows)
+    forecast = {(r.user_id, r.product_id) for r in jobs.forecast_feature_set(spark, sf001).collect()}
+    assert all((r.user_id, r.sku_id) in forecast for r in rows)
+    with open(os.path.join(out, next(f for f in os.listdir(out) if f.endswith(".csv")))) as fh:
+        assert fh.readline().strip() == "user_id,sku_id"
