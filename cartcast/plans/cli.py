@@ -62,6 +62,7 @@ OPTIONS = {
     "checkpoint": (str, "streaming checkpoint folder (progress is kept there)"),
     "pattern": (str, "file-name pattern of log files in the landing folder"),
     "max_files_per_trigger": (int, "log files per micro-batch"),
+    "even_files": (bool, "range-partition by day before writing, for even file sizes"),
 }
 
 
@@ -79,7 +80,11 @@ def build_parser() -> argparse.ArgumentParser:
         p.add_argument("--output", help="where to write the result")
         for option in _accepted(fn):
             kind, text = OPTIONS[option]
-            p.add_argument("--" + option.replace("_", "-"), dest=option, type=kind, help=text)
+            flag = "--" + option.replace("_", "-")
+            if kind is bool:
+                p.add_argument(flag, dest=option, action="store_true", default=None, help=text)
+            else:
+                p.add_argument(flag, dest=option, type=kind, help=text)
     return parser
 
 

@@ -40,10 +40,20 @@ def _out(spark: SparkSession, output: str | None, name: str) -> str:
 
 
 # ---------------------------------------------------------------- cleaning
-def clean_actions(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
-    """Writes the clean target-category log partitioned by day and returns it."""
+def clean_actions(spark: SparkSession, source_dir: str, output: str | None = None,
+                  even_files: bool = False) -> DataFrame:
+    """Writes the clean target-category log partitioned by day and returns it.
+
+    By default each task writes the days it holds, which suits a log that
+    arrives roughly in time order.  ``even_files`` first range-partitions the
+    rows by (day, hash of the pair): each file then holds rows of one day and
+    files are of even size, at the cost of one shuffle of the log.
+    """
     path = _out(spark, output, "clean_actions")
-    write_dataset(_events(spark, source_dir), path, partition_by=["day"])
+    events = _events(spark, source_dir)
+    if even_files:
+        events = events.repartitionByRange("day", F.xxhash64("user_id", "product_id"))
+    write_dataset(events, path, partition_by=["day"])
     return read_dataset(spark, path).select(*cleaning.CLEAN_ACTION_COLUMNS)
 
 

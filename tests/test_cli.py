@@ -31,3 +31,13 @@ def test_every_job_has_a_sub_command():
     names = set(parser._subparsers._group_actions[0].choices)
     assert {"wide-training-set", "basic-training-set", "profile-raw-tables", "forecast-submission",
             "submission-score", "in-sample-experiment", "out-of-time-experiment", "ingest-actions"} <= names
+
+
+def test_clean_log_with_even_files_has_the_same_rows(spark, sf0001, scratch):
+    from cartcast.plans import jobs
+    from tests.conftest import assert_same_rows
+
+    plain = jobs.clean_actions(spark, sf0001, output=os.path.join(scratch, "plain"))
+    cli.run(["clean-actions", "--input", sf0001, "--output", os.path.join(scratch, "even"), "--even-files"], spark)
+    even = read_dataset(spark, os.path.join(scratch, "even")).select(*plain.columns)
+    assert_same_rows(even.collect(), plain.collect())

@@ -58,3 +58,29 @@ def test_product_joins_share_one_shuffle_of_the_pairs(spark, sf001, no_broadcast
 def test_join_coverage_pre_aggregates_the_fact_side(spark, sf001, no_broadcast):
     plan = _plan(jobs.join_coverage(spark, sf001))
     assert plan.count("partial_count") >= 2
+
+
+def test_hot_product_join_is_split_at_run_time(spark):
+    """One product holds most pairs; adaptive execution splits its join partition."""
+    from cartcast.operators import datasets
+    from tests.builders import event, raw_tables
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = [event(u, 1, 90, 1) for u in range(1, 3001)] + [event(u, 2 + u % 50, 90, 1) for u in range(1, 500)]
+        df = datasets.wide_training_set(raw_tables(spark, rows))
+        assert df.count() == 3000 + 499
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
