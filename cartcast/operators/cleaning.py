@@ -119,7 +119,10 @@ def encode_action_types(actions: DataFrame, config: FeatureConfig = DEFAULT_CONF
 
 
 def clean_users(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """Shoppers with a known age text, age bucketed by prefix, sex and age one-hot encoded."""
+    """Shoppers with a known age text, age bucketed by prefix, sex and age one-hot encoded.
+
+    The text ``NULL`` in the registration date means missing, like a real null.
+    """
     users = drop_sentinel_rows(raw, "age")
     bucket = age_bucket("age")
     sex = F.col("sex")
@@ -132,7 +135,7 @@ def clean_users(raw: DataFrame, strict: bool = True) -> DataFrame:
         *one_hot(sex, {"sex_0": "0", "sex_1": "1"}, other="sex_2"),
         *age_flags,
         parse_number("user_lv_cd", "int", what="user_lv_cd", strict=strict).alias("user_lv_cd"),
-        parse_date("user_reg_tm", what="user_reg_tm", strict=strict).alias("user_reg_tm"),
+        parse_date(F.nullif(F.col("user_reg_tm"), F.lit("NULL")), what="user_reg_tm", strict=strict).alias("user_reg_tm"),
     )
 
 

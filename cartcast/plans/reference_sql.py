@@ -40,7 +40,7 @@ _USERS = f"""users AS (
          {", ".join(f"CAST(CASE WHEN age = {k} THEN 1 ELSE 0 END AS INTEGER) AS age_{k}" for k in range(1, 7))},
          user_lv_cd, user_reg_tm
   FROM (SELECT user_id, CAST({_AGE_BUCKET} AS INTEGER) AS age, sex,
-               CAST(user_lv_cd AS INTEGER) AS user_lv_cd, CAST(user_reg_tm AS DATE) AS user_reg_tm
+               CAST(user_lv_cd AS INTEGER) AS user_lv_cd, CAST(NULLIF(user_reg_tm, 'NULL') AS DATE) AS user_reg_tm
         FROM shoppers WHERE age <> 'NULL') u)"""
 
 _PRODUCTS = """products AS (

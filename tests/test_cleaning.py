@@ -14,6 +14,7 @@ from tests.builders import event
 
 
 def test_age_buckets_sex_flags_and_sentinels(spark):
+    # Made-up profiles; some age suffixes are deliberately garbled, as a wrong decoding leaves them.
     rows = [
         (1, "15岁以下", "0", "1", "2016-01-26"),
         (2, "16-25��", "1", "2", None),
@@ -22,7 +23,7 @@ def test_age_buckets_sex_flags_and_sentinels(spark):
         (5, "46-55", None, "5", "2014-01-01"),
         (6, "56����", "1", "1", "2014-01-01"),
         (7, "-1", "0", "1", "2014-01-01"),
-        (8, "20-24", "0", "1", "2014-01-01"),
+        (8, "20-24", "0", "1", "NULL"),
         (9, "NULL", "NULL", "1", "NULL"),
         (10, None, "0", "1", "2014-01-01"),
     ]
@@ -37,7 +38,7 @@ def test_age_buckets_sex_flags_and_sentinels(spark):
     assert (out[1].sex_0, out[1].sex_1, out[1].sex_2) == (1, 0, 0)
     assert (out[2].sex_0, out[2].sex_1, out[2].sex_2) == (0, 1, 0)
     assert out[3].sex_2 == 1 and out[4].sex_2 == 1 and out[5].sex_2 == 1
-    assert out[2].user_reg_tm is None
+    assert out[2].user_reg_tm is None and out[8].user_reg_tm is None
     assert out[3].user_reg_tm == dt.date(2016, 5, 1)
 
 
