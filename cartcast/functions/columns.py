@@ -54,7 +54,7 @@ def integer_part(c: Column | str, what: str | None = None, strict: bool = True)
     return _checked(raw, parsed, what or str(c), strict)
 
 
-def add_day_index(ts: Column | str, origin: str) -> Column:
+def day_index(ts: Column | str, origin: str) -> Column:
     """Day number of a timestamp, with ``origin`` (a date text) as day 1."""
     return (F.datediff(F.to_date(_col(ts)), F.lit(origin).cast("date")) + F.lit(1)).cast("int")
 
@@ -92,7 +92,7 @@ def flag(condition: Column) -> Column:
     return F.when(condition, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def one_hot(c: Column | str, categories: Mapping[str, object], other: str | None = None) -> list[Column]:
+def one_hot_columns(c: Column | str, categories: Mapping[str, object], other: str | None = None) -> list[Column]:
     """One 0/1 column per ``name -> value``; ``other`` flags every remaining value, null included."""
     column = _col(c)
     out = [flag(column == F.lit(v)).alias(name) for name, v in categories.items()]
@@ -111,3 +111,31 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = True) -
         for name in df.columns
     ]
     return df.select(*exprs)
+
+
+# --- the same transforms applied to a whole table -------------------------
+def normalize_ids(df: DataFrame, column: str, strict: bool = True) -> DataFrame:
+    """Replaces a float-style id text (``'266079.0'``) by its integer part."""
+    return df.withColumn(column, integer_part(column, what=column, strict=strict))
+
+
+def bucket_age(users: DataFrame, column: str = "age") -> DataFrame:
+    """Replaces the raw age text by its bucket (see ``AGE_PREFIX_BUCKETS``)."""
+    return users.withColumn(column, age_bucket(column))
+
+
+def add_day_index(df: DataFrame, column: str = "time", origin: str = "2016-01-01", name: str = "day") -> DataFrame:
+    """Adds the day number of a timestamp column, with ``origin`` as day 1."""
+    return df.withColumn(name, day_index(column, origin))
+
+
+def one_hot(df: DataFrame, column: str, categories: Mapping[str, object], other: str | None = None,
+            drop: bool = False) -> DataFrame:
+    """Adds one 0/1 column per ``name -> value`` (and ``other`` for the rest), optionally dropping the source."""
+    out = df.select("*", *one_hot_columns(column, categories, other))
+    return out.drop(column) if drop else out
+
+
+def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Replaces nulls, and blank texts, of the named columns by their defaults."""
+    return df.withColumns({c: fill_default(c, v) for c, v in defaults.items()})

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from cartcast.config import DEFAULT_CONFIG, FeatureConfig
 from cartcast.functions.columns import (
-    add_day_index,
     age_bucket,
     blank_to_null,
+    day_index,
     flag,
     integer_part,
-    one_hot,
+    one_hot_columns,
     parse_date,
     parse_number,
     parse_timestamp,
@@ -53,9 +53,11 @@ def filter_action_type(actions: DataFrame, utype: int) -> DataFrame:
     return actions.where(F.col("utype") == F.lit(utype))
 
 
-def exclude_users(df: DataFrame, ids: Iterable[int] = ()) -> DataFrame:
+def exclude_users(df: DataFrame, ids: Iterable[int] = (), require_profile: bool = False) -> DataFrame:
+    """Drops the listed users and, with ``require_profile``, rows that found no profile in a left join."""
     ids = list(ids)
-    return df if not ids else df.where(~F.col("user_id").isin(ids))
+    out = df if not ids else df.where(~F.col("user_id").isin(ids))
+    return out.where(F.col("sex_0").isNotNull()) if require_profile else out
 
 
 def day_to_date(day: int, origin: str = DEFAULT_CONFIG.origin) -> str:
@@ -100,7 +102,7 @@ def clean_actions(
         integer_part("user_id", what="user_id", strict=strict).alias("user_id"),
         F.col("sku_id").cast("bigint").alias("product_id"),
         ts.alias("time"),
-        add_day_index(ts, config.origin).alias("day"),
+        day_index(ts, config.origin).alias("day"),
         F.coalesce(parse_number(model, "int", what="model_id", strict=strict), F.lit(MISSING_MODULE)).alias("model_id"),
         utype.alias("utype"),
         parse_number("cate", "int", what="cate", strict=strict).alias("cate"),
@@ -114,7 +116,7 @@ def clean_actions(
 
 def encode_action_types(actions: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Replaces ``utype`` by one 0/1 column per action type; category and brand stay as they are."""
-    flags = one_hot(F.col("utype"), {f"utype_{k}": k for k in config.action_types})
+    flags = one_hot_columns(F.col("utype"), {f"utype_{k}": k for k in config.action_types})
     return actions.select("user_id", "product_id", "day", "model_id", *flags, "cate", "brand")
 
 
@@ -132,7 +134,7 @@ def clean_users(raw: DataFrame, strict: bool = True) -> DataFrame:
     return users.select(
         F.col("user_id").cast("bigint").alias("user_id"),
         bucket.alias("age"),
-        *one_hot(sex, {"sex_0": "0", "sex_1": "1"}, other="sex_2"),
+        *one_hot_columns(sex, {"sex_0": "0", "sex_1": "1"}, other="sex_2"),
         *age_flags,
         parse_number("user_lv_cd", "int", what="user_lv_cd", strict=strict).alias("user_lv_cd"),
         parse_date(F.nullif(F.col("user_reg_tm"), F.lit("NULL")), what="user_reg_tm", strict=strict).alias("user_reg_tm"),

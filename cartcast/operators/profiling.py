@@ -164,6 +164,11 @@ def null_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*keys, F.explode(present).alias("column_name"))
 
 
+def null_audit(df: DataFrame, rows: bool = False, keys: Sequence[str] = ("user_id", "product_id")) -> DataFrame:
+    """Null counts per column, or (``rows=True``) the null cells tagged by column."""
+    return null_rows(df, list(keys)) if rows else null_counts(df)
+
+
 def label_balance(df: DataFrame) -> DataFrame:
     """``(positives, negatives, positive_rate)``; the rate is null for an empty set."""
     return df.agg(

@@ -58,77 +58,95 @@ def clean_actions(spark: SparkSession, source_dir: str, output: str | None = Non
 
 
 def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shopper profiles with a known age: age bucket, sex and age flags, level and registration date."""
     return cleaning.clean_users(_raw(spark, source_dir).shoppers)
 
 
 def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The candidate catalogue typed: integer attributes and brand, key renamed to product_id."""
     return cleaning.clean_products(_raw(spark, source_dir).catalogue)
 
 
 def clean_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review snapshots typed: snapshot date, review band, bad-review flag and share."""
     return cleaning.clean_comments(_raw(spark, source_dir).review_snapshots)
 
 
 def encode_action_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean target-category events with the action type as six 0/1 columns."""
     return cleaning.encode_action_types(_events(spark, source_dir))
 
 
 def restrict_to_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean target-category events of candidate products only."""
     raw = _raw(spark, source_dir)
     return cleaning.restrict_to_catalogue(cleaning.clean_actions(raw.action_log, CFG), cleaning.clean_products(raw.catalogue))
 
 
 def duplicate_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log rows delivered more than once, with their number of copies."""
     return profiling.duplicate_events(_raw(spark, source_dir).action_log)
 
 
 def null_profile_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shopper rows whose age is the text NULL: the profiles cleaning drops."""
     return cleaning.sentinel_rows(_raw(spark, source_dir).shoppers, "age")
 
 
 def preview_clean_actions(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
+    """The first n clean events in a fixed order, numbered from 1."""
     order = ["user_id", "product_id", "time", "utype", "model_id"]
     return profiling.preview(_events(spark, source_dir), order, n)
 
 
 # ---------------------------------------------------------------- features
 def comment_summary(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
+    """Per product: summed review band and bad-review flag, mean bad-review share."""
     return features.comment_summary(cleaning.clean_comments(_raw(spark, source_dir).review_snapshots), as_of)
 
 
 def pair_totals(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff, lookback: int = CFG.lookback) -> DataFrame:
+    """Per pair, the count of each action type over the feature window ending at the cutoff."""
     return features.pair_totals(_events(spark, source_dir, (cutoff - lookback, cutoff)), cutoff, lookback, CFG)
 
 
 def pair_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pair and day, the count of each action type over the whole log."""
     return features.pair_daily_totals(_events(spark, source_dir), CFG)
 
 
 def first_attributes(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff, lookback: int = CFG.lookback) -> DataFrame:
+    """Per pair active in the window: its earliest module code, category and brand."""
     return features.first_attributes(_events(spark, source_dir, (cutoff - lookback, cutoff)), cutoff, lookback, CFG)
 
 
 def purchase_labels(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff, horizon: int = CFG.horizon) -> DataFrame:
+    """Pairs that ordered in the horizon after the cutoff, labelled 1."""
     return features.purchase_labels(_events(spark, source_dir, (cutoff + 1, cutoff + horizon)), cutoff, horizon, CFG)
 
 
 def lag_day_counts(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff) -> DataFrame:
+    """Per active pair, each action type on the cutoff day and the two days before."""
     return features.lag_day_counts(_events(spark, source_dir, _feature_days(cutoff)), cutoff, CFG)
 
 
 def trailing_counts(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff) -> DataFrame:
+    """Per active pair, each action type over the trailing spans ending at the cutoff."""
     return features.trailing_counts(_events(spark, source_dir, _feature_days(cutoff)), cutoff, CFG)
 
 
 def recency_features(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff) -> DataFrame:
+    """Per active pair, all 54 recency counts at the cutoff."""
     return features.recency_features(_events(spark, source_dir, _feature_days(cutoff)), cutoff, CFG)
 
 
 def labelled_recency_pairs(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff) -> DataFrame:
+    """Recency counts plus the purchase label, before any dimension join."""
     return features.labelled_recency_pairs(_events(spark, source_dir, _feature_days(cutoff, True)), cutoff, CFG)
 
 
 def unseen_buyer_pairs(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff) -> DataFrame:
+    """Pairs that ordered after the cutoff without any activity in the feature window."""
     return features.unseen_buyer_pairs(_events(spark, source_dir, _feature_days(cutoff, True)), cutoff, CFG)
 
 
@@ -140,6 +158,7 @@ def build_wide_training_set(spark: SparkSession, source_dir: str, cutoff: int =
 
 def wide_training_set(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff,
                       output: str | None = None) -> DataFrame:
+    """Writes the wide labelled training set at the cutoff and returns it."""
     path = _out(spark, output, f"wide_training_set_{cutoff}")
     write_dataset(build_wide_training_set(spark, source_dir, cutoff), path)
     return read_dataset(spark, path)
@@ -147,6 +166,7 @@ def wide_training_set(spark: SparkSession, source_dir: str, cutoff: int = CFG.cu
 
 def basic_training_set(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff,
                        output: str | None = None) -> DataFrame:
+    """Writes the basic labelled training set at the cutoff and returns it."""
     path = _out(spark, output, f"basic_training_set_{cutoff}")
     write_dataset(datasets.basic_training_set(_raw(spark, source_dir), cutoff, config=CFG), path)
     return read_dataset(spark, path)
@@ -154,6 +174,7 @@ def basic_training_set(spark: SparkSession, source_dir: str, cutoff: int = CFG.c
 
 def forecast_feature_set(spark: SparkSession, source_dir: str, cutoff: int = FORECAST_CUTOFF,
                          output: str | None = None) -> DataFrame:
+    """Writes the unlabelled wide set at the forecast cutoff (the last log day) and returns it."""
     path = _out(spark, output, f"forecast_feature_set_{cutoff}")
     write_dataset(datasets.wide_training_set(_raw(spark, source_dir), cutoff, labelled=False, config=CFG), path)
     return read_dataset(spark, path)
@@ -177,14 +198,17 @@ def _stored_wide_set(spark: SparkSession, source_dir: str, training_set: str | N
 
 
 def training_set_audit(spark: SparkSession, source_dir: str, training_set: str | None = None) -> DataFrame:
+    """Null count of every column and the label balance of a stored wide training set."""
     return profiling.training_set_audit(_stored_wide_set(spark, source_dir, training_set))
 
 
 def label_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positives, negatives and positive share of the wide training set."""
     return profiling.label_balance(build_wide_training_set(spark, source_dir))
 
 
 def null_rows_in_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per null cell of the wide training set, tagged by column."""
     return profiling.null_rows(build_wide_training_set(spark, source_dir), PAIR)
 
 
@@ -195,71 +219,87 @@ def _profiled(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of each raw table."""
     return profiling.row_counts(_profiled(spark, source_dir))
 
 
 def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency of every raw value of the coded columns of the raw tables."""
     return profiling.raw_value_counts(_profiled(spark, source_dir))
 
 
 def profile_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw-table profile: sizes, value counts, join coverage and candidate events."""
     return profiling.profile_report(_profiled(spark, source_dir))
 
 
 def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matched and orphan rows of the log against profiles and of reviews against the catalogue."""
     return profiling.standard_join_coverage(_profiled(spark, source_dir))
 
 
 def matched_action_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log events of any category whose product is a candidate."""
     raw = _raw(spark, source_dir)
     return profiling.matched_action_count(raw.action_log, raw.catalogue)
 
 
 def top_model_ids(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The k commonest module codes of the log, blank included."""
     return profiling.ranked_value_counts(_raw(spark, source_dir).action_log, "model_id", k, ascending=False)
 
 
 def rarest_bad_comment_rates(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The k least frequent bad-review share texts."""
     return profiling.ranked_value_counts(_raw(spark, source_dir).review_snapshots, "bad_comment_rate", k, ascending=True)
 
 
 def daily_activity(spark: SparkSession, source_dir: str, utype: int | None = None) -> DataFrame:
+    """Target-category events per day, overall or of one action type."""
     return profiling.daily_activity(_events(spark, source_dir), utype)
 
 
 def daily_type_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, the count of each action type."""
     return profiling.daily_type_matrix(_events(spark, source_dir), CFG)
 
 
 def activity_series(spark: SparkSession, source_dir: str, start: int = 31, end: int = 106) -> DataFrame:
+    """Per day in a range: the total and one series per action type."""
     days = (start, end) if start <= end else None
     events = _events(spark, source_dir, days)
     return profiling.activity_series(events, start, end, CFG)
 
 
 def approx_daily_distinct_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct active users per day."""
     return sketches.approx_daily_distinct_users(_events(spark, source_dir))
 
 
 def approx_top_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The k products with the most events."""
     return sketches.top_products(_events(spark, source_dir), k)
 
 
 def events_per_pair_quantiles(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff) -> DataFrame:
+    """Approximate quantiles and the exact maximum of events per pair in the window."""
     return sketches.events_per_pair_quantiles(_events(spark, source_dir, _feature_days(cutoff)))
 
 
 # ---------------------------------------------------------------- sampling and models
 def sample_negatives(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 2,
                      with_replacement: bool = True) -> DataFrame:
+    """A seeded sample of the wide set's negative rows."""
     return sampling.sample_negatives(build_wide_training_set(spark, source_dir), fraction, seed, with_replacement)
 
 
 def rebalance(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 2) -> DataFrame:
+    """Every positive of the wide set plus a seeded sample of its negatives."""
     return sampling.rebalance(build_wide_training_set(spark, source_dir), fraction, seed)
 
 
 def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide set's 72 features as one list of doubles per pair."""
     return model.assemble_features(build_wide_training_set(spark, source_dir))
 
 
@@ -287,18 +327,21 @@ def train_classifier(spark: SparkSession, source_dir: str, cutoff: int = FIT_CUT
 
 def score_pairs(spark: SparkSession, source_dir: str, fit_cutoff: int = FIT_CUTOFF, eval_cutoff: int = CFG.cutoff,
                 fraction: float = 0.01, seed: int = 2) -> DataFrame:
+    """Scores the evaluation-cutoff set with trees fitted on the rebalanced fitting-cutoff set."""
     fit_set, eval_set = _split_sets(spark, source_dir, fit_cutoff, eval_cutoff)
     return model.score_pairs(_fit(fit_set, fraction, seed), eval_set)
 
 
 def in_sample_experiment(spark: SparkSession, source_dir: str, training_set: str | None = None,
                          fraction: float = 0.01, seed: int = 2) -> DataFrame:
+    """Fits on the rebalanced basic set and reports recall on the same rows."""
     basic = read_dataset(spark, training_set) if training_set else basic_training_set(spark, source_dir)
     return model.in_sample_experiment(basic, fraction, seed)
 
 
 def out_of_time_experiment(spark: SparkSession, source_dir: str, fit_set: str | None = None,
                            eval_set: str | None = None, fraction: float = 0.01, seed: int = 2) -> DataFrame:
+    """Fits on the rebalanced earlier set and reports recall on the rebalanced later set."""
     if fit_set is None or eval_set is None:
         split = run_dir(spark, "out_of_time_split")
         out_of_time_split(spark, source_dir, output=split)
@@ -333,17 +376,20 @@ def _stand_in_score(wide: DataFrame) -> DataFrame:
 
 
 def predicted_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs the stand-in score marks as buyers, with their labels."""
     scored = _stand_in_score(build_wide_training_set(spark, source_dir))
     return model.predicted_purchases(scored, F.col("score") > 0).select(*PAIR, "label")
 
 
 def best_product_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user, the candidate product with the highest stand-in score."""
     scored = _stand_in_score(build_wide_training_set(spark, source_dir)).where(F.col("score") > 0)
     products = cleaning.clean_products(_raw(spark, source_dir).catalogue)
     return evaluation.best_product_per_user(scored, products, score="score")
 
 
 def purchase_recall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recall and confusion counts of the stand-in prediction on the wide set."""
     scored = _stand_in_score(build_wide_training_set(spark, source_dir))
     return evaluation.purchase_recall(scored, F.col("score") > 0)
 
@@ -355,6 +401,7 @@ def _picks(spark: SparkSession, source_dir: str, picks: str | None) -> DataFrame
 
 
 def validate_submission(spark: SparkSession, source_dir: str, picks: str | None = None) -> DataFrame:
+    """Pick-list rows that break the rules: repeated users, products outside the catalogue."""
     return evaluation.validate_submission(_picks(spark, source_dir, picks), _raw(spark, source_dir).catalogue)
 
 
@@ -364,15 +411,18 @@ def _truth(spark: SparkSession, source_dir: str, cutoff: int) -> DataFrame:
 
 def submission_score(spark: SparkSession, source_dir: str, picks: str | None = None, cutoff: int = CFG.cutoff,
                      weights: tuple[float, float] = (0.5, 0.5), betas: tuple[float, float] = (1.0, 1.0)) -> DataFrame:
+    """User- and pair-level precision, recall and F of a pick list, and their weighted sum."""
     return evaluation.submission_score(_picks(spark, source_dir, picks), _truth(spark, source_dir, cutoff), weights, betas)
 
 
 def leaderboard_split(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff, seed: int = 2) -> DataFrame:
+    """The true buyers after the cutoff split into boards A and B by a seeded hash."""
     return evaluation.leaderboard_split(_truth(spark, source_dir, cutoff), seed)
 
 
 def leaderboard_scores(spark: SparkSession, source_dir: str, picks: str | None = None, cutoff: int = CFG.cutoff,
                        seed: int = 2) -> DataFrame:
+    """The pick list scored on each board."""
     truth = _truth(spark, source_dir, cutoff)
     boards = evaluation.leaderboard_split(truth, seed)
     return evaluation.leaderboard_scores(_picks(spark, source_dir, picks), truth, boards)

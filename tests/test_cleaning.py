@@ -101,3 +101,14 @@ def test_restrict_to_catalogue_keeps_repeats_and_drops_unknown_products(spark):
     products = cleaning.clean_products(spark.createDataFrame([(5, "1", "1", "1", "8", "30")], CATALOGUE))
     out = cleaning.restrict_to_catalogue(actions, products).collect()
     assert [r.product_id for r in out] == [5, 5]
+
+
+def test_table_level_transforms(spark):
+    from cartcast.functions import add_day_index, bucket_age, fill_defaults, normalize_ids, one_hot
+
+    df = spark.createDataFrame([("266079.0", "2016-03-01 00:00:00", "36-45x", "", "1")],
+                               "user_id string, time string, age string, model_id string, sex string")
+    out = one_hot(fill_defaults(bucket_age(add_day_index(normalize_ids(df, "user_id"))), {"model_id": "-2"}),
+                  "sex", {"sex_0": "0", "sex_1": "1"}, other="sex_2").collect()[0]
+    assert (out.user_id, out.day, out.age, out.model_id) == (266079, 61, 4, "-2")
+    assert (out.sex_0, out.sex_1, out.sex_2) == (0, 1, 0)
