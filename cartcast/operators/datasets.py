@@ -67,9 +67,17 @@ def _dimensions(raw: RawTables, as_of: str | None, strict: bool):
     return products, users, summary
 
 
-def _events(raw: RawTables, cutoffs: Sequence[int], config: FeatureConfig, labelled: bool, strict: bool):
+def _events(raw: RawTables, cutoffs: Sequence[int], config: FeatureConfig, labelled: bool, strict: bool,
+            clean_log: DataFrame | None = None):
+    """Events of the windows: parsed from the raw log, or read from a stored clean log.
+
+    A clean log stored partitioned by ``day`` is read with partition pruning,
+    so only the days of the windows are scanned and nothing is parsed again.
+    """
     lo = min(cutoffs) - config.lookback
     hi = max(cutoffs) + (config.horizon if labelled else 0)
+    if clean_log is not None:
+        return clean_log.where(F.col("day").between(lo, hi))
     return clean_actions(raw.action_log, config, days=(lo, hi), strict=strict)
 
 
@@ -89,9 +97,12 @@ def _recency_lists(config: FeatureConfig) -> list:
 
 def wide_sets(raw: RawTables, cutoffs: Sequence[int], config: FeatureConfig = DEFAULT_CONFIG,
               labelled: bool = True, as_of: str | None = None, strict: bool = True,
-              exclude: Iterable[int] = ()) -> DataFrame:
-    """Wide sets at several cutoffs in one plan, tagged by ``cutoff``."""
-    events = _events(raw, cutoffs, config, labelled, strict)
+              exclude: Iterable[int] = (), clean_log: DataFrame | None = None) -> DataFrame:
+    """Wide sets at several cutoffs in one plan, tagged by ``cutoff``.
+
+    ``clean_log`` (the output of ``clean_actions``) replaces the raw log as the event source.
+    """
+    events = _events(raw, cutoffs, config, labelled, strict, clean_log)
     pairs = recency_aggregate(events, cutoffs, config, labelled=labelled)
     joined = _join_dimensions(pairs, raw, as_of, strict, exclude)
     tail = ["label"] if labelled else []
@@ -100,16 +111,18 @@ def wide_sets(raw: RawTables, cutoffs: Sequence[int], config: FeatureConfig = DE
 
 def wide_training_set(raw: RawTables, cutoff: int = DEFAULT_CONFIG.cutoff, labelled: bool = True,
                       config: FeatureConfig = DEFAULT_CONFIG, as_of: str | None = None,
-                      strict: bool = True, exclude: Iterable[int] = ()) -> DataFrame:
+                      strict: bool = True, exclude: Iterable[int] = (),
+                      clean_log: DataFrame | None = None) -> DataFrame:
     """The 75-column set (72 features) at one cutoff; ``labelled=False`` omits the label for forecasting."""
-    return wide_sets(raw, [cutoff], config, labelled, as_of, strict, exclude).drop("cutoff")
+    return wide_sets(raw, [cutoff], config, labelled, as_of, strict, exclude, clean_log).drop("cutoff")
 
 
 def basic_training_set(raw: RawTables, cutoff: int = DEFAULT_CONFIG.cutoff, labelled: bool = True,
                        config: FeatureConfig = DEFAULT_CONFIG, as_of: str | None = None,
-                       strict: bool = True, exclude: Iterable[int] = ()) -> DataFrame:
+                       strict: bool = True, exclude: Iterable[int] = (),
+                       clean_log: DataFrame | None = None) -> DataFrame:
     """The 28-column set (25 features): module code, six window counts, static columns, label."""
-    events = _events(raw, [cutoff], config, labelled, strict)
+    events = _events(raw, [cutoff], config, labelled, strict, clean_log)
     pairs = basic_aggregate(events, [cutoff], config, labelled=labelled)
     joined = _join_dimensions(pairs, raw, as_of, strict, exclude)
     tail = ["label"] if labelled else []
@@ -126,10 +139,10 @@ def check_out_of_time(fit_cutoff: int, eval_cutoff: int, config: FeatureConfig =
 
 def out_of_time_split(raw: RawTables, fit_cutoff: int = 96, eval_cutoff: int = DEFAULT_CONFIG.cutoff,
                       config: FeatureConfig = DEFAULT_CONFIG, strict: bool = True,
-                      exclude: Iterable[int] = ()) -> DataFrame:
+                      exclude: Iterable[int] = (), clean_log: DataFrame | None = None) -> DataFrame:
     """The wide set at both cutoffs from one scan and one aggregation, tagged by ``cutoff``."""
     check_out_of_time(fit_cutoff, eval_cutoff, config)
-    return wide_sets(raw, [fit_cutoff, eval_cutoff], config, True, None, strict, exclude)
+    return wide_sets(raw, [fit_cutoff, eval_cutoff], config, True, None, strict, exclude, clean_log)
 
 
 def feature_columns(df: DataFrame) -> list[str]:

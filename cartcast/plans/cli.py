@@ -63,6 +63,7 @@ OPTIONS = {
     "pattern": (str, "file-name pattern of log files in the landing folder"),
     "max_files_per_trigger": (int, "log files per micro-batch"),
     "even_files": (bool, "range-partition by day before writing, for even file sizes"),
+    "clean_log": (str, "stored day-partitioned clean log to read events from instead of the raw log"),
 }
 
 

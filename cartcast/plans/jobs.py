@@ -151,41 +151,57 @@ def unseen_buyer_pairs(spark: SparkSession, source_dir: str, cutoff: int = CFG.c
 
 
 # ---------------------------------------------------------------- training sets
-def build_wide_training_set(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff) -> DataFrame:
+def _clean_log(spark: SparkSession, clean_log: str | None) -> DataFrame | None:
+    return None if clean_log is None else read_dataset(spark, clean_log)
+
+
+def build_wide_training_set(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff,
+                            clean_log: str | None = None) -> DataFrame:
     """The wide labelled set as a lazy plan (not written)."""
-    return datasets.wide_training_set(_raw(spark, source_dir), cutoff, config=CFG)
+    return datasets.wide_training_set(_raw(spark, source_dir), cutoff, config=CFG,
+                                      clean_log=_clean_log(spark, clean_log))
 
 
 def wide_training_set(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff,
-                      output: str | None = None) -> DataFrame:
-    """Writes the wide labelled training set at the cutoff and returns it."""
+                      output: str | None = None, clean_log: str | None = None) -> DataFrame:
+    """Writes the wide labelled training set at the cutoff and returns it.
+
+    ``clean_log`` names a stored day-partitioned clean log to read events from
+    (only the window's days are scanned) instead of parsing the raw log.
+    """
     path = _out(spark, output, f"wide_training_set_{cutoff}")
-    write_dataset(build_wide_training_set(spark, source_dir, cutoff), path)
+    write_dataset(build_wide_training_set(spark, source_dir, cutoff, clean_log), path)
     return read_dataset(spark, path)
 
 
 def basic_training_set(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff,
-                       output: str | None = None) -> DataFrame:
+                       output: str | None = None, clean_log: str | None = None) -> DataFrame:
     """Writes the basic labelled training set at the cutoff and returns it."""
     path = _out(spark, output, f"basic_training_set_{cutoff}")
-    write_dataset(datasets.basic_training_set(_raw(spark, source_dir), cutoff, config=CFG), path)
+    built = datasets.basic_training_set(_raw(spark, source_dir), cutoff, config=CFG,
+                                        clean_log=_clean_log(spark, clean_log))
+    write_dataset(built, path)
     return read_dataset(spark, path)
 
 
 def forecast_feature_set(spark: SparkSession, source_dir: str, cutoff: int = FORECAST_CUTOFF,
-                         output: str | None = None) -> DataFrame:
+                         output: str | None = None, clean_log: str | None = None) -> DataFrame:
     """Writes the unlabelled wide set at the forecast cutoff (the last log day) and returns it."""
     path = _out(spark, output, f"forecast_feature_set_{cutoff}")
-    write_dataset(datasets.wide_training_set(_raw(spark, source_dir), cutoff, labelled=False, config=CFG), path)
+    built = datasets.wide_training_set(_raw(spark, source_dir), cutoff, labelled=False, config=CFG,
+                                       clean_log=_clean_log(spark, clean_log))
+    write_dataset(built, path)
     return read_dataset(spark, path)
 
 
 def out_of_time_split(spark: SparkSession, source_dir: str, fit_cutoff: int = FIT_CUTOFF,
-                      eval_cutoff: int = CFG.cutoff, output: str | None = None) -> DataFrame:
+                      eval_cutoff: int = CFG.cutoff, output: str | None = None,
+                      clean_log: str | None = None) -> DataFrame:
     """Writes one Parquet table per cutoff (``output/cutoff=<c>``) and returns their union."""
     datasets.check_out_of_time(fit_cutoff, eval_cutoff, CFG)
     path = _out(spark, output, "out_of_time_split")
-    both = datasets.out_of_time_split(_raw(spark, source_dir), fit_cutoff, eval_cutoff, CFG)
+    both = datasets.out_of_time_split(_raw(spark, source_dir), fit_cutoff, eval_cutoff, CFG,
+                                      clean_log=_clean_log(spark, clean_log))
     write_dataset(both, path, partition_by=["cutoff"])
     stored = read_dataset(spark, path)
     return stored.select("cutoff", *[c for c in stored.columns if c != "cutoff"])
