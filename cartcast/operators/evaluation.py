@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.config import PAIR
+from cartcast.operators.sampling import uniform
 
 
 def purchase_recall(scored: DataFrame, prediction: Column | None = None) -> DataFrame:
@@ -119,8 +120,8 @@ def submission_score(picks: DataFrame, truth: DataFrame, weights: tuple[float, f
 def leaderboard_split(buyers: DataFrame, seed: int = 2) -> DataFrame:
     """``(user_id, board)``: each true buyer on board A or B by a hash of the seed and the user id."""
     users = buyers.select("user_id").distinct()
-    even = F.pmod(F.xxhash64(F.lit(seed), F.col("user_id")), F.lit(2)) == 0
-    return users.select("user_id", F.when(even, F.lit("A")).otherwise(F.lit("B")).alias("board"))
+    first_half = uniform(seed, ["user_id"]) < F.lit(0.5)
+    return users.select("user_id", F.when(first_half, F.lit("A")).otherwise(F.lit("B")).alias("board"))
 
 
 def leaderboard_scores(picks: DataFrame, truth: DataFrame, boards: DataFrame,

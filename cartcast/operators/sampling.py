@@ -2,7 +2,8 @@
 
 ``DataFrame.sample`` draws per partition, so its result changes with the
 partitioning.  Here every row's draw is a hash of the seed and the row's key,
-which gives the same rows for the same input on any cluster.
+which gives the same rows for the same input on any cluster.  The hash is the
+MD5 of ``seed:key...`` as text, so any SQL engine can reproduce the draw.
 """
 
 from __future__ import annotations
@@ -15,13 +16,17 @@ from pyspark.sql import functions as F
 
 from cartcast.config import PAIR
 
-_MANTISSA = 1 << 53
+_HEX_DIGITS = 13
+_SCALE = float(1 << (4 * _HEX_DIGITS))
 
 
 def uniform(seed: int, keys: Sequence[Column | str]) -> Column:
-    """A value in [0, 1) that depends only on the seed and the key values."""
-    h = F.xxhash64(F.lit(seed), *[F.col(k) if isinstance(k, str) else k for k in keys])
-    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(_MANTISSA))
+    """A value in [0, 1) that depends only on the seed and the key values: the first
+    52 bits of MD5(``seed:key1:key2...``) divided by 2^52."""
+    parts = [F.lit(str(seed))] + [(F.col(k) if isinstance(k, str) else k).cast("string") for k in keys]
+    digest = F.md5(F.concat_ws(":", *parts))
+    bits = F.conv(F.substring(digest, 1, _HEX_DIGITS), 16, 10).cast("bigint")
+    return bits.cast("double") / F.lit(_SCALE)
 
 
 def poisson_thresholds(mean: float, tail: float = 1e-15, limit: int = 256) -> list[float]:

@@ -11,6 +11,7 @@ feature configuration the jobs use.
 from __future__ import annotations
 
 from cartcast.config import DEFAULT_CONFIG as _CFG
+from cartcast.operators.sampling import poisson_thresholds
 
 _TYPES = _CFG.action_types
 
@@ -248,6 +249,23 @@ fs AS (SELECT *,
        ELSE 2 * precision_pair * recall_pair / (precision_pair + recall_pair) END AS f_pair FROM ratios)
 SELECT precision_user, recall_user, f_user, precision_pair, recall_pair, f_pair, 0.5 * f_user + 0.5 * f_pair AS score FROM fs"""
 
+def _uniform(seed: int, keys: str) -> str:
+    """The sampling draw: first 52 bits of MD5(seed:keys) over 2^52."""
+    return f"CAST(('0x' || substr(md5(concat_ws(':', '{seed}', {keys})), 1, 13)) AS BIGINT) / 4503599627370496.0"
+
+
+def _poisson_copies(u: str, mean: float) -> str:
+    return " + ".join(f"CASE WHEN {u} >= CAST('{t!r}' AS DOUBLE) THEN 1 ELSE 0 END" for t in poisson_thresholds(mean))
+
+
+_SAMPLED = (f"sampled AS (SELECT * EXCLUDE (k, r) FROM (SELECT *, unnest(range(k)) AS r FROM "
+            f"(SELECT *, {_poisson_copies(_uniform(2, 'user_id, product_id'), 0.01)} AS k FROM wide WHERE label = 0) d "
+            f"WHERE k > 0) e)")
+
+_BOARDS = f"""WITH {_EVENTS}
+SELECT user_id, CASE WHEN {_uniform(2, 'user_id')} < 0.5 THEN 'A' ELSE 'B' END AS board
+FROM (SELECT DISTINCT user_id FROM events WHERE utype = 4 AND day BETWEEN 102 AND 106) b"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_actions": _CLEAN_ACTIONS,
     "incremental_action_ingest": _CLEAN_ACTIONS,
@@ -322,6 +340,10 @@ SELECT day, series, n FROM daily UNPIVOT (n FOR series IN ("all", {', '.join(f'"
     "preview_clean_actions": f"""WITH {_EVENTS}
 SELECT CAST(row_number() OVER (ORDER BY user_id, product_id, time, utype, model_id) AS INTEGER) AS row_number, *
 FROM events ORDER BY user_id, product_id, time, utype, model_id LIMIT 20""",
+    "sample_negatives": f"WITH wide AS ({_wide_sql([101])}),\n{_SAMPLED}\nSELECT * FROM sampled",
+    "rebalance": f"WITH wide AS ({_wide_sql([101])}),\n{_SAMPLED}\n"
+                 "SELECT * FROM wide WHERE label = 1 UNION ALL SELECT * FROM sampled",
+    "leaderboard_split": _BOARDS,
     "approx_top_products": f"""WITH {_EVENTS}
 SELECT product_id, CAST(COUNT(*) AS BIGINT) AS events FROM events GROUP BY product_id
 ORDER BY events DESC, product_id ASC LIMIT 20""",
