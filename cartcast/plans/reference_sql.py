@@ -226,16 +226,15 @@ FROM (SELECT CAST(COUNT(*) FILTER (WHERE label = 1) AS BIGINT) AS positives,
              CAST(COUNT(*) FILTER (WHERE label = 0 AND NOT {_STAND_IN} > 0) AS BIGINT) AS true_negatives,
              COUNT(*) AS n FROM wide) t""")
 
-_SUBMISSION_SCORE = f"""WITH {_EVENTS},
-truth AS (SELECT DISTINCT user_id, product_id FROM events WHERE utype = 4 AND day BETWEEN 102 AND 106),
-picks AS (SELECT DISTINCT user_id, sku_id AS product_id FROM submitted_picks),
-counts AS (SELECT
-  (SELECT COUNT(DISTINCT user_id) FROM picks) AS picked_users,
-  (SELECT COUNT(DISTINCT user_id) FROM truth) AS buyers,
-  (SELECT COUNT(DISTINCT user_id) FROM picks WHERE user_id IN (SELECT user_id FROM truth)) AS users_hit,
-  (SELECT COUNT(*) FROM picks) AS picked_pairs,
-  (SELECT COUNT(*) FROM picks p JOIN truth t USING (user_id, product_id)) AS pairs_hit,
-  (SELECT COUNT(DISTINCT p.user_id) FROM picks p JOIN truth t USING (user_id, product_id)) AS buyers_hit),
+def _score(picks: str, truth: str) -> str:
+    """Score columns of the pick relation ``picks`` against the order relation ``truth``."""
+    return f"""(WITH counts AS (SELECT
+  (SELECT COUNT(DISTINCT user_id) FROM {picks}) AS picked_users,
+  (SELECT COUNT(DISTINCT user_id) FROM {truth}) AS buyers,
+  (SELECT COUNT(DISTINCT user_id) FROM {picks} WHERE user_id IN (SELECT user_id FROM {truth})) AS users_hit,
+  (SELECT COUNT(*) FROM {picks}) AS picked_pairs,
+  (SELECT COUNT(*) FROM {picks} p JOIN {truth} t USING (user_id, product_id)) AS pairs_hit,
+  (SELECT COUNT(DISTINCT p.user_id) FROM {picks} p JOIN {truth} t USING (user_id, product_id)) AS buyers_hit),
 ratios AS (SELECT CAST(users_hit AS DOUBLE) / NULLIF(picked_users, 0) AS precision_user,
                   CAST(users_hit AS DOUBLE) / NULLIF(buyers, 0) AS recall_user,
                   CAST(pairs_hit AS DOUBLE) / NULLIF(picked_pairs, 0) AS precision_pair,
@@ -247,7 +246,15 @@ fs AS (SELECT *,
   CASE WHEN precision_pair IS NULL OR recall_pair IS NULL THEN NULL
        WHEN precision_pair = 0 AND recall_pair = 0 THEN 0.0
        ELSE 2 * precision_pair * recall_pair / (precision_pair + recall_pair) END AS f_pair FROM ratios)
-SELECT precision_user, recall_user, f_user, precision_pair, recall_pair, f_pair, 0.5 * f_user + 0.5 * f_pair AS score FROM fs"""
+SELECT precision_user, recall_user, f_user, precision_pair, recall_pair, f_pair, 0.5 * f_user + 0.5 * f_pair AS score FROM fs)"""
+
+
+_TRUTH_AND_PICKS = f"""{_EVENTS},
+truth AS (SELECT DISTINCT user_id, product_id FROM events WHERE utype = 4 AND day BETWEEN 102 AND 106),
+picks AS (SELECT DISTINCT user_id, sku_id AS product_id FROM submitted_picks)"""
+
+_SUBMISSION_SCORE = f"WITH {_TRUTH_AND_PICKS}\nSELECT * FROM {_score('picks', 'truth')}"
+
 
 def _uniform(seed: int, keys: str) -> str:
     """The sampling draw: first 52 bits of MD5(seed:keys) over 2^52."""
@@ -266,6 +273,16 @@ _BOARDS = f"""WITH {_EVENTS}
 SELECT user_id, CASE WHEN {_uniform(2, 'user_id')} < 0.5 THEN 'A' ELSE 'B' END AS board
 FROM (SELECT DISTINCT user_id FROM events WHERE utype = 4 AND day BETWEEN 102 AND 106) b"""
 
+_BOARD_SCORES = f"""WITH {_TRUTH_AND_PICKS},
+boards AS (SELECT user_id, CASE WHEN {_uniform(2, 'user_id')} < 0.5 THEN 'A' ELSE 'B' END AS board
+           FROM (SELECT DISTINCT user_id FROM truth) b),
+truth_a AS (SELECT * FROM truth WHERE user_id IN (SELECT user_id FROM boards WHERE board = 'A')),
+truth_b AS (SELECT * FROM truth WHERE user_id IN (SELECT user_id FROM boards WHERE board = 'B')),
+picks_b AS (SELECT * FROM picks WHERE user_id NOT IN (SELECT user_id FROM boards WHERE board = 'A'))
+SELECT 'A' AS board, * FROM {_score('picks', 'truth_a')}
+UNION ALL
+SELECT 'B' AS board, * FROM {_score('picks_b', 'truth_b')}"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_actions": _CLEAN_ACTIONS,
     "incremental_action_ingest": _CLEAN_ACTIONS,
@@ -344,6 +361,7 @@ FROM events ORDER BY user_id, product_id, time, utype, model_id LIMIT 20""",
     "rebalance": f"WITH wide AS ({_wide_sql([101])}),\n{_SAMPLED}\n"
                  "SELECT * FROM wide WHERE label = 1 UNION ALL SELECT * FROM sampled",
     "leaderboard_split": _BOARDS,
+    "leaderboard_scores": _BOARD_SCORES,
     "approx_top_products": f"""WITH {_EVENTS}
 SELECT product_id, CAST(COUNT(*) AS BIGINT) AS events FROM events GROUP BY product_id
 ORDER BY events DESC, product_id ASC LIMIT 20""",
