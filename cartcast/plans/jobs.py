@@ -46,13 +46,16 @@ def clean_actions(spark: SparkSession, source_dir: str, output: str | None = Non
 
     By default each task writes the days it holds, which suits a log that
     arrives roughly in time order.  ``even_files`` first range-partitions the
-    rows by (day, hash of the pair): each file then holds rows of one day and
-    files are of even size, at the cost of one shuffle of the log.
+    rows by (day, position of the row in the scan): each file then holds rows
+    of one day and files are of even size, at the cost of one shuffle of the
+    log.  The position is unique per row, so even a pair or a group of copies
+    holding a large share of a day is spread over several files.
     """
     path = _out(spark, output, "clean_actions")
     events = _events(spark, source_dir)
     if even_files:
-        events = events.repartitionByRange("day", F.xxhash64("user_id", "product_id"))
+        events = (events.withColumn("_position", F.monotonically_increasing_id())
+                  .repartitionByRange("day", "_position").drop("_position"))
     write_dataset(events, path, partition_by=["day"])
     return read_dataset(spark, path).select(*cleaning.CLEAN_ACTION_COLUMNS)
 
