@@ -75,3 +75,12 @@ def test_forecast_submission_laws(spark, sf001, scratch):
     assert all((r.user_id, r.sku_id) in forecast for r in rows)
     with open(os.path.join(out, next(f for f in os.listdir(out) if f.endswith(".csv")))) as fh:
         assert fh.readline().strip() == "user_id,sku_id"
+
+
+def test_out_of_time_recall_beats_predicting_no_purchase(spark, sf001):
+    from cartcast.plans import jobs
+
+    r = jobs.out_of_time_experiment(spark, sf001).collect()[0]
+    assert r.positives == jobs.label_balance(spark, sf001).collect()[0].positives
+    assert r.true_positives + r.false_negatives == r.positives
+    assert r.recall > 0.0
