@@ -75,7 +75,9 @@ def test_sets_from_a_stored_clean_log_equal_sets_from_the_raw_log(spark, sf0001,
     jobs.clean_actions(spark, sf0001, output=log)
     from_log = jobs.build_wide_training_set(spark, sf0001, 101, clean_log=log)
     assert_same_rows(from_log.collect(), jobs.build_wide_training_set(spark, sf0001, 101).collect())
-    plan = spark._jvm.PythonSQLUtils.explainString(from_log._jdf.queryExecution(), "formatted")
+    from tests.test_plans import _plan
+
+    plan = _plan(from_log)
     assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ >= 51", plan)
     split = jobs.out_of_time_split(spark, sf0001, output=os.path.join(scratch, "split"), clean_log=log)
     assert_same_rows(split.collect(), jobs.out_of_time_split(spark, sf0001).collect())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 import pytest
@@ -11,7 +13,10 @@ from cartcast.plans import jobs
 
 def _plan(df) -> str:
     """The formatted physical plan, with scan details in full."""
-    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def _count(plan: str, operator: str) -> int:
