@@ -134,9 +134,14 @@ def in_sample_experiment(training_set: DataFrame, fraction: float = 0.01, seed:
 
 
 def out_of_time_experiment(fit_set: DataFrame, eval_set: DataFrame, fraction: float = 0.01, seed: int = 2,
-                           with_replacement: bool = True, **params) -> DataFrame:
-    """Fit on the rebalanced earlier set, report recall on the rebalanced later set."""
+                           with_replacement: bool = True, rebalance_eval: bool = True, **params) -> DataFrame:
+    """Fit on the rebalanced earlier set, report recall on the rebalanced later set.
+
+    ``rebalance_eval=False`` scores every row of the later set instead: recall
+    is the same in expectation, and precision is no longer inflated by the
+    down-sampled negatives.
+    """
     fit_rows = rebalance(fit_set, fraction, seed, with_replacement).checkpoint(eager=True)
-    eval_rows = rebalance(eval_set, fraction, seed, with_replacement)
+    eval_rows = rebalance(eval_set, fraction, seed, with_replacement) if rebalance_eval else eval_set
     model = train_classifier(fit_rows, checkpoint=False, **params)
     return purchase_recall(score_pairs(model, eval_rows))

@@ -63,6 +63,7 @@ OPTIONS = {
     "pattern": (str, "file-name pattern of log files in the landing folder"),
     "max_files_per_trigger": (int, "log files per micro-batch"),
     "even_files": (bool, "range-partition by day before writing, for even file sizes"),
+    "rebalance_eval": (bool, "down-sample the evaluation set's negatives too (the default)"),
     "clean_log": (str, "stored day-partitioned clean log to read events from instead of the raw log"),
 }
 
@@ -83,7 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
             kind, text = OPTIONS[option]
             flag = "--" + option.replace("_", "-")
             if kind is bool:
-                p.add_argument(flag, dest=option, action="store_true", default=None, help=text)
+                p.add_argument(flag, dest=option, action=argparse.BooleanOptionalAction, default=None, help=text)
             else:
                 p.add_argument(flag, dest=option, type=kind, help=text)
     return parser

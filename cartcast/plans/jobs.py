@@ -359,13 +359,15 @@ def in_sample_experiment(spark: SparkSession, source_dir: str, training_set: str
 
 
 def out_of_time_experiment(spark: SparkSession, source_dir: str, fit_set: str | None = None,
-                           eval_set: str | None = None, fraction: float = 0.01, seed: int = 2) -> DataFrame:
+                           eval_set: str | None = None, fraction: float = 0.01, seed: int = 2,
+                           rebalance_eval: bool = True) -> DataFrame:
     """Fits on the rebalanced earlier set and reports recall on the rebalanced later set."""
     if fit_set is None or eval_set is None:
         split = run_dir(spark, "out_of_time_split")
         out_of_time_split(spark, source_dir, output=split)
         fit_set, eval_set = f"{split}/cutoff={FIT_CUTOFF}", f"{split}/cutoff={CFG.cutoff}"
-    return model.out_of_time_experiment(read_dataset(spark, fit_set), read_dataset(spark, eval_set), fraction, seed)
+    return model.out_of_time_experiment(read_dataset(spark, fit_set), read_dataset(spark, eval_set), fraction, seed,
+                                        rebalance_eval=rebalance_eval)
 
 
 def forecast_submission(spark: SparkSession, source_dir: str, output: str | None = None, fit_cutoff: int = CFG.cutoff,

@@ -84,3 +84,11 @@ def test_out_of_time_recall_beats_predicting_no_purchase(spark, sf001):
     assert r.positives == jobs.label_balance(spark, sf001).collect()[0].positives
     assert r.true_positives + r.false_negatives == r.positives
     assert r.recall > 0.0
+
+
+def test_scoring_every_evaluation_row_keeps_all_negatives(spark):
+    raw = _planted(spark, 600)
+    fit_set, eval_set = datasets.wide_training_set(raw, 96), datasets.wide_training_set(raw, 101)
+    r = model.out_of_time_experiment(fit_set, eval_set, fraction=0.2, rebalance_eval=False).collect()[0]
+    assert r.false_positives + r.true_negatives == eval_set.where("label = 0").count()
+    assert r.positives == eval_set.where("label = 1").count()
