@@ -283,86 +283,205 @@ SELECT 'A' AS board, * FROM {_score('picks', 'truth_a')}
 UNION ALL
 SELECT 'B' AS board, * FROM {_score('picks_b', 'truth_b')}"""
 
-REFERENCE_SQL: dict[str, str] = {
-    "clean_actions": _CLEAN_ACTIONS,
-    "incremental_action_ingest": _CLEAN_ACTIONS,
-    "clean_users": f"WITH {_USERS}\nSELECT * FROM users",
-    "clean_products": f"WITH {_PRODUCTS}\nSELECT * FROM products",
-    "clean_comments": """SELECT CAST(dt AS DATE) AS dt, sku_id AS product_id, CAST(comment_num AS INTEGER) AS comment_num,
+CLEAN_ACTIONS_SQL = _CLEAN_ACTIONS
+
+INCREMENTAL_ACTION_INGEST_SQL = _CLEAN_ACTIONS
+
+CLEAN_USERS_SQL = f"WITH {_USERS}\nSELECT * FROM users"
+
+CLEAN_PRODUCTS_SQL = f"WITH {_PRODUCTS}\nSELECT * FROM products"
+
+CLEAN_COMMENTS_SQL = """SELECT CAST(dt AS DATE) AS dt, sku_id AS product_id, CAST(comment_num AS INTEGER) AS comment_num,
   CAST(has_bad_comment AS INTEGER) AS has_bad_comment, CAST(bad_comment_rate AS DOUBLE) AS bad_comment_rate
-FROM review_snapshots""",
-    "encode_action_types": f"WITH {_EVENTS}\nSELECT user_id, product_id, day, model_id, "
+FROM review_snapshots"""
+
+ENCODE_ACTION_TYPES_SQL = (
+    f"WITH {_EVENTS}\nSELECT user_id, product_id, day, model_id, "
     + ", ".join(f"CAST(CASE WHEN utype = {k} THEN 1 ELSE 0 END AS INTEGER) AS utype_{k}" for k in _TYPES)
-    + ", cate, brand FROM events",
-    "restrict_to_catalogue": f"WITH {_EVENTS}\nSELECT * FROM events WHERE product_id IN (SELECT sku_id FROM catalogue)",
-    "duplicate_events": "SELECT user_id, sku_id, time, model_id, type, cate, brand, CAST(COUNT(*) AS BIGINT) AS copies\n"
-    "FROM action_log GROUP BY ALL HAVING COUNT(*) > 1",
-    "null_profile_users": "SELECT * FROM shoppers WHERE age = 'NULL'",
-    "comment_summary": f"WITH {_SUMMARY}\nSELECT * FROM summary",
-    "pair_totals": _window_pairs(101, _type_cols()),
-    "pair_daily_totals": _PAIR_DAILY,
-    "streaming_pair_daily_totals": _PAIR_DAILY,
-    "streaming_pair_totals": f"WITH {_EVENTS}\nSELECT user_id, product_id, {', '.join(_type_cols())} FROM events GROUP BY user_id, product_id",
-    "first_attributes": _window_pairs(101, [_first_module("TRUE"), "CAST(MIN(cate) AS INTEGER) AS cate",
-                                            "CAST(MIN(brand) AS INTEGER) AS brand"]),
-    "purchase_labels": f"WITH {_EVENTS}\nSELECT DISTINCT user_id, product_id, CAST(1 AS INTEGER) AS label FROM events "
-    "WHERE utype = 4 AND day BETWEEN 102 AND 106",
-    "lag_day_counts": _window_pairs(101, _lag_cols(101)),
-    "trailing_counts": _window_pairs(101, _span_cols(101)),
-    "recency_features": _window_pairs(101, _lag_cols(101) + _span_cols(101)),
-    "labelled_recency_pairs": f"WITH {_EVENTS}, {_labelled_pairs(101, _lag_cols(101) + _span_cols(101))}\nSELECT * FROM pairs",
-    "unseen_buyer_pairs": f"""WITH {_EVENTS}
+    + ", cate, brand FROM events"
+)
+
+RESTRICT_TO_CATALOGUE_SQL = f"WITH {_EVENTS}\nSELECT * FROM events WHERE product_id IN (SELECT sku_id FROM catalogue)"
+
+DUPLICATE_EVENTS_SQL = (
+    "SELECT user_id, sku_id, time, model_id, type, cate, brand, CAST(COUNT(*) AS BIGINT) AS copies\n"
+    "FROM action_log GROUP BY ALL HAVING COUNT(*) > 1"
+)
+
+NULL_PROFILE_USERS_SQL = "SELECT * FROM shoppers WHERE age = 'NULL'"
+
+COMMENT_SUMMARY_SQL = f"WITH {_SUMMARY}\nSELECT * FROM summary"
+
+PAIR_TOTALS_SQL = _window_pairs(101, _type_cols())
+
+PAIR_DAILY_TOTALS_SQL = _PAIR_DAILY
+
+STREAMING_PAIR_DAILY_TOTALS_SQL = _PAIR_DAILY
+
+STREAMING_PAIR_TOTALS_SQL = f"WITH {_EVENTS}\nSELECT user_id, product_id, {', '.join(_type_cols())} FROM events GROUP BY user_id, product_id"
+
+FIRST_ATTRIBUTES_SQL = (
+    _window_pairs(101, [_first_module("TRUE"), "CAST(MIN(cate) AS INTEGER) AS cate",
+                                            "CAST(MIN(brand) AS INTEGER) AS brand"])
+)
+
+PURCHASE_LABELS_SQL = (
+    f"WITH {_EVENTS}\nSELECT DISTINCT user_id, product_id, CAST(1 AS INTEGER) AS label FROM events "
+    "WHERE utype = 4 AND day BETWEEN 102 AND 106"
+)
+
+LAG_DAY_COUNTS_SQL = _window_pairs(101, _lag_cols(101))
+
+TRAILING_COUNTS_SQL = _window_pairs(101, _span_cols(101))
+
+RECENCY_FEATURES_SQL = _window_pairs(101, _lag_cols(101) + _span_cols(101))
+
+LABELLED_RECENCY_PAIRS_SQL = f"WITH {_EVENTS}, {_labelled_pairs(101, _lag_cols(101) + _span_cols(101))}\nSELECT * FROM pairs"
+
+UNSEEN_BUYER_PAIRS_SQL = f"""WITH {_EVENTS}
 SELECT user_id, product_id FROM events WHERE day BETWEEN 51 AND 106 GROUP BY user_id, product_id
-HAVING COUNT(*) FILTER (WHERE utype = 4 AND day > 101) > 0 AND COUNT(*) FILTER (WHERE day <= 101) = 0""",
-    "wide_training_set": _wide_sql([101]),
-    "forecast_feature_set": _wide_sql([106], labelled=False),
-    "out_of_time_split": _wide_sql([96, 101], cutoff_column=True),
-    "basic_training_set": _basic_sql(101),
-    "training_set_audit": _AUDIT,
-    "label_balance": _from_wide("SELECT CAST(COUNT(*) FILTER (WHERE label = 1) AS BIGINT) AS positives, "
+HAVING COUNT(*) FILTER (WHERE utype = 4 AND day > 101) > 0 AND COUNT(*) FILTER (WHERE day <= 101) = 0"""
+
+WIDE_TRAINING_SET_SQL = _wide_sql([101])
+
+FORECAST_FEATURE_SET_SQL = _wide_sql([106], labelled=False)
+
+OUT_OF_TIME_SPLIT_SQL = _wide_sql([96, 101], cutoff_column=True)
+
+BASIC_TRAINING_SET_SQL = _basic_sql(101)
+
+TRAINING_SET_AUDIT_SQL = _AUDIT
+
+LABEL_BALANCE_SQL = (
+    _from_wide("SELECT CAST(COUNT(*) FILTER (WHERE label = 1) AS BIGINT) AS positives, "
                                 "CAST(COUNT(*) FILTER (WHERE label = 0) AS BIGINT) AS negatives, "
-                                "CAST(COUNT(*) FILTER (WHERE label = 1) AS DOUBLE) / NULLIF(COUNT(*), 0) AS positive_rate FROM wide"),
-    "null_rows_in_training_set": _NULL_ROWS,
-    "assemble_features": _from_wide(
+                                "CAST(COUNT(*) FILTER (WHERE label = 1) AS DOUBLE) / NULLIF(COUNT(*), 0) AS positive_rate FROM wide")
+)
+
+NULL_ROWS_IN_TRAINING_SET_SQL = _NULL_ROWS
+
+ASSEMBLE_FEATURES_SQL = (
+    _from_wide(
         "SELECT user_id, product_id, [" + ", ".join(
             [f"CAST(COALESCE({c}, -1) AS DOUBLE)" for c in _WIDE_COLUMNS[2:20]]
             + [f"CAST({c}[{i + 1}] AS DOUBLE)" for c in _CFG.recency_list_columns() for i in range(len(_TYPES))]
-        ) + "] AS features, label FROM wide"),
-    "predicted_purchases": _from_wide(f"SELECT user_id, product_id, label FROM wide WHERE {_STAND_IN} > 0"),
-    "best_product_per_user": _from_wide(f"""SELECT user_id, product_id, score FROM (
+        ) + "] AS features, label FROM wide")
+)
+
+PREDICTED_PURCHASES_SQL = _from_wide(f"SELECT user_id, product_id, label FROM wide WHERE {_STAND_IN} > 0")
+
+BEST_PRODUCT_PER_USER_SQL = (
+    _from_wide(f"""SELECT user_id, product_id, score FROM (
   SELECT user_id, product_id, {_STAND_IN} AS score,
          row_number() OVER (PARTITION BY user_id ORDER BY {_STAND_IN} DESC, product_id ASC) AS r
-  FROM wide WHERE {_STAND_IN} > 0 AND product_id IN (SELECT sku_id FROM catalogue)) t WHERE r = 1"""),
-    "purchase_recall": _CONFUSION,
-    "validate_submission": """WITH per_pair AS (SELECT user_id, sku_id, CAST(COUNT(*) AS BIGINT) AS rows FROM submitted_picks GROUP BY ALL),
+  FROM wide WHERE {_STAND_IN} > 0 AND product_id IN (SELECT sku_id FROM catalogue)) t WHERE r = 1""")
+)
+
+PURCHASE_RECALL_SQL = _CONFUSION
+
+VALIDATE_SUBMISSION_SQL = """WITH per_pair AS (SELECT user_id, sku_id, CAST(COUNT(*) AS BIGINT) AS rows FROM submitted_picks GROUP BY ALL),
 per_user AS (SELECT user_id, SUM(rows) AS user_rows FROM per_pair GROUP BY user_id)
 SELECT p.user_id, p.sku_id, 'repeated_user' AS problem, p.rows FROM per_pair p JOIN per_user u USING (user_id) WHERE u.user_rows >= 2
 UNION ALL
-SELECT user_id, sku_id, 'not_candidate', rows FROM per_pair WHERE sku_id NOT IN (SELECT sku_id FROM catalogue)""",
-    "submission_score": _SUBMISSION_SCORE,
-    "row_counts": _ROW_COUNTS,
-    "value_counts": _value_counts(_VALUE_COLUMNS),
-    "profile_raw_tables": _PROFILE,
-    "join_coverage": _COVERAGE,
-    "matched_action_count": "SELECT CAST(COUNT(*) AS BIGINT) AS matched FROM action_log WHERE sku_id IN (SELECT sku_id FROM catalogue)",
-    "daily_activity": f"WITH {_EVENTS}\nSELECT day, CAST(COUNT(*) AS BIGINT) AS events FROM events GROUP BY day",
-    "daily_type_matrix": _DAILY_MATRIX,
-    "streaming_daily_type_matrix": _DAILY_MATRIX,
-    "activity_series": f"""WITH {_EVENTS},
+SELECT user_id, sku_id, 'not_candidate', rows FROM per_pair WHERE sku_id NOT IN (SELECT sku_id FROM catalogue)"""
+
+SUBMISSION_SCORE_SQL = _SUBMISSION_SCORE
+
+ROW_COUNTS_SQL = _ROW_COUNTS
+
+VALUE_COUNTS_SQL = _value_counts(_VALUE_COLUMNS)
+
+PROFILE_RAW_TABLES_SQL = _PROFILE
+
+JOIN_COVERAGE_SQL = _COVERAGE
+
+MATCHED_ACTION_COUNT_SQL = "SELECT CAST(COUNT(*) AS BIGINT) AS matched FROM action_log WHERE sku_id IN (SELECT sku_id FROM catalogue)"
+
+DAILY_ACTIVITY_SQL = f"WITH {_EVENTS}\nSELECT day, CAST(COUNT(*) AS BIGINT) AS events FROM events GROUP BY day"
+
+DAILY_TYPE_MATRIX_SQL = _DAILY_MATRIX
+
+STREAMING_DAILY_TYPE_MATRIX_SQL = _DAILY_MATRIX
+
+ACTIVITY_SERIES_SQL = f"""WITH {_EVENTS},
 daily AS (SELECT day, CAST(COUNT(*) AS BIGINT) AS "all", {', '.join(_count_if(f'utype = {k}', f'"{k}"') for k in _TYPES)}
           FROM events WHERE day BETWEEN 31 AND 106 GROUP BY day)
-SELECT day, series, n FROM daily UNPIVOT (n FOR series IN ("all", {', '.join(f'"{k}"' for k in _TYPES)}))""",
-    "top_model_ids": _ranked("action_log", "model_id", "DESC"),
-    "rarest_bad_comment_rates": _ranked("review_snapshots", "bad_comment_rate", "ASC"),
-    "preview_clean_actions": f"""WITH {_EVENTS}
+SELECT day, series, n FROM daily UNPIVOT (n FOR series IN ("all", {', '.join(f'"{k}"' for k in _TYPES)}))"""
+
+TOP_MODEL_IDS_SQL = _ranked("action_log", "model_id", "DESC")
+
+RAREST_BAD_COMMENT_RATES_SQL = _ranked("review_snapshots", "bad_comment_rate", "ASC")
+
+PREVIEW_CLEAN_ACTIONS_SQL = f"""WITH {_EVENTS}
 SELECT CAST(row_number() OVER (ORDER BY user_id, product_id, time, utype, model_id) AS INTEGER) AS row_number, *
-FROM events ORDER BY user_id, product_id, time, utype, model_id LIMIT 20""",
-    "sample_negatives": f"WITH wide AS ({_wide_sql([101])}),\n{_SAMPLED}\nSELECT * FROM sampled",
-    "rebalance": f"WITH wide AS ({_wide_sql([101])}),\n{_SAMPLED}\n"
-                 "SELECT * FROM wide WHERE label = 1 UNION ALL SELECT * FROM sampled",
-    "leaderboard_split": _BOARDS,
-    "leaderboard_scores": _BOARD_SCORES,
-    "approx_top_products": f"""WITH {_EVENTS}
+FROM events ORDER BY user_id, product_id, time, utype, model_id LIMIT 20"""
+
+SAMPLE_NEGATIVES_SQL = f"WITH wide AS ({_wide_sql([101])}),\n{_SAMPLED}\nSELECT * FROM sampled"
+
+REBALANCE_SQL = (
+    f"WITH wide AS ({_wide_sql([101])}),\n{_SAMPLED}\n"
+                 "SELECT * FROM wide WHERE label = 1 UNION ALL SELECT * FROM sampled"
+)
+
+LEADERBOARD_SPLIT_SQL = _BOARDS
+
+LEADERBOARD_SCORES_SQL = _BOARD_SCORES
+
+APPROX_TOP_PRODUCTS_SQL = f"""WITH {_EVENTS}
 SELECT product_id, CAST(COUNT(*) AS BIGINT) AS events FROM events GROUP BY product_id
-ORDER BY events DESC, product_id ASC LIMIT 20""",
+ORDER BY events DESC, product_id ASC LIMIT 20"""
+
+# Query name -> the statement of what it returns.
+REFERENCE_SQL: dict[str, str] = {
+    "clean_actions": CLEAN_ACTIONS_SQL,
+    "incremental_action_ingest": INCREMENTAL_ACTION_INGEST_SQL,
+    "clean_users": CLEAN_USERS_SQL,
+    "clean_products": CLEAN_PRODUCTS_SQL,
+    "clean_comments": CLEAN_COMMENTS_SQL,
+    "encode_action_types": ENCODE_ACTION_TYPES_SQL,
+    "restrict_to_catalogue": RESTRICT_TO_CATALOGUE_SQL,
+    "duplicate_events": DUPLICATE_EVENTS_SQL,
+    "null_profile_users": NULL_PROFILE_USERS_SQL,
+    "comment_summary": COMMENT_SUMMARY_SQL,
+    "pair_totals": PAIR_TOTALS_SQL,
+    "pair_daily_totals": PAIR_DAILY_TOTALS_SQL,
+    "streaming_pair_daily_totals": STREAMING_PAIR_DAILY_TOTALS_SQL,
+    "streaming_pair_totals": STREAMING_PAIR_TOTALS_SQL,
+    "first_attributes": FIRST_ATTRIBUTES_SQL,
+    "purchase_labels": PURCHASE_LABELS_SQL,
+    "lag_day_counts": LAG_DAY_COUNTS_SQL,
+    "trailing_counts": TRAILING_COUNTS_SQL,
+    "recency_features": RECENCY_FEATURES_SQL,
+    "labelled_recency_pairs": LABELLED_RECENCY_PAIRS_SQL,
+    "unseen_buyer_pairs": UNSEEN_BUYER_PAIRS_SQL,
+    "wide_training_set": WIDE_TRAINING_SET_SQL,
+    "forecast_feature_set": FORECAST_FEATURE_SET_SQL,
+    "out_of_time_split": OUT_OF_TIME_SPLIT_SQL,
+    "basic_training_set": BASIC_TRAINING_SET_SQL,
+    "training_set_audit": TRAINING_SET_AUDIT_SQL,
+    "label_balance": LABEL_BALANCE_SQL,
+    "null_rows_in_training_set": NULL_ROWS_IN_TRAINING_SET_SQL,
+    "assemble_features": ASSEMBLE_FEATURES_SQL,
+    "predicted_purchases": PREDICTED_PURCHASES_SQL,
+    "best_product_per_user": BEST_PRODUCT_PER_USER_SQL,
+    "purchase_recall": PURCHASE_RECALL_SQL,
+    "validate_submission": VALIDATE_SUBMISSION_SQL,
+    "submission_score": SUBMISSION_SCORE_SQL,
+    "row_counts": ROW_COUNTS_SQL,
+    "value_counts": VALUE_COUNTS_SQL,
+    "profile_raw_tables": PROFILE_RAW_TABLES_SQL,
+    "join_coverage": JOIN_COVERAGE_SQL,
+    "matched_action_count": MATCHED_ACTION_COUNT_SQL,
+    "daily_activity": DAILY_ACTIVITY_SQL,
+    "daily_type_matrix": DAILY_TYPE_MATRIX_SQL,
+    "streaming_daily_type_matrix": STREAMING_DAILY_TYPE_MATRIX_SQL,
+    "activity_series": ACTIVITY_SERIES_SQL,
+    "top_model_ids": TOP_MODEL_IDS_SQL,
+    "rarest_bad_comment_rates": RAREST_BAD_COMMENT_RATES_SQL,
+    "preview_clean_actions": PREVIEW_CLEAN_ACTIONS_SQL,
+    "sample_negatives": SAMPLE_NEGATIVES_SQL,
+    "rebalance": REBALANCE_SQL,
+    "leaderboard_split": LEADERBOARD_SPLIT_SQL,
+    "leaderboard_scores": LEADERBOARD_SCORES_SQL,
+    "approx_top_products": APPROX_TOP_PRODUCTS_SQL,
 }
