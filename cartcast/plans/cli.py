@@ -44,6 +44,46 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "validate-submission": jobs.validate_submission,
     "leaderboard-scores": jobs.leaderboard_scores,
     "activity-series": jobs.activity_series,
+    "clean-users": jobs.clean_users,
+    "clean-products": jobs.clean_products,
+    "clean-comments": jobs.clean_comments,
+    "encode-action-types": jobs.encode_action_types,
+    "restrict-to-catalogue": jobs.restrict_to_catalogue,
+    "duplicate-events": jobs.duplicate_events,
+    "null-profile-users": jobs.null_profile_users,
+    "preview-clean-actions": jobs.preview_clean_actions,
+    "comment-summary": jobs.comment_summary,
+    "pair-totals": jobs.pair_totals,
+    "pair-daily-totals": jobs.pair_daily_totals,
+    "first-attributes": jobs.first_attributes,
+    "purchase-labels": jobs.purchase_labels,
+    "lag-day-counts": jobs.lag_day_counts,
+    "trailing-counts": jobs.trailing_counts,
+    "recency-features": jobs.recency_features,
+    "labelled-recency-pairs": jobs.labelled_recency_pairs,
+    "unseen-buyer-pairs": jobs.unseen_buyer_pairs,
+    "label-balance": jobs.label_balance,
+    "null-rows-in-training-set": jobs.null_rows_in_training_set,
+    "row-counts": jobs.row_counts,
+    "value-counts": jobs.value_counts,
+    "join-coverage": jobs.join_coverage,
+    "matched-action-count": jobs.matched_action_count,
+    "top-model-ids": jobs.top_model_ids,
+    "rarest-bad-comment-rates": jobs.rarest_bad_comment_rates,
+    "daily-activity": jobs.daily_activity,
+    "daily-type-matrix": jobs.daily_type_matrix,
+    "approx-daily-distinct-users": jobs.approx_daily_distinct_users,
+    "approx-top-products": jobs.approx_top_products,
+    "events-per-pair-quantiles": jobs.events_per_pair_quantiles,
+    "sample-negatives": jobs.sample_negatives,
+    "rebalance": jobs.rebalance,
+    "assemble-features": jobs.assemble_features,
+    "train-classifier": jobs.train_classifier,
+    "score-pairs": jobs.score_pairs,
+    "predicted-purchases": jobs.predicted_purchases,
+    "best-product-per-user": jobs.best_product_per_user,
+    "purchase-recall": jobs.purchase_recall,
+    "leaderboard-split": jobs.leaderboard_split,
 }
 # Option name -> (type, help); each job takes the options its function accepts.
 OPTIONS = {
@@ -58,6 +98,13 @@ OPTIONS = {
     "fraction": (float, "share of negatives kept when rebalancing"),
     "seed": (int, "sampling seed"),
     "start": (int, "first day"),
+    "as_of": (str, "only review snapshots taken on or before this date"),
+    "utype": (int, "only events of this action type"),
+    "lookback": (int, "days before the cutoff in the feature window"),
+    "horizon": (int, "days after the cutoff in the label window"),
+    "k": (int, "number of rows reported"),
+    "n": (int, "number of rows shown"),
+    "with_replacement": (bool, "sample with replacement (the default)"),
     "end": (int, "last day"),
     "checkpoint": (str, "streaming checkpoint folder (progress is kept there)"),
     "pattern": (str, "file-name pattern of log files in the landing folder"),

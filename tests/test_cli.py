@@ -41,3 +41,21 @@ def test_clean_log_with_even_files_has_the_same_rows(spark, sf0001, scratch):
     cli.run(["clean-actions", "--input", sf0001, "--output", os.path.join(scratch, "even"), "--even-files"], spark)
     even = read_dataset(spark, os.path.join(scratch, "even")).select(*plain.columns)
     assert_same_rows(even.collect(), plain.collect())
+
+
+def test_every_public_job_has_a_sub_command():
+    import inspect
+
+    from cartcast.plans import jobs
+
+    commands = {*cli.WRITERS.values(), *cli.STREAMS.values(), *cli.REPORTS.values()}
+    public = [f for name, f in vars(jobs).items()
+              if inspect.isfunction(f) and not name.startswith("_") and f.__module__ == jobs.__name__]
+    missing = [f.__name__ for f in public if f not in commands and f.__name__ != "build_wide_training_set"]
+    assert missing == []
+
+
+def test_report_with_options(spark, sf0001, scratch):
+    out = os.path.join(scratch, "daily")
+    cli.run(["daily-activity", "--input", sf0001, "--utype", "4", "--output", out], spark)
+    assert read_dataset(spark, out).columns == ["day", "events"]
