@@ -109,6 +109,7 @@ OPTIONS = {
     "checkpoint": (str, "streaming checkpoint folder (progress is kept there)"),
     "pattern": (str, "file-name pattern of log files in the landing folder"),
     "max_files_per_trigger": (int, "log files per micro-batch"),
+    "processing_time": (str, "keep the stream running, one micro-batch per interval such as '1 minute'"),
     "even_files": (bool, "range-partition by day before writing, for even file sizes"),
     "rebalance_eval": (bool, "down-sample the evaluation set's negatives too (the default)"),
     "clean_log": (str, "stored day-partitioned clean log to read events from instead of the raw log"),
@@ -143,7 +144,10 @@ def run(argv: Sequence[str], spark: SparkSession | None = None) -> DataFrame:
     fn = {**WRITERS, **STREAMS, **REPORTS}[args.job]
     params = {k: getattr(args, k) for k in _accepted(fn) if getattr(args, k) is not None}
     if args.job in WRITERS or args.job in STREAMS:
-        return fn(session, args.input, output=args.output, **params)
+        result = fn(session, args.input, output=args.output, **params)
+        if params.get("processing_time"):
+            session.streams.awaitAnyTermination()
+        return result
     result = fn(session, args.input, **params)
     if args.output:
         write_dataset(result, args.output)

@@ -41,9 +41,14 @@ def _paths(spark: SparkSession, name: str, output: str | None, checkpoint: str |
     return output or f"{base}/table", checkpoint or f"{base}/checkpoint"
 
 
-def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(writer, processing_time: str | None = None) -> None:
+    """Processes everything available and stops; or, given an interval such as
+    ``'1 minute'``, starts a continuing query (see ``spark.streams``) and returns
+    once it has caught up with the input present now, leaving it running."""
+    if processing_time:
+        writer.trigger(processingTime=processing_time).start().processAllAvailable()
+        return
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def _count_schema(keys: list[tuple[str, object]], config: FeatureConfig) -> StructType:
@@ -54,12 +59,12 @@ def _count_schema(keys: list[tuple[str, object]], config: FeatureConfig) -> Stru
 def incremental_action_ingest(spark: SparkSession, landing_dir: str, output: str | None = None,
                               checkpoint: str | None = None, pattern: str = LOG_FILES,
                               max_files_per_trigger: int | None = None,
-                              config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+                              config: FeatureConfig = DEFAULT_CONFIG, processing_time: str | None = None) -> DataFrame:
     """Cleans the streamed log into a day-partitioned Parquet table and returns the table."""
     out, ck = _paths(spark, "incremental_action_ingest", output, checkpoint)
     clean = clean_actions(log_stream(spark, landing_dir, pattern, max_files_per_trigger), config)
     _run(clean.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-         .partitionBy("day").outputMode("append"))
+         .partitionBy("day").outputMode("append"), processing_time)
     return spark.read.parquet(out).select(*CLEAN_ACTION_COLUMNS)
 
 
@@ -77,7 +82,7 @@ def _merge_into(table: MergedTable, mode: str):
 def streaming_daily_type_matrix(spark: SparkSession, landing_dir: str, output: str | None = None,
                                 checkpoint: str | None = None, pattern: str = LOG_FILES,
                                 max_files_per_trigger: int | None = None,
-                                config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+                                config: FeatureConfig = DEFAULT_CONFIG, processing_time: str | None = None) -> DataFrame:
     """Running per-type counts per day: state per day, each batch's updated days replace theirs."""
     out, ck = _paths(spark, "streaming_daily_type_matrix", output, checkpoint)
     schema = _count_schema([("day", IntegerType())], config)
@@ -86,14 +91,14 @@ def streaming_daily_type_matrix(spark: SparkSession, landing_dir: str, output: s
     events = clean_actions(log_stream(spark, landing_dir, pattern, max_files_per_trigger), config, keep_time=False)
     counts = events.groupBy("day").agg(*type_count_exprs(config))
     _run(counts.writeStream.outputMode("update").option("checkpointLocation", ck)
-         .foreachBatch(_merge_into(table, "replace")))
+         .foreachBatch(_merge_into(table, "replace")), processing_time)
     return table.read().select("day", *config.type_columns())
 
 
 def streaming_pair_totals(spark: SparkSession, landing_dir: str, output: str | None = None,
                           checkpoint: str | None = None, pattern: str = LOG_FILES,
                           max_files_per_trigger: int | None = None, buckets: int = 16,
-                          config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+                          config: FeatureConfig = DEFAULT_CONFIG, processing_time: str | None = None) -> DataFrame:
     """Running per-type counts per pair over all days, kept as per-pair state.
 
     The stored table is partitioned by a hash bucket of the pair so a batch
@@ -107,14 +112,14 @@ def streaming_pair_totals(spark: SparkSession, landing_dir: str, output: str | N
     counts = events.groupBy(*PAIR).agg(*type_count_exprs(config))
     bucketed = counts.withColumn("bucket", F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).cast("int"))
     _run(bucketed.writeStream.outputMode("update").option("checkpointLocation", ck)
-         .foreachBatch(_merge_into(table, "replace")))
+         .foreachBatch(_merge_into(table, "replace")), processing_time)
     return table.read().select(*PAIR, *config.type_columns())
 
 
 def streaming_pair_daily_totals(spark: SparkSession, landing_dir: str, output: str | None = None,
                                 checkpoint: str | None = None, pattern: str = LOG_FILES,
                                 max_files_per_trigger: int | None = None,
-                                config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+                                config: FeatureConfig = DEFAULT_CONFIG, processing_time: str | None = None) -> DataFrame:
     """Per (pair, day) counts: each slice is aggregated and added into the day partitions it touches."""
     out, ck = _paths(spark, "streaming_pair_daily_totals", output, checkpoint)
     schema = _count_schema([("user_id", LongType()), ("product_id", LongType()), ("day", IntegerType())], config)
@@ -129,5 +134,6 @@ def streaming_pair_daily_totals(spark: SparkSession, landing_dir: str, output: s
         finally:
             slice_counts.unpersist()
 
-    _run(events.writeStream.outputMode("append").option("checkpointLocation", ck).foreachBatch(merge))
+    _run(events.writeStream.outputMode("append").option("checkpointLocation", ck).foreachBatch(merge),
+         processing_time)
     return table.read().select(*PAIR, "day", *config.type_columns())

@@ -78,3 +78,24 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     table.merge(batch1, 1, "add")
     assert sorted(map(tuple, table.read().select("user_id", "product_id", "day", "utype_1").collect())) == [
         (1, 2, 40, 5), (1, 3, 41, 1)]
+
+
+def test_continuing_stream_picks_up_new_files(spark, scratch, sf0001):
+    files = _landing(sf0001, scratch, slices=2)
+    landing = os.path.join(scratch, "landing")
+    out, ck = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    _drop(files[:1], scratch)
+    first = streaming.incremental_action_ingest(spark, landing, output=out, checkpoint=ck, pattern="log-*.parquet",
+                                                processing_time="1 second")
+    query = spark.streams.active[0]
+    try:
+        first_rows = first.collect()
+        _drop(files[1:], scratch)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    raw = load_raw_tables(spark, sf0001).action_log
+    want = cleaning.clean_actions(raw)
+    assert 0 < len(first_rows) < want.count()
+    got = spark.read.parquet(out).select(*want.columns)
+    assert_same_rows(got.collect(), want.collect())
