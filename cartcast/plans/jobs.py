@@ -16,7 +16,7 @@ from cartcast.config import DEFAULT_CONFIG, PAIR
 from cartcast.operators import cleaning, datasets, evaluation, features, model, profiling, sampling, sketches
 from cartcast.session import run_dir
 from cartcast.sources.sinks import read_dataset, read_submission, write_dataset, write_submission
-from cartcast.sources.tables import RawTables, load_raw_tables
+from cartcast.sources.tables import RawTables, load_raw_tables, publish_views
 
 CFG = DEFAULT_CONFIG
 FIT_CUTOFF = 96
@@ -231,6 +231,30 @@ def null_rows_in_training_set(spark: SparkSession, source_dir: str) -> DataFrame
     return profiling.null_rows(build_wide_training_set(spark, source_dir), PAIR)
 
 
+def publish_clean_views(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff) -> list[str]:
+    """Registers the clean tables and the derived relations at a cutoff as temp views for ad-hoc SQL.
+
+    Views are lazy: each SQL query over them plans from the raw scans, with the
+    same pushdown and pruning as the jobs.
+    """
+    raw = _raw(spark, source_dir)
+    events = cleaning.clean_actions(raw.action_log, CFG)
+    comments = cleaning.clean_comments(raw.review_snapshots)
+    views = {
+        "clean_actions": events,
+        "clean_users": cleaning.clean_users(raw.shoppers),
+        "clean_products": cleaning.clean_products(raw.catalogue),
+        "clean_comments": comments,
+        "comment_summary": features.comment_summary(comments),
+        "pair_daily_totals": features.pair_daily_totals(events, CFG),
+        "recency_features": features.recency_features(events, cutoff, CFG),
+        "purchase_labels": features.purchase_labels(events, cutoff, CFG.horizon, CFG),
+        "wide_training_set": datasets.wide_training_set(raw, cutoff, config=CFG),
+        "basic_training_set": datasets.basic_training_set(raw, cutoff, config=CFG),
+    }
+    return publish_views(views)
+
+
 # ---------------------------------------------------------------- profiling
 def _profiled(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     raw = _raw(spark, source_dir)

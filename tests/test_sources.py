@@ -59,3 +59,14 @@ def test_external_tables_and_views(spark, scratch, sf0001):
     publish_views({"catalogue_view": raw.catalogue})
     assert spark.sql("SELECT COUNT(*) AS n FROM catalogue_view").collect()[0].n == raw.catalogue.count()
     assert set(RAW_SCHEMAS) >= {"action_log", "shoppers", "catalogue", "review_snapshots"}
+
+
+def test_clean_views_answer_sql(spark, sf0001):
+    from cartcast.plans import jobs
+
+    names = jobs.publish_clean_views(spark, sf0001)
+    assert "wide_training_set" in names and "clean_actions" in names
+    n = spark.sql("SELECT COUNT(*) AS n FROM wide_training_set WHERE label = 1").collect()[0].n
+    assert n == jobs.label_balance(spark, sf0001).collect()[0].positives
+    days = spark.sql("SELECT MIN(day) AS lo, MAX(day) AS hi FROM clean_actions").collect()[0]
+    assert 31 <= days.lo <= days.hi <= 106
