@@ -1,12 +1,13 @@
 """Training-set builders: pair aggregates joined to product, review and user dimensions.
 
 Plan shape for one cutoff: one scan of the log (category and time range pushed
-to the reader), one pair aggregation (features and label together), then two
-left joins on ``product_id`` that share one shuffle and an inner join on
-``user_id``.  No side is forced into a broadcast: the dimensions grow with the
-data, so adaptive execution picks a broadcast only when a side's measured size
-is under the threshold, and splits skewed keys (the hot product, the busy
-account) when it is not.
+to the reader), one pair aggregation (features and label together), then one
+left join on ``product_id`` to a product dimension (catalogue attributes and
+review measures) and an inner join on ``user_id``.  The pair table is shuffled
+twice after its aggregation.  No side is forced into a broadcast: the
+dimensions grow with the data, so adaptive execution picks a broadcast only
+when a side's measured size is under the threshold, and splits skewed keys
+(the hot product, the busy account) when it is not.
 """
 
 from __future__ import annotations
@@ -60,6 +61,14 @@ def attach_comments(df: DataFrame, summary: DataFrame) -> DataFrame:
     return joined.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in REVIEW_DEFAULTS.items()})
 
 
+def product_dimension(products: DataFrame, summary: DataFrame) -> DataFrame:
+    """One row per product known to the catalogue or to the review snapshots:
+    ``product_id``, the catalogue attributes (null outside it) and the review measures."""
+    return products.select("product_id", *PRODUCT_COLUMNS).join(
+        summary.select("product_id", *REVIEW_COLUMNS), "product_id", "full"
+    )
+
+
 def _dimensions(raw: RawTables, as_of: str | None, strict: bool):
     products = clean_products(raw.catalogue, strict=strict)
     users = clean_users(raw.shoppers, strict=strict)
@@ -83,8 +92,16 @@ def _events(raw: RawTables, cutoffs: Sequence[int], config: FeatureConfig, label
 
 def _join_dimensions(pairs: DataFrame, raw: RawTables, as_of: str | None, strict: bool,
                      exclude: Iterable[int]) -> DataFrame:
+    """Pairs joined to one product dimension, then to users.
+
+    Each join's output is shuffled on a different key by what follows it, so
+    adaptive execution can split a skewed join partition (the hot product, the
+    busy account) without adding a shuffle.  Two left joins on product_id in a
+    row would share one shuffle, but then the first could not be split.
+    """
     products, users, summary = _dimensions(raw, as_of, strict)
-    joined = attach_comments(attach_products(pairs, products), summary)
+    joined = pairs.join(product_dimension(products, summary), "product_id", "left")
+    joined = joined.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in REVIEW_DEFAULTS.items()})
     return exclude_users(attach_users(joined, users), exclude)
 
 

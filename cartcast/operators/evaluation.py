@@ -77,60 +77,87 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), F.nullif(den, F.lit(0)))
 
 
-def submission_score(picks: DataFrame, truth: DataFrame, weights: tuple[float, float] = (0.5, 0.5),
-                     betas: tuple[float, float] = (1.0, 1.0)) -> DataFrame:
-    """User-level and pair-level precision, recall and F of a pick list, and their weighted sum.
-
-    ``picks`` has ``(user_id, sku_id)``; ``truth`` has ``(user_id, product_id)``.
-    Repeated rows count once.  A pick is right at pair level if it is any product the user ordered.
-    """
+def _per_user(picks: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per user: distinct picked pairs, distinct ordered pairs, and picked pairs that were ordered."""
     picked = picks.select("user_id", F.col("sku_id").alias("product_id")).distinct().withColumn("_p", F.lit(1))
     bought = truth.select(*PAIR).distinct().withColumn("_t", F.lit(1))
     pairs = picked.join(bought, PAIR, "full")
-    per_user = pairs.groupBy("user_id").agg(
+    return pairs.groupBy("user_id").agg(
         F.count(F.col("_p")).alias("_picked"),
         F.count(F.col("_t")).alias("_bought"),
         F.count_if(F.col("_p").isNotNull() & F.col("_t").isNotNull()).alias("_hits"),
     )
-    totals = per_user.agg(
-        F.count_if(F.col("_picked") > 0).alias("picked_users"),
-        F.count_if(F.col("_bought") > 0).alias("buyers"),
-        F.count_if((F.col("_picked") > 0) & (F.col("_bought") > 0)).alias("users_hit"),
-        F.count_if(F.col("_hits") > 0).alias("buyers_hit"),
-        F.coalesce(F.sum("_picked"), F.lit(0)).alias("picked_pairs"),
-        F.coalesce(F.sum("_hits"), F.lit(0)).alias("pairs_hit"),
-    )
-    pu = _ratio(F.col("users_hit"), F.col("picked_users"))
-    ru = _ratio(F.col("users_hit"), F.col("buyers"))
-    pp = _ratio(F.col("pairs_hit"), F.col("picked_pairs"))
-    rp = _ratio(F.col("buyers_hit"), F.col("buyers"))
-    scored = totals.select(
-        pu.alias("precision_user"), ru.alias("recall_user"),
-        pp.alias("precision_pair"), rp.alias("recall_pair"),
-    ).withColumns({
-        "f_user": f_measure(F.col("precision_user"), F.col("recall_user"), betas[0]),
-        "f_pair": f_measure(F.col("precision_pair"), F.col("recall_pair"), betas[1]),
-    })
-    return scored.select(
-        "precision_user", "recall_user", "f_user", "precision_pair", "recall_pair", "f_pair",
-        (F.lit(weights[0]) * F.col("f_user") + F.lit(weights[1]) * F.col("f_pair")).alias("score"),
+
+
+def _totals(prefix: str, picks_kept: Column, truth_kept: Column) -> list[Column]:
+    """The six counts behind a score, over the users whose picks and orders are kept."""
+    picked = (F.col("_picked") > 0) & picks_kept
+    bought = (F.col("_bought") > 0) & truth_kept
+    return [
+        F.count_if(picked).alias(f"{prefix}picked_users"),
+        F.count_if(bought).alias(f"{prefix}buyers"),
+        F.count_if(picked & bought).alias(f"{prefix}users_hit"),
+        F.count_if((F.col("_hits") > 0) & picks_kept & truth_kept).alias(f"{prefix}buyers_hit"),
+        F.coalesce(F.sum(F.when(picks_kept, F.col("_picked"))), F.lit(0)).alias(f"{prefix}picked_pairs"),
+        F.coalesce(F.sum(F.when(picks_kept & truth_kept, F.col("_hits"))), F.lit(0)).alias(f"{prefix}pairs_hit"),
+    ]
+
+
+def _score_struct(prefix: str, weights: tuple[float, float], betas: tuple[float, float]) -> Column:
+    def c(name: str) -> Column:
+        return F.col(prefix + name)
+
+    pu, ru = _ratio(c("users_hit"), c("picked_users")), _ratio(c("users_hit"), c("buyers"))
+    pp, rp = _ratio(c("pairs_hit"), c("picked_pairs")), _ratio(c("buyers_hit"), c("buyers"))
+    fu, fp = f_measure(pu, ru, betas[0]), f_measure(pp, rp, betas[1])
+    return F.struct(
+        pu.alias("precision_user"), ru.alias("recall_user"), fu.alias("f_user"),
+        pp.alias("precision_pair"), rp.alias("recall_pair"), fp.alias("f_pair"),
+        (F.lit(weights[0]) * fu + F.lit(weights[1]) * fp).alias("score"),
     )
 
 
+SCORE_COLUMNS = ["precision_user", "recall_user", "f_user", "precision_pair", "recall_pair", "f_pair", "score"]
+
+
+def submission_score(picks: DataFrame, truth: DataFrame, weights: tuple[float, float] = (0.5, 0.5),
+                     betas: tuple[float, float] = (1.0, 1.0)) -> DataFrame:
+    """User-level and pair-level precision, recall and F of a pick list, and their weighted sum.
+
+    ``picks`` has ``(user_id, sku_id)``; ``truth`` has ``(user_id, product_id)``.
+    Repeated rows count once.  A pick is right at pair level if it is any product the user ordered.
+    """
+    totals = _per_user(picks, truth).agg(*_totals("", F.lit(True), F.lit(True)))
+    return totals.select(_score_struct("", weights, betas).alias("_s")).select("_s.*")
+
+
+def board_of(seed: int = 2) -> Column:
+    """Board ``A`` or ``B`` of a user, from a seeded hash of ``user_id`` alone."""
+    return F.when(uniform(seed, ["user_id"]) < F.lit(0.5), F.lit("A")).otherwise(F.lit("B"))
+
+
 def leaderboard_split(buyers: DataFrame, seed: int = 2) -> DataFrame:
     """``(user_id, board)``: each true buyer on board A or B by a hash of the seed and the user id."""
-    users = buyers.select("user_id").distinct()
-    first_half = uniform(seed, ["user_id"]) < F.lit(0.5)
-    return users.select("user_id", F.when(first_half, F.lit("A")).otherwise(F.lit("B")).alias("board"))
+    return buyers.select("user_id").distinct().select("user_id", board_of(seed).alias("board"))
 
 
-def leaderboard_scores(picks: DataFrame, truth: DataFrame, boards: DataFrame,
+def leaderboard_scores(picks: DataFrame, truth: DataFrame, seed: int = 2,
                        weights: tuple[float, float] = (0.5, 0.5), betas: tuple[float, float] = (1.0, 1.0)) -> DataFrame:
-    """``(board, ...score columns)``: board A scores all picks against its buyers; board B
-    scores against its buyers after removing submitted users who belong to board A."""
-    truth_a = truth.join(boards.where(F.col("board") == "A").select("user_id"), "user_id", "left_semi")
-    truth_b = truth.join(boards.where(F.col("board") == "B").select("user_id"), "user_id", "left_semi")
-    picks_b = picks.join(boards.where(F.col("board") == "A").select("user_id"), "user_id", "left_anti")
-    a = submission_score(picks, truth_a, weights, betas).select(F.lit("A").alias("board"), "*")
-    b = submission_score(picks_b, truth_b, weights, betas).select(F.lit("B").alias("board"), "*")
-    return a.unionByName(b)
+    """``(board, ...score columns)``: board A scores all picks against its buyers; board B scores
+    against its buyers after removing submitted users who belong to board A.
+
+    A user's board is a function of the user id, so both boards come from one
+    aggregation over the per-user join of picks and orders.
+    """
+    buyer = F.col("_bought") > 0
+    on_a = board_of(seed) == F.lit("A")
+    per_user = _per_user(picks, truth)
+    totals = per_user.agg(
+        *_totals("a_", F.lit(True), on_a),
+        *_totals("b_", ~(buyer & on_a), ~on_a),
+    )
+    rows = F.array(
+        F.struct(F.lit("A").alias("board"), _score_struct("a_", weights, betas).alias("s")),
+        F.struct(F.lit("B").alias("board"), _score_struct("b_", weights, betas).alias("s")),
+    )
+    return totals.select(F.inline(rows)).select("board", *[F.col(f"s.{c}").alias(c) for c in SCORE_COLUMNS])

@@ -53,15 +53,27 @@ def _default_keys(df: DataFrame) -> list[str]:
     return keys if set(PAIR) <= set(keys) else list(df.columns)
 
 
+def sample_copies(df: DataFrame, fraction: float, seed: int = 2, with_replacement: bool = True,
+                  keys: Sequence[str] | None = None) -> Column:
+    """How many times a row is drawn: Poisson(``fraction``) with replacement, else 0 or 1."""
+    u = uniform(seed, keys or _default_keys(df))
+    if with_replacement:
+        return poisson_count(u, fraction)
+    return F.when(u < F.lit(fraction), F.lit(1)).otherwise(F.lit(0))
+
+
+def repeat_rows(df: DataFrame, copies: Column) -> DataFrame:
+    """Each row repeated ``copies`` times (0 drops it), in one pass with no shuffle."""
+    drawn = df.withColumn("_copies", copies).where(F.col("_copies") > 0)
+    return drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies", "_copy")
+
+
 def sample_rows(df: DataFrame, fraction: float, seed: int = 2, with_replacement: bool = True,
                 keys: Sequence[str] | None = None) -> DataFrame:
     """Each row kept with probability ``fraction``, or repeated Poisson(``fraction``) times."""
-    u = uniform(seed, keys or _default_keys(df))
     if not with_replacement:
-        return df.where(u < F.lit(fraction))
-    copies = poisson_count(u, fraction)
-    drawn = df.withColumn("_copies", copies).where(F.col("_copies") > 0)
-    return drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies", "_copy")
+        return df.where(uniform(seed, keys or _default_keys(df)) < F.lit(fraction))
+    return repeat_rows(df, sample_copies(df, fraction, seed, True, keys))
 
 
 def sample_negatives(df: DataFrame, fraction: float = 0.01, seed: int = 2, with_replacement: bool = True,
@@ -72,6 +84,11 @@ def sample_negatives(df: DataFrame, fraction: float = 0.01, seed: int = 2, with_
 
 def rebalance(df: DataFrame, fraction: float = 0.01, seed: int = 2, with_replacement: bool = True,
               keys: Sequence[str] | None = None) -> DataFrame:
-    """Every positive row once plus the sampled negatives, repeated draws kept."""
-    positives = df.where(F.col("label") == 1)
-    return positives.unionByName(sample_negatives(df, fraction, seed, with_replacement, keys))
+    """Every positive row once plus the sampled negatives, repeated draws kept.
+
+    One pass: each row gets a number of copies (1 for a positive, its draw for a
+    negative), so the input plan runs once however it was built.
+    """
+    label = F.col("label")
+    copies = F.when(label == 1, F.lit(1)).when(label == 0, sample_copies(df, fraction, seed, with_replacement, keys))
+    return repeat_rows(df, F.coalesce(copies, F.lit(0)))

@@ -468,6 +468,4 @@ def leaderboard_split(spark: SparkSession, source_dir: str, cutoff: int = CFG.cu
 def leaderboard_scores(spark: SparkSession, source_dir: str, picks: str | None = None, cutoff: int = CFG.cutoff,
                        seed: int = 2) -> DataFrame:
     """The pick list scored on each board."""
-    truth = _truth(spark, source_dir, cutoff)
-    boards = evaluation.leaderboard_split(truth, seed)
-    return evaluation.leaderboard_scores(_picks(spark, source_dir, picks), truth, boards)
+    return evaluation.leaderboard_scores(_picks(spark, source_dir, picks), _truth(spark, source_dir, cutoff), seed)

@@ -84,9 +84,15 @@ def test_leaderboard_split_is_balanced_and_repeatable(spark):
     assert again == sorted(map(tuple, boards.collect()))
 
 
-def test_board_b_ignores_board_a_users(spark):
-    truth = spark.createDataFrame([(1, 10), (2, 20)], "user_id bigint, product_id bigint")
-    boards = spark.createDataFrame([(1, "A"), (2, "B")], "user_id bigint, board string")
-    picks = spark.createDataFrame([(1, 10), (2, 20)], "user_id bigint, sku_id bigint")
-    got = {r.board: r for r in evaluation.leaderboard_scores(picks, truth, boards).collect()}
-    assert got["B"].precision_user == 1.0 and got["A"].precision_user == 0.5
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(_pairs, _pairs)
+def test_board_scores_match_brute_force(spark, picks, truth):
+    p = spark.createDataFrame(picks, "user_id bigint, sku_id bigint")
+    t = spark.createDataFrame(truth, "user_id bigint, product_id bigint")
+    boards = {r.user_id: r.board for r in evaluation.leaderboard_split(t, 2).collect()}
+    on_a = {u for u, b in boards.items() if b == "A"}
+    got = {r.board: tuple(r)[1:] for r in evaluation.leaderboard_scores(p, t, 2).collect()}
+    want_a = _brute_score(picks, [x for x in truth if x[0] in on_a])
+    want_b = _brute_score([x for x in picks if x[0] not in on_a], [x for x in truth if x[0] not in on_a])
+    assert all(_close(a, b) for a, b in zip(got["A"], want_a)), (got["A"], want_a)
+    assert all(_close(a, b) for a, b in zip(got["B"], want_b)), (got["B"], want_b)

@@ -53,11 +53,15 @@ def test_wide_set_has_no_python_or_cartesian_steps(spark, sf001, no_broadcast):
         assert not any(op in plan for op in FORBIDDEN), plan
 
 
-def test_product_joins_share_one_shuffle_of_the_pairs(spark, sf001, no_broadcast):
+def test_pair_table_is_shuffled_once_per_join_key(spark, sf001, no_broadcast):
     plan = _plan(jobs.build_wide_training_set(spark, sf001))
-    # Events by pair, pairs by product, catalogue, review summary, pairs by user, users.
-    assert _count(plan, "Exchange") <= 6
+    # Events by pair; catalogue, review summary and the product dimension; pairs by product; users, pairs by user.
+    assert _count(plan, "Exchange") == 7
     assert _count(plan, "BroadcastExchange") == 0
+    arguments = re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]", plan, flags=re.MULTILINE)
+    wide = [int(n) for n in arguments if int(n) > 40]
+    # The wide pair rows (dozens of columns) cross a shuffle three times: aggregation, by product, by user.
+    assert len(wide) == 3
 
 
 def test_join_coverage_pre_aggregates_the_fact_side(spark, sf001, no_broadcast):
@@ -82,10 +86,15 @@ def test_hot_product_join_is_split_at_run_time(spark):
         for k, v in settings.items():
             spark.conf.set(k, v)
         rows = [event(u, 1, 90, 1) for u in range(1, 3001)] + [event(u, 2 + u % 50, 90, 1) for u in range(1, 500)]
-        df = datasets.wide_training_set(raw_tables(spark, rows))
-        assert df.count() == 3000 + 499
+        # One account touching many products: a hot key of the user join.
+        rows += [event(7, 100 + p, 91, 1) for p in range(3000)]
+        reviews = [("2016-02-01", p, "1", "0", "0.0") for p in range(1, 53)]
+        df = datasets.wide_training_set(raw_tables(spark, rows, reviews=reviews))
+        assert df.count() == 3000 + 499 + 3000
         df.collect()
-        assert "SortMergeJoin(skew=true)" in _plan(df)
+        split = re.findall(r"SortMergeJoin\(skew=true\) (Inner|LeftOuter|FullOuter)", _plan(df))
+        # Both the product join (hot product) and the user join (busy account) are split.
+        assert sorted(split) == ["Inner", "LeftOuter"], split
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
