@@ -4,8 +4,10 @@ leaves the same final content.
 
 Progress lives in each job's checkpoint folder.  The ingest job uses the
 exactly-once Parquet file sink; the counting jobs keep per-key state in the
-state store and merge each micro-batch into a partitioned table through
-``foreachBatch`` (see :mod:`cartcast.streaming.tables`).  Late rows are never
+state store and write each micro-batch through ``foreachBatch``: daily and
+per-pair-day counts merge into the partitions they touch, and per-pair totals
+are appended per batch and read as the latest row per pair (see
+:mod:`cartcast.streaming.tables`).  Late rows are never
 dropped: no watermark is set, so every late row updates its own event day.
 """
 
@@ -20,7 +22,7 @@ from cartcast.operators.cleaning import CLEAN_ACTION_COLUMNS, clean_actions
 from cartcast.operators.features import type_count_exprs
 from cartcast.schemas import ACTION_LOG
 from cartcast.session import run_dir
-from cartcast.streaming.tables import MergedTable
+from cartcast.streaming.tables import LatestRowTable, MergedTable
 
 LOG_FILES = "action_log.parquet"
 
@@ -97,22 +99,21 @@ def streaming_daily_type_matrix(spark: SparkSession, landing_dir: str, output: s
 
 def streaming_pair_totals(spark: SparkSession, landing_dir: str, output: str | None = None,
                           checkpoint: str | None = None, pattern: str = LOG_FILES,
-                          max_files_per_trigger: int | None = None, buckets: int = 16,
+                          max_files_per_trigger: int | None = None,
                           config: FeatureConfig = DEFAULT_CONFIG, processing_time: str | None = None) -> DataFrame:
     """Running per-type counts per pair over all days, kept as per-pair state.
 
-    The stored table is partitioned by a hash bucket of the pair so a batch
-    rewrites only the buckets its updated pairs fall in.
+    Each micro-batch emits the new totals of the pairs it changed; they are
+    appended under the batch id, and the table reads the latest totals per pair.
     """
     out, ck = _paths(spark, "streaming_pair_totals", output, checkpoint)
-    schema = _count_schema([("user_id", LongType()), ("product_id", LongType()), ("bucket", IntegerType())], config)
-    table = MergedTable(spark, out, schema, PAIR, "bucket", config.type_columns())
+    schema = _count_schema([("user_id", LongType()), ("product_id", LongType())], config)
+    table = LatestRowTable(spark, out, schema, PAIR)
     table.create()
     events = clean_actions(log_stream(spark, landing_dir, pattern, max_files_per_trigger), config, keep_time=False)
     counts = events.groupBy(*PAIR).agg(*type_count_exprs(config))
-    bucketed = counts.withColumn("bucket", F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).cast("int"))
-    _run(bucketed.writeStream.outputMode("update").option("checkpointLocation", ck)
-         .foreachBatch(_merge_into(table, "replace")), processing_time)
+    _run(counts.writeStream.outputMode("update").option("checkpointLocation", ck)
+         .foreachBatch(lambda batch, batch_id: table.write(batch, batch_id)), processing_time)
     return table.read().select(*PAIR, *config.type_columns())
 
 

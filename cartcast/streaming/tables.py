@@ -1,11 +1,16 @@
-"""A partitioned Parquet table that micro-batches merge into, exactly once.
+"""Tables that micro-batches write into exactly once.
 
-Each micro-batch touches few partitions (a day, or a hash bucket of keys), so
-only those are rewritten, with dynamic partition overwrite.  The merged rows
+``MergedTable``: a partitioned Parquet table that micro-batches merge into.
+
+Each micro-batch touches few partitions (the days of its events), so only
+those are rewritten, with dynamic partition overwrite.  The merged rows
 of batch ``n`` are first staged under ``_staging/batch=n`` and the batch id is
 logged; a replayed batch finds its staged rows and rewrites the same
 partitions from them again, so replays never count twice.  Folders starting
 with ``_`` are invisible to readers of the table.
+
+``LatestRowTable``: keyed rows where each batch appends the keys it changed,
+read back as the latest row per key.
 """
 
 from __future__ import annotations
@@ -86,3 +91,39 @@ class MergedTable:
         staged = self.spark.read.schema(self.schema).parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition).parquet(self.root))
+
+
+class LatestRowTable:
+    """Rows keyed by ``keys`` where each micro-batch supplies the new values of the keys it changed.
+
+    Batch ``n`` writes only its changed rows, to ``batch=n`` (overwriting that
+    folder, so a replayed batch leaves the same files); a read keeps, per key,
+    the row of the latest batch.  Writing costs the size of the updates, not of
+    the table, which suits state that many micro-batches touch a little each.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+
+    def create(self) -> None:
+        try:
+            self.spark.read.schema(_LOG_SCHEMA).parquet(self.root).limit(0).collect()
+        except AnalysisException:
+            empty = self.spark.createDataFrame([], self._stored_schema())
+            empty.write.mode("overwrite").partitionBy("batch").parquet(self.root)
+
+    def _stored_schema(self) -> StructType:
+        return StructType(list(self.schema.fields) + [StructField("batch", LongType(), False)])
+
+    def write(self, updates: DataFrame, batch_id: int) -> None:
+        rows = updates.select(*[f.name for f in self.schema.fields])
+        rows.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+    def read(self) -> DataFrame:
+        stored = self.spark.read.schema(self._stored_schema()).parquet(self.root)
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        latest = stored.groupBy(*self.keys).agg(F.max(F.struct(F.col("batch"), *values)).alias("_latest"))
+        return latest.select(*self.keys, *[F.col(f"_latest.{v}").alias(v) for v in values])

@@ -99,3 +99,18 @@ def test_continuing_stream_picks_up_new_files(spark, scratch, sf0001):
     assert 0 < len(first_rows) < want.count()
     got = spark.read.parquet(out).select(*want.columns)
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_latest_row_table_keeps_the_newest_totals_and_ignores_replays(spark, scratch):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from cartcast.streaming.tables import LatestRowTable
+
+    schema = "user_id bigint, product_id bigint, utype_1 bigint"
+    table = LatestRowTable(spark, os.path.join(scratch, "latest"), _parse_datatype_string(schema), ["user_id", "product_id"])
+    table.create()
+    assert table.read().count() == 0
+    table.write(spark.createDataFrame([(1, 2, 3), (1, 3, 1)], schema), 0)
+    table.write(spark.createDataFrame([(1, 2, 5)], schema), 1)
+    table.write(spark.createDataFrame([(1, 2, 5)], schema), 1)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 2, 5), (1, 3, 1)]
