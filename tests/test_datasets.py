@@ -81,3 +81,26 @@ def test_sets_from_a_stored_clean_log_equal_sets_from_the_raw_log(spark, sf0001,
     assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ >= 51", plan)
     split = jobs.out_of_time_split(spark, sf0001, output=os.path.join(scratch, "split"), clean_log=log)
     assert_same_rows(split.collect(), jobs.out_of_time_split(spark, sf0001).collect())
+
+
+def test_attach_operators(spark):
+    pairs = spark.createDataFrame([(1, 9), (2, 8)], "user_id bigint, product_id bigint")
+    labels = spark.createDataFrame([(1, 9, 1)], "user_id bigint, product_id bigint, label int")
+    labelled = {(r.user_id, r.product_id): r.label for r in datasets.attach_labels(pairs, labels).collect()}
+    assert labelled == {(1, 9): 1, (2, 8): 0}
+    products = spark.createDataFrame([(9, 1, 2, 3, 40)], "product_id bigint, a1 int, a2 int, a3 int, brand int")
+    summary = spark.createDataFrame([(8, 4, 1, 0.5)],
+                                    "product_id bigint, comment_num bigint, has_bad_comment bigint, bad_comment_rate double")
+    out = {r.user_id: r for r in datasets.attach_comments(datasets.attach_products(pairs, products), summary).collect()}
+    assert (out[1].brand, out[1].comment_num, out[1].bad_comment_rate) == (40, 0, 0.0)
+    assert (out[2].brand, out[2].comment_num, out[2].bad_comment_rate) == (None, 4, 0.5)
+    dim = {r.product_id: r for r in datasets.product_dimension(products, summary).collect()}
+    assert sorted(dim) == [8, 9] and dim[9].comment_num is None and dim[8].a1 is None
+    users = spark.createDataFrame([(1, 0, 1, 0, 0, 0, 1, 0, 0, 0, 0, 3)],
+                                  "user_id bigint, sex_0 int, sex_1 int, sex_2 int, age_d1 int, age_1 int, age_2 int, "
+                                  "age_3 int, age_4 int, age_5 int, age_6 int, user_lv_cd int")
+    assert [r.user_id for r in datasets.attach_users(pairs, users).collect()] == [1]
+    kept = datasets.attach_users(pairs, users, how="left")
+    from cartcast.operators.cleaning import exclude_users
+
+    assert [r.user_id for r in exclude_users(kept, require_profile=True).collect()] == [1]
