@@ -114,3 +114,19 @@ def test_latest_row_table_keeps_the_newest_totals_and_ignores_replays(spark, scr
     table.write(spark.createDataFrame([(1, 2, 5)], schema), 1)
     table.write(spark.createDataFrame([(1, 2, 5)], schema), 1)
     assert sorted(map(tuple, table.read().collect())) == [(1, 2, 5), (1, 3, 1)]
+
+
+def test_ingest_fails_on_a_bad_action_type(spark, scratch):
+    import pyarrow as pa
+    import pytest
+    from pyspark.errors import PySparkException
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # A made-up log slice whose second row carries an unknown action type.
+    rows = {"user_id": ["200001.0", "200002.0"], "sku_id": [5, 6], "time": ["2016-02-01 10:00:00"] * 2,
+            "model_id": ["", "0"], "type": ["1", "9"], "cate": ["8", "8"], "brand": ["3", "3"]}
+    pq.write_table(pa.table(rows), os.path.join(landing, "log-000.parquet"))
+    with pytest.raises(PySparkException):
+        streaming.incremental_action_ingest(spark, landing, output=os.path.join(scratch, "t"),
+                                            checkpoint=os.path.join(scratch, "ck"), pattern="log-*.parquet")
