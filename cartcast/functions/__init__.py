@@ -13,6 +13,7 @@ from cartcast.functions.columns import (
     normalize_ids,
     one_hot,
     one_hot_columns,
+    parse_code,
     parse_date,
     parse_number,
     parse_timestamp,
@@ -31,6 +32,7 @@ __all__ = [
     "normalize_ids",
     "one_hot",
     "one_hot_columns",
+    "parse_code",
     "parse_date",
     "parse_number",
     "parse_timestamp",

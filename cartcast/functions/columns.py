@@ -18,10 +18,27 @@ def _col(c: Column | str) -> Column:
 
 
 def _checked(raw: Column, parsed: Column, what: str, strict: bool) -> Column:
+    """``parsed``, or a job failure where the text is present but did not parse.
+
+    Written as a ``coalesce`` so the parse is evaluated once per row.
+    """
     if not strict:
         return parsed
     message = F.concat(F.lit(f"malformed {what}: '"), raw.cast("string"), F.lit("'"))
-    return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    return F.coalesce(parsed, F.when(raw.isNotNull(), F.raise_error(message)))
+
+
+def parse_code(c: Column | str, codes, what: str | None = None, strict: bool = True) -> Column:
+    """Integer code that must be one of ``codes``; anything else fails when strict, else is null.
+
+    The code is checked by one lookup in a literal array holding each valid code
+    at its own index, so the parse is evaluated once per row.
+    """
+    raw = _col(c)
+    valid = sorted(set(codes))
+    table = F.array(*[F.lit(k if k in valid else None).cast("int") for k in range(max(valid) + 1)])
+    looked_up = F.get(table, raw.try_cast("int"))
+    return _checked(raw, looked_up, f"{what or c} (known codes {valid})", strict)
 
 
 def parse_number(c: Column | str, dtype: str, what: str | None = None, strict: bool = True) -> Column:

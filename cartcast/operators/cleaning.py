@@ -21,6 +21,7 @@ from cartcast.functions.columns import (
     flag,
     integer_part,
     one_hot_columns,
+    parse_code,
     parse_date,
     parse_number,
     parse_timestamp,
@@ -91,12 +92,7 @@ def clean_actions(
         lo, hi = time_text_bounds(days[0], days[1], config.origin)
         events = events.where((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
     ts = parse_timestamp("time", what="time", strict=strict)
-    utype = parse_number("type", "int", what="type", strict=strict)
-    if strict:
-        utype = F.when(
-            utype.isNotNull() & ~utype.isin(list(config.action_types)),
-            F.raise_error(F.concat(F.lit("action type outside the known codes: "), F.col("type"))),
-        ).otherwise(utype)
+    utype = parse_code("type", config.action_types, what="action type", strict=strict)
     model = blank_to_null(F.col("model_id"))
     cols = [
         integer_part("user_id", what="user_id", strict=strict).alias("user_id"),
