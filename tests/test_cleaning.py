@@ -112,3 +112,13 @@ def test_table_level_transforms(spark):
                   "sex", {"sex_0": "0", "sex_1": "1"}, other="sex_2").collect()[0]
     assert (out.user_id, out.day, out.age, out.model_id) == (266079, 61, 4, "-2")
     assert (out.sex_0, out.sex_1, out.sex_2) == (0, 1, 0)
+
+
+def test_code_check_is_lenient_on_request(spark):
+    from cartcast.functions import parse_code
+
+    df = spark.createDataFrame([("1",), ("6",), ("9",), ("0",), ("x",), (None,)], "t string")
+    got = [r.c for r in df.select(parse_code("t", (1, 2, 3, 4, 5, 6), strict=False).alias("c")).collect()]
+    assert got == [1, 6, None, None, None, None]
+    with pytest.raises(PySparkException):
+        df.select(parse_code("t", (1, 2, 3, 4, 5, 6)).alias("c")).collect()
