@@ -70,3 +70,14 @@ def test_clean_views_answer_sql(spark, sf0001):
     assert n == jobs.label_balance(spark, sf0001).collect()[0].positives
     days = spark.sql("SELECT MIN(day) AS lo, MAX(day) AS hi FROM clean_actions").collect()[0]
     assert 31 <= days.lo <= days.hi <= 106
+
+
+def test_external_text_tables(spark, scratch):
+    path = os.path.join(scratch, "shoppers_text")
+    os.makedirs(path)
+    # Made-up profile rows as raw comma-delimited text.
+    with open(os.path.join(path, "part-0.csv"), "w") as fh:
+        fh.write("200001,26-35x,1,3,2015-01-01\n200002,NULL,NULL,2,NULL\n")
+    names = register_external_tables(spark, "shop_text", {"shoppers": path}, fmt="csv")
+    rows = spark.table(names[0]).orderBy("user_id").collect()
+    assert [r.user_id for r in rows] == ["200001", "200002"] and rows[1].age == "NULL"
