@@ -87,7 +87,11 @@ def load_raw_tables(spark: SparkSession, source_dir: str | None = None, fmt: str
 
 def register_external_tables(spark: SparkSession, database: str, locations: Mapping[str, str],
                              fmt: str = "parquet") -> list[str]:
-    """Exposes raw table folders as catalog tables without copying them; returns their names."""
+    """Exposes raw table folders as catalog tables without copying them; returns their names.
+
+    Text tables (``fmt="csv"``) go through Spark's CSV reader, which reads a blank
+    field as null; ``read_raw_table`` keeps blanks as blank text.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
     for name, location in locations.items():
