@@ -18,7 +18,8 @@ def numbered(df: DataFrame, groups: Sequence[str], bucket: str, order: Sequence[
     """Adds ``name``: 0, 1, 2, ... within each group, by ``bucket`` and then by ``order``.
 
     ``running`` maps new columns to number columns; each gets the sum of that column over
-    the group's earlier rows.  ``df`` is read twice, so it should be a stored table.
+    the group's earlier rows.  ``df`` is read twice, so it should be a stored table.  Groups
+    and buckets must not be null.
     """
     running = running or {}
     keys = [*groups, bucket]
@@ -30,7 +31,6 @@ def numbered(df: DataFrame, groups: Sequence[str], bucket: str, order: Sequence[
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
     local = df.withColumns({name: F.row_number().over(inside) - 1}
                            | {new: F.coalesce(F.sum(c).over(before), F.lit(0)) for new, c in running.items()})
-    same = [F.col(k).eqNullSafe(F.col(f"{k}_of_base")) for k in keys]
-    joined = local.join(bases, same, "left")
+    joined = local.join(bases, [F.col(k) == F.col(f"{k}_of_base") for k in keys])  # keeps the window's partitioning
     added = {c: (F.col(c) + F.col(f"{c}_base")).cast("bigint") for c in (name, *running)}
     return joined.select(*[c for c in df.columns], *[e.alias(c) for c, e in added.items()])

@@ -22,20 +22,23 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.numbering import numbered
 from cartcast.llm.tables import buckets_of, stored
-from cartcast.llm.tokens import TextEncoder, slices
+from cartcast.llm.tokens import shared_encoder, slices
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """doc_id, n_tokens and ids (little-endian unsigned 16- or 32-bit) of every whole text."""
+    """doc_id, n_tokens and ids (little-endian unsigned 16-bit) of every whole text."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer, end_id)
+        encoder = shared_encoder(tokenizer, end_id)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for first, stop in slices(texts):
                 ids, lengths = encoder.encode(texts[first:stop])
                 cuts = np.concatenate([[0], np.cumsum(lengths)])
-                raw = [ids[a:b].astype("<u4").tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                if ids.max(initial=0) >= 1 << 16:
+                    raise ValueError("the vocabulary has more than 65,536 ids")
+                ids = ids.astype("<u2")
+                raw = [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, stop - first), pa.array(lengths), pa.array(raw, pa.binary())],
                     names=["doc_id", "n_tokens", "ids"])
@@ -156,9 +159,9 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 102
             for doc_id, n, ids, rest, full, rank, before in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 first = full_bases[rest] + before
                 own = [(capacity, first + i, 0) for i in range(full)] + (place.pieces(rest, rank) if rest else [])
-                start = 0
+                start, ids = 0, np.frombuffer(ids, "<u2").astype("<u4")
                 for length, sequence, offset in own:
-                    rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)], n, sequence, offset))
+                    rows.append((doc_id, start, length, ids[start:start + length].tobytes(), n, sequence, offset))
                     start += length
             types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             columns = zip(*rows, strict=True) if rows else [()] * len(types)

@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartcast.llm.tokens import TextEncoder, slices
+from cartcast.llm.tokens import shared_encoder, slices
 
 NO_ID = -(1 << 63)
 FILES = "name string, first_doc_id bigint, docs bigint, tokens bigint, id_bytes int"
@@ -34,7 +34,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, name = TextEncoder(tokenizer, end_id), uuid.uuid4().hex
+        encoder, name = shared_encoder(tokenizer, end_id), uuid.uuid4().hex
         lengths, ids_of = [], []
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)

@@ -8,14 +8,27 @@ and looks the ids up afterwards.  The ids are those of ``Tokenizer.encode``.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import regex
 
 #: How byte-level vocabularies cut a text into words.
-BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: What the classes of such a pattern hold in a text of ASCII and the usual accented Latin letters.
+LATIN = {r"\p{L}": "A-Za-zÀ-ÖØ-öø-ÿ", r"\p{N}": "0-9", r"\s": r"\t-\r\x20"}
+_OTHER = re.compile(r"[^\x00-\x1b\x20-\x7fÀ-ÖØ-öø-ÿ]")
+
+
+def _latin(pattern: str) -> re.Pattern:
+    """The pattern for texts without other letters, which the standard library searches faster."""
+    pattern = pattern.replace(r"(?!\S)", r"(?![^\s])").replace(r"\s+", r"[\s]+")
+    for general, own in LATIN.items():
+        pattern = pattern.replace(general, own)
+    return re.compile(pattern)
 
 
 def _byte_letters() -> dict[int, str]:
@@ -37,7 +50,8 @@ class WordTable(dict):
             settings = json.load(f)
         cut = settings["pre_tokenizer"]
         split = [s["pattern"]["Regex"] for s in cut.get("pretokenizers", []) if s["type"] == "Split"]
-        self.words = regex.compile(split[0] if split else BYTE_LEVEL_WORDS)
+        pattern = split[0] if split else BYTE_LEVEL_WORDS
+        self.words, self.latin_words = regex.compile(pattern), _latin(pattern)
         self.lowers = settings["normalizer"] is not None
         self.letters = _byte_letters()
         self.forget()
@@ -48,7 +62,11 @@ class WordTable(dict):
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def __missing__(self, word: str) -> int:
-        letters = word if word.isascii() and word.isalpha() else word.encode().decode("latin-1").translate(self.letters)
+        plain = word.removeprefix(" ")
+        if plain.isascii() and plain.isalpha():
+            letters = word.replace(" ", self.letters[0x20])
+        else:
+            letters = word.encode().decode("latin-1").translate(self.letters)
         self.new.append([t.id for t in self.model.tokenize(letters)])
         self[word] = row = len(self)
         return row
@@ -56,7 +74,7 @@ class WordTable(dict):
     def cut(self, text: str) -> list[str]:
         if self.lowers:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()  # letter by letter: no final sigma
-        return self.words.findall(text)
+        return (self.words if _OTHER.search(text) else self.latin_words).findall(text)
 
     def rows(self, words: list[str]) -> np.ndarray:
         """The words' row numbers; ``starts``, ``lengths`` and ``ids`` then cover all of them."""
@@ -73,7 +91,7 @@ class WordTable(dict):
 class TextEncoder:
     """Encodes texts; ``most_words`` bounds the word table's memory (a full one starts anew)."""
 
-    def __init__(self, path: str, end_id: int, most_words: int = 600_000):
+    def __init__(self, path: str, end_id: int, most_words: int = 1_000_000):
         self.table = WordTable(path)
         self.end_id = end_id
         self.most_words = most_words
@@ -97,6 +115,12 @@ class TextEncoder:
         return np.insert(ids, stops, np.uint32(self.end_id)), np.diff(stops, prepend=0) + 1
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(path: str, end_id: int) -> TextEncoder:
+    """One encoder per worker process: later tasks find the words that earlier ones have learned."""
+    return TextEncoder(path, end_id)
+
+
 def slices(texts: Sequence[str | None], most_chars: int = 4_000_000) -> Iterator[tuple[int, int]]:
     """Cuts a batch into runs of about ``most_chars`` characters, so that memory follows one run."""
     first, held = 0, 0
