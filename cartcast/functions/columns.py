@@ -59,15 +59,13 @@ def parse_timestamp(c: Column | str, what: str | None = None, strict: bool = Tru
 
 
 def integer_part(c: Column | str, what: str | None = None, strict: bool = True) -> Column:
-    """Integer part of a numeric text as bigint: ``'266079.0'`` gives 266079.
+    """Integer part of a numeric text as bigint: ``'266079.0'`` and ``'2.66079E5'`` give 266079.
 
-    The whole text must be a decimal number; the digits before the point are
-    taken exactly, so 64-bit ids keep every digit.
+    The text is read as a decimal number, so 64-bit ids keep every digit.
     """
     raw = _col(c)
-    text = raw.cast("string")
-    number_ok = text.try_cast("decimal(38,6)").isNotNull()
-    parsed = F.when(number_ok, F.substring_index(text, ".", 1).try_cast("bigint"))
+    number = raw.cast("string").try_cast("decimal(38,6)")
+    parsed = F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)).try_cast("bigint")
     return _checked(raw, parsed, what or str(c), strict)
 
 
@@ -81,7 +79,7 @@ def fill_default(c: Column | str, default) -> Column:
     column = _col(c)
     if isinstance(default, str) or default is None:
         return F.coalesce(F.nullif(column, F.lit("")), F.lit(default))
-    return F.coalesce(column, F.lit(default))
+    return F.coalesce(F.when(column.cast("string") != "", column), F.lit(default))
 
 
 def blank_to_null(c: Column | str) -> Column:

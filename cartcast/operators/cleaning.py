@@ -96,7 +96,7 @@ def clean_actions(
     model = blank_to_null(F.col("model_id"))
     cols = [
         integer_part("user_id", what="user_id", strict=strict).alias("user_id"),
-        F.col("sku_id").cast("bigint").alias("product_id"),
+        parse_number("sku_id", "bigint", what="sku_id", strict=strict).alias("product_id"),
         ts.alias("time"),
         day_index(ts, config.origin).alias("day"),
         F.coalesce(parse_number(model, "int", what="model_id", strict=strict), F.lit(MISSING_MODULE)).alias("model_id"),
@@ -128,7 +128,7 @@ def clean_users(raw: DataFrame, strict: bool = True) -> DataFrame:
         flag(bucket == F.lit(k)).alias(f"age_{k}") for k in range(1, 7)
     ]
     return users.select(
-        F.col("user_id").cast("bigint").alias("user_id"),
+        parse_number("user_id", "bigint", what="user_id", strict=strict).alias("user_id"),
         bucket.alias("age"),
         *one_hot_columns(sex, {"sex_0": "0", "sex_1": "1"}, other="sex_2"),
         *age_flags,
@@ -140,7 +140,7 @@ def clean_users(raw: DataFrame, strict: bool = True) -> DataFrame:
 def clean_products(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Catalogue with integer attributes; ``-1`` (unknown) is kept as a value."""
     return raw.select(
-        F.col("sku_id").cast("bigint").alias("product_id"),
+        parse_number("sku_id", "bigint", what="sku_id", strict=strict).alias("product_id"),
         *[parse_number(c, "int", what=c, strict=strict).alias(c) for c in ("a1", "a2", "a3", "brand")],
     )
 
@@ -149,7 +149,7 @@ def clean_comments(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Review snapshots typed; every row kept, products of every category included."""
     return raw.select(
         parse_date("dt", what="dt", strict=strict).alias("dt"),
-        F.col("sku_id").cast("bigint").alias("product_id"),
+        parse_number("sku_id", "bigint", what="sku_id", strict=strict).alias("product_id"),
         parse_number("comment_num", "int", what="comment_num", strict=strict).alias("comment_num"),
         parse_number("has_bad_comment", "int", what="has_bad_comment", strict=strict).alias("has_bad_comment"),
         parse_number("bad_comment_rate", "double", what="bad_comment_rate", strict=strict).alias("bad_comment_rate"),

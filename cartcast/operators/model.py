@@ -142,6 +142,7 @@ def out_of_time_experiment(fit_set: DataFrame, eval_set: DataFrame, fraction: fl
     down-sampled negatives.
     """
     fit_rows = rebalance(fit_set, fraction, seed, with_replacement).checkpoint(eager=True)
-    eval_rows = rebalance(eval_set, fraction, seed, with_replacement) if rebalance_eval else eval_set
+    # Its own seed: pairs in both sets must not be drawn together, or the model is tested on what it has seen.
+    eval_rows = rebalance(eval_set, fraction, seed + 1, with_replacement) if rebalance_eval else eval_set
     model = train_classifier(fit_rows, checkpoint=False, **params)
     return purchase_recall(score_pairs(model, eval_rows))

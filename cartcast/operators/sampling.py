@@ -20,6 +20,10 @@ _HEX_DIGITS = 13
 _SCALE = float(1 << (4 * _HEX_DIGITS))
 
 
+#: Above this mean number of draws the thresholds would be too many for one expression.
+MOST_COPIES = 100
+
+
 def uniform(seed: int, keys: Sequence[Column | str]) -> Column:
     """A value in [0, 1) that depends only on the seed and the key values: the first
     52 bits of MD5(``seed:key1:key2...``) divided by 2^52."""
@@ -29,17 +33,17 @@ def uniform(seed: int, keys: Sequence[Column | str]) -> Column:
     return bits.cast("double") / F.lit(_SCALE)
 
 
-def poisson_thresholds(mean: float, tail: float = 1e-15, limit: int = 256) -> list[float]:
+def poisson_thresholds(mean: float, tail: float = 1e-17) -> list[float]:
     """Cumulative Poisson probabilities P(X <= k) for k = 0, 1, ... until the tail is negligible."""
     if mean <= 0:
         return [1.0]
+    if mean > MOST_COPIES:
+        raise ValueError(f"a row can be drawn {MOST_COPIES} times on average at most, not {mean}")
     out, term, total = [], math.exp(-mean), 0.0
-    for k in range(limit):
+    while len(out) <= mean or term > tail:
         total += term
         out.append(total)
-        if 1.0 - total < tail:
-            break
-        term *= mean / (k + 1)
+        term *= mean / len(out)
     return out
 
 

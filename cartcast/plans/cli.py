@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.plans import jobs
 from cartcast.sources.sinks import write_dataset
+from cartcast.sources.tables import load_raw_tables
 from cartcast.streaming import jobs as streaming
 
 # Jobs that write their own output when given ``output``.
@@ -128,6 +129,10 @@ def build_parser() -> argparse.ArgumentParser:
         p = sub.add_parser(name, help=(fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else None)
         p.add_argument("--input", required=True, help="folder of raw tables (<table>.parquet), or the landing folder")
         p.add_argument("--output", help="where to write the result")
+        p.add_argument("--show", type=int, default=20, help="rows to print when there is no --output")
+        if name not in STREAMS:
+            p.add_argument("--format", choices=("parquet", "csv", "table"), default="parquet",
+                           help="the input's tables: Parquet, comma-delimited text, or those of a catalog database")
         for option in _accepted(fn):
             kind, text = OPTIONS[option]
             flag = "--" + option.replace("_", "-")
@@ -143,16 +148,19 @@ def run(argv: Sequence[str], spark: SparkSession | None = None) -> DataFrame:
     session = spark or SparkSession.builder.appName(f"cartcast-{args.job}").getOrCreate()
     fn = {**WRITERS, **STREAMS, **REPORTS}[args.job]
     params = {k: getattr(args, k) for k in _accepted(fn) if getattr(args, k) is not None}
+    source = args.input
+    if args.job not in STREAMS and args.format != "parquet":
+        source = load_raw_tables(session, source, args.format)
     if args.job in WRITERS or args.job in STREAMS:
-        result = fn(session, args.input, output=args.output, **params)
+        result = fn(session, source, output=args.output, **params)
         if params.get("processing_time"):
             session.streams.awaitAnyTermination()
         return result
-    result = fn(session, args.input, **params)
+    result = fn(session, source, **params)
     if args.output:
         write_dataset(result, args.output)
     else:
-        result.show(100, truncate=False)
+        result.show(args.show, truncate=False)
     return result
 
 

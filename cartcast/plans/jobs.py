@@ -16,15 +16,16 @@ from cartcast.config import DEFAULT_CONFIG, PAIR
 from cartcast.operators import cleaning, datasets, evaluation, features, model, profiling, sampling, sketches
 from cartcast.session import run_dir
 from cartcast.sources.sinks import read_dataset, read_submission, write_dataset, write_submission
-from cartcast.sources.tables import RawTables, load_raw_tables, publish_views
+from cartcast.sources.tables import RawTables, TablesOnDemand, load_raw_tables, publish_views
 
 CFG = DEFAULT_CONFIG
 FIT_CUTOFF = 96
 FORECAST_CUTOFF = 106
 
 
-def _raw(spark: SparkSession, source_dir: str) -> RawTables:
-    return load_raw_tables(spark, source_dir)
+def _raw(spark: SparkSession, source_dir: str | RawTables | TablesOnDemand) -> RawTables | TablesOnDemand:
+    """Jobs take a folder of Parquet tables, or tables loaded from text or the catalog."""
+    return load_raw_tables(spark, source_dir) if isinstance(source_dir, str) else source_dir
 
 
 def _events(spark: SparkSession, source_dir: str, days: tuple[int, int] | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def clean_actions(spark: SparkSession, source_dir: str, output: str | None = Non
         events = (events.withColumn("_position", F.monotonically_increasing_id())
                   .repartitionByRange("day", "_position").drop("_position"))
     write_dataset(events, path, partition_by=["day"])
-    return read_dataset(spark, path).select(*cleaning.CLEAN_ACTION_COLUMNS)
+    return read_dataset(spark, path, events.schema).select(*cleaning.CLEAN_ACTION_COLUMNS)
 
 
 def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,7 +207,7 @@ def out_of_time_split(spark: SparkSession, source_dir: str, fit_cutoff: int = FI
     both = datasets.out_of_time_split(_raw(spark, source_dir), fit_cutoff, eval_cutoff, CFG,
                                       clean_log=_clean_log(spark, clean_log))
     write_dataset(both, path, partition_by=["cutoff"])
-    stored = read_dataset(spark, path)
+    stored = read_dataset(spark, path, both.schema)
     return stored.select("cutoff", *[c for c in stored.columns if c != "cutoff"])
 
 
@@ -349,8 +350,8 @@ def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def _split_sets(spark: SparkSession, source_dir: str, first: int, second: int) -> tuple[DataFrame, DataFrame]:
     """Wide sets at two cutoffs from one pass over the log, each read back from its own table."""
     path = run_dir(spark, "wide_sets")
-    out_of_time_split(spark, source_dir, first, second, output=path)
-    return read_dataset(spark, f"{path}/cutoff={first}"), read_dataset(spark, f"{path}/cutoff={second}")
+    both = out_of_time_split(spark, source_dir, first, second, output=path)
+    return both.where(F.col("cutoff") == first).drop("cutoff"), both.where(F.col("cutoff") == second).drop("cutoff")
 
 
 def _fit(fit_set: DataFrame, fraction: float, seed: int) -> model.PurchaseModel:
@@ -387,11 +388,10 @@ def out_of_time_experiment(spark: SparkSession, source_dir: str, fit_set: str |
                            rebalance_eval: bool = True) -> DataFrame:
     """Fits on the rebalanced earlier set and reports recall on the rebalanced later set."""
     if fit_set is None or eval_set is None:
-        split = run_dir(spark, "out_of_time_split")
-        out_of_time_split(spark, source_dir, output=split)
-        fit_set, eval_set = f"{split}/cutoff={FIT_CUTOFF}", f"{split}/cutoff={CFG.cutoff}"
-    return model.out_of_time_experiment(read_dataset(spark, fit_set), read_dataset(spark, eval_set), fraction, seed,
-                                        rebalance_eval=rebalance_eval)
+        sets = _split_sets(spark, source_dir, FIT_CUTOFF, CFG.cutoff)
+    else:
+        sets = read_dataset(spark, fit_set), read_dataset(spark, eval_set)
+    return model.out_of_time_experiment(*sets, fraction, seed, rebalance_eval=rebalance_eval)
 
 
 def forecast_submission(spark: SparkSession, source_dir: str, output: str | None = None, fit_cutoff: int = CFG.cutoff,

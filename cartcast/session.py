@@ -14,9 +14,7 @@ from pyspark.sql import SparkSession
 
 def work_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; fails when none is configured."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise ValueError(
             "no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "

@@ -10,9 +10,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 PICK_SCHEMA = StructType([StructField("user_id", LongType(), True), StructField("sku_id", LongType(), True)])
 
 
-def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """A stored training set (Parquet carries its own schema)."""
-    return spark.read.parquet(path)
+def read_dataset(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A stored dataset.  Parquet carries its own schema; one that may hold no rows needs ``schema``."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def write_dataset(df: DataFrame, path: str, files: int | None = None,
@@ -33,5 +33,6 @@ def write_submission(picks: DataFrame, path: str) -> str:
 
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
-    """A pick list as delivered: CSV with header ``user_id,sku_id``."""
-    return spark.read.schema(PICK_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(path)
+    """A pick list as delivered: CSV with header ``user_id,sku_id``; any other header fails."""
+    return spark.read.schema(PICK_SCHEMA).option("header", True).option("enforceSchema", False).option(
+        "mode", "FAILFAST").csv(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +58,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         return read_raw_table(spark, path, schema)
+    if fmt == "table":
+        return spark.table(path)
     raise ValueError(f"unknown raw table format: {fmt}")
 
 
@@ -65,24 +67,45 @@ def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}" if fmt == "parquet" else f"{source_dir.rstrip('/')}/{name}"
 
 
+class TablesOnDemand:
+    """The same tables, each opened when a job first asks for it."""
+
+    def __init__(self, openers: Mapping[str, Callable[[], DataFrame]]):
+        self._openers = dict(openers)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._openers:
+            raise AttributeError(name)
+        table = self._openers[name]()
+        setattr(self, name, table)
+        return table
+
+    def as_dict(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in self._openers}
+
+
 def load_raw_tables(spark: SparkSession, source_dir: str | None = None, fmt: str = "parquet",
-                    locations: Mapping[str, str] | None = None, picks: bool = True) -> RawTables:
-    """Scans the raw tables from ``source_dir/<name>.parquet`` or from explicit ``locations``."""
+                    locations: Mapping[str, str] | None = None, picks: bool = True) -> TablesOnDemand:
+    """The raw tables in ``source_dir/<name>.parquet`` or at explicit ``locations``.
+
+    ``fmt="csv"`` reads comma-delimited text, and ``fmt="table"`` the catalog tables of the
+    database that ``source_dir`` names.
+    """
 
     def path(name: str) -> str:
         if locations and name in locations:
             return locations[name]
         if source_dir is None:
             raise ValueError(f"no location for table {name}")
-        return table_path(source_dir, name, fmt)
+        return f"{source_dir}.{name}" if fmt == "table" else table_path(source_dir, name, fmt)
+
+    def opener(name: str) -> Callable[[], DataFrame]:
+        return lambda: read_table(spark, path(name), RAW_SCHEMAS[name], fmt)
 
-    tables = {
-        name: read_table(spark, path(name), RAW_SCHEMAS[name], fmt)
-        for name in ("action_log", "shoppers", "catalogue", "review_snapshots")
-    }
+    names = ["action_log", "shoppers", "catalogue", "review_snapshots"]
     if picks and (source_dir is not None or (locations and "submitted_picks" in locations)):
-        tables["submitted_picks"] = read_table(spark, path("submitted_picks"), RAW_SCHEMAS["submitted_picks"], fmt)
-    return RawTables(**tables)
+        names.append("submitted_picks")
+    return TablesOnDemand({name: opener(name) for name in names})
 
 
 def register_external_tables(spark: SparkSession, database: str, locations: Mapping[str, str],

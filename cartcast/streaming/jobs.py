@@ -22,25 +22,29 @@ from cartcast.operators.cleaning import CLEAN_ACTION_COLUMNS, clean_actions
 from cartcast.operators.features import type_count_exprs
 from cartcast.schemas import ACTION_LOG
 from cartcast.session import run_dir
-from cartcast.streaming.tables import LatestRowTable, MergedTable
+from cartcast.streaming.tables import LatestRowTable, MergedTable, SummedTable
 
 LOG_FILES = "action_log.parquet"
 
 
 def log_stream(spark: SparkSession, landing_dir: str, pattern: str = LOG_FILES,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw log files matching ``pattern`` in ``landing_dir`` as a stream, oldest file first."""
-    reader = spark.readStream.schema(ACTION_LOG).option("pathGlobFilter", pattern)
+    """The log files in ``landing_dir`` as a stream, oldest first.
+
+    ``pattern`` names files, or folders of part files.
+    """
+    if not any(c in pattern for c in "*?[{"):
+        pattern = f"{pattern[:-1]}[{pattern[-1]}]"  # as a pattern Spark accepts a single file as well as a folder
+    reader = spark.readStream.schema(ACTION_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{pattern}")
 
 
 def _paths(spark: SparkSession, name: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:
-    if output and checkpoint:
-        return output, checkpoint
-    base = run_dir(spark, name)
-    return output or f"{base}/table", checkpoint or f"{base}/checkpoint"
+    """Progress is kept inside the output folder unless said otherwise, so that a second run goes on from there."""
+    output = output or f"{run_dir(spark, name)}/table"
+    return output, checkpoint or f"{output.rstrip('/')}/_checkpoint"
 
 
 def _run(writer, processing_time: str | None = None) -> None:
@@ -67,7 +71,7 @@ def incremental_action_ingest(spark: SparkSession, landing_dir: str, output: str
     clean = clean_actions(log_stream(spark, landing_dir, pattern, max_files_per_trigger), config)
     _run(clean.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
          .partitionBy("day").outputMode("append"), processing_time)
-    return spark.read.parquet(out).select(*CLEAN_ACTION_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(out).select(*CLEAN_ACTION_COLUMNS)
 
 
 def _merge_into(table: MergedTable, mode: str):
@@ -121,19 +125,15 @@ def streaming_pair_daily_totals(spark: SparkSession, landing_dir: str, output: s
                                 checkpoint: str | None = None, pattern: str = LOG_FILES,
                                 max_files_per_trigger: int | None = None,
                                 config: FeatureConfig = DEFAULT_CONFIG, processing_time: str | None = None) -> DataFrame:
-    """Per (pair, day) counts: each slice is aggregated and added into the day partitions it touches."""
+    """Per (pair, day) counts: each slice's counts are appended, and reads add them up."""
     out, ck = _paths(spark, "streaming_pair_daily_totals", output, checkpoint)
     schema = _count_schema([("user_id", LongType()), ("product_id", LongType()), ("day", IntegerType())], config)
-    table = MergedTable(spark, out, schema, PAIR, "day", config.type_columns())
+    table = SummedTable(spark, out, schema, [*PAIR, "day"])
     table.create()
     events = clean_actions(log_stream(spark, landing_dir, pattern, max_files_per_trigger), config, keep_time=False)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        slice_counts = batch.groupBy(*PAIR, "day").agg(*type_count_exprs(config)).persist()
-        try:
-            table.merge(slice_counts, batch_id, "add")
-        finally:
-            slice_counts.unpersist()
+        table.write(batch.groupBy(*PAIR, "day").agg(*type_count_exprs(config)), batch_id)
 
     _run(events.writeStream.outputMode("append").option("checkpointLocation", ck).foreachBatch(merge),
          processing_time)

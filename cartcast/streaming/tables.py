@@ -88,6 +88,8 @@ class MergedTable:
         if not self._staged(batch_id):
             self._merged(updates, mode).write.mode("overwrite").parquet(staging)
             self.spark.createDataFrame([(batch_id,)], _LOG_SCHEMA).write.mode("append").parquet(self._log)
+        else:  # a replay must still run the batch, or its state is never committed
+            updates.write.format("noop").mode("overwrite").save()
         staged = self.spark.read.schema(self.schema).parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition).parquet(self.root))
@@ -127,3 +129,15 @@ class LatestRowTable:
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         latest = stored.groupBy(*self.keys).agg(F.max(F.struct(F.col("batch"), *values)).alias("_latest"))
         return latest.select(*self.keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
+
+
+class SummedTable(LatestRowTable):
+    """Counts keyed by ``keys`` where each micro-batch supplies what it adds; a read sums them up.
+
+    A batch writes only its own counts, and a replayed batch overwrites its own folder.
+    """
+
+    def read(self) -> DataFrame:
+        stored = self.spark.read.schema(self._stored_schema()).parquet(self.root)
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        return stored.groupBy(*self.keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
