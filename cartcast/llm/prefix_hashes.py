@@ -187,7 +187,7 @@ def compared_with_next(docs: DataFrame) -> DataFrame:
     rows = (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
             .repartitionByRange(F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"))
             .mapInArrow(compare, f"{ROW}, text string, edge int"))
-    rows = stored(rows, "prefix-hashes")
+    rows = stored(rows, "prefix-hashes", "zstd")
     # Two texts from each partition: each last one's next is the first of the partition after it.
     edges = rows.where("edge is not null").select("doc_id", "text", "edge")
     down = Window.orderBy(F.desc("doc_id"), "edge")
