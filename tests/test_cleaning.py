@@ -122,3 +122,13 @@ def test_code_check_is_lenient_on_request(spark):
     assert got == [1, 6, None, None, None, None]
     with pytest.raises(PySparkException):
         df.select(parse_code("t", (1, 2, 3, 4, 5, 6)).alias("c")).collect()
+
+
+def test_ids_in_exponent_form_keep_every_digit(spark):
+    from cartcast.functions.columns import fill_defaults, normalize_ids
+
+    rows = [("1.2345678E7",), ("266079.0",), ("9007199254740993",)]
+    found = normalize_ids(spark.createDataFrame(rows, "user_id string"), "user_id").collect()
+    assert [r.user_id for r in found] == [12345678, 266079, 9007199254740993]
+    filled = fill_defaults(spark.createDataFrame([("",), ("216",), (None,)], "model_id string"), {"model_id": -2})
+    assert [int(r.model_id) for r in filled.collect()] == [-2, 216, -2]

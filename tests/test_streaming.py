@@ -130,3 +130,14 @@ def test_ingest_fails_on_a_bad_action_type(spark, scratch):
     with pytest.raises(PySparkException):
         streaming.incremental_action_ingest(spark, landing, output=os.path.join(scratch, "t"),
                                             checkpoint=os.path.join(scratch, "ck"), pattern="log-*.parquet")
+
+
+def test_streams_read_a_folder_of_part_files_and_go_on_without_a_checkpoint(spark, scratch, sf0001):
+    raw = load_raw_tables(spark, sf0001).action_log
+    folder = os.path.join(scratch, "action_log.parquet")
+    first, second = raw.randomSplit([0.5, 0.5], seed=1)
+    out = os.path.join(scratch, "table")
+    for part in (first, second):
+        part.repartition(2).write.mode("append").parquet(folder)
+        got = streaming.streaming_pair_daily_totals(spark, scratch, output=out)
+    assert_same_rows(got.collect(), features.pair_daily_totals(cleaning.clean_actions(spark.read.parquet(folder))).collect())
