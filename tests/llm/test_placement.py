@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import defaultdict
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -70,7 +71,8 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert len(rows) == 454 and max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
     # 150 copies need two shards of 91 rows; a few may be left over where a shard was full.
-    copies = sorted((sum(r.shard == s and r.size == 19 for r in rows) for s in range(5)), reverse=True)
+    same = crc32(b"the very same text")
+    copies = sorted((sum(r.shard == s and r.text_crc32 == same for r in rows) for s in range(5)), reverse=True)
     assert sum(copies) == 150 and sum(copies[:2]) >= 135
     assert sharding.sharded(_docs(spark).limit(0)).count() == 0
 
