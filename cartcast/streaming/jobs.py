@@ -4,10 +4,10 @@ leaves the same final content.
 
 Progress lives in each job's checkpoint folder.  The ingest job uses the
 exactly-once Parquet file sink; the counting jobs keep per-key state in the
-state store and write each micro-batch through ``foreachBatch``: daily and
-per-pair-day counts merge into the partitions they touch, and per-pair totals
-are appended per batch and read as the latest row per pair (see
-:mod:`cartcast.streaming.tables`).  Late rows are never
+state store and write each micro-batch through ``foreachBatch``: daily counts
+merge into the days they touch, per-pair-day counts are appended per batch and
+summed on reading, and per-pair totals are appended per batch and read as the
+latest row per pair (see :mod:`cartcast.streaming.tables`).  Late rows are never
 dropped: no watermark is set, so every late row updates its own event day.
 """
 
