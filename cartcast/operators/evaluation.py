@@ -131,6 +131,15 @@ def submission_score(picks: DataFrame, truth: DataFrame, weights: tuple[float, f
     return totals.select(_score_struct("", weights, betas).alias("_s")).select("_s.*")
 
 
+def pick_outcomes(picks: DataFrame, truth: DataFrame) -> DataFrame:
+    """The counts behind the submission score of a list with one pick per user, and the score's columns."""
+    totals = _per_user(picks, truth).agg(*_totals("", F.lit(True), F.lit(True)))
+    return totals.select("buyers", "picked_users", F.col("users_hit").alias("user_hits"),
+                         F.col("pairs_hit").alias("pair_hits"),
+                         _score_struct("", (0.5, 0.5), (1.0, 1.0)).alias("_s")).select(
+        "buyers", "picked_users", "user_hits", "pair_hits", "_s.*")
+
+
 def board_of(seed: int = 2) -> Column:
     """Board ``A`` or ``B`` of a user, from a seeded hash of ``user_id`` alone."""
     return F.when(uniform(seed, ["user_id"]) < F.lit(0.5), F.lit("A")).otherwise(F.lit("B"))

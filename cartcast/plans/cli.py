@@ -28,6 +28,7 @@ WRITERS: dict[str, Callable[..., DataFrame]] = {
     "forecast-feature-set": jobs.forecast_feature_set,
     "out-of-time-split": jobs.out_of_time_split,
     "forecast-submission": jobs.forecast_submission,
+    "forecast-backtest": jobs.forecast_backtest,
 }
 STREAMS: dict[str, Callable[..., DataFrame]] = {
     "ingest-actions": streaming.incremental_action_ingest,
@@ -85,7 +86,19 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "best-product-per-user": jobs.best_product_per_user,
     "purchase-recall": jobs.purchase_recall,
     "leaderboard-split": jobs.leaderboard_split,
+    "conversion-by-attribute": jobs.conversion_by_attribute,
+    "order-journeys": jobs.order_journeys,
+    "feature-screening": jobs.feature_screening,
+    "compact-pair-totals": streaming.compact_pair_totals,
+    "compact-pair-daily-totals": streaming.compact_pair_daily_totals,
 }
+
+
+def _list_of(kind: Callable) -> Callable[[str], list]:
+    return lambda text: [kind(part) for part in text.split(",")]
+
+
+
 # Option name -> (type, help); each job takes the options its function accepts.
 OPTIONS = {
     "cutoff": (int, "cutoff day (day 1 is the origin date)"),
@@ -113,6 +126,10 @@ OPTIONS = {
     "processing_time": (str, "keep the stream running, one micro-batch per interval such as '1 minute'"),
     "even_files": (bool, "range-partition by day before writing, for even file sizes"),
     "rebalance_eval": (bool, "down-sample the evaluation set's negatives too (the default)"),
+    "exclude": (_list_of(int), "user ids to leave out, comma-separated"),
+    "cutoffs": (_list_of(int), "cutoff days, comma-separated"),
+    "weights": (_list_of(float), "weights of the user-level and pair-level F, comma-separated"),
+    "betas": (_list_of(float), "F coefficients b at user and pair level, comma-separated"),
     "clean_log": (str, "stored day-partitioned clean log to read events from instead of the raw log"),
 }
 

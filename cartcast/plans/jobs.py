@@ -9,11 +9,15 @@ the caller holds a short lineage over stored files.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.config import DEFAULT_CONFIG, PAIR
-from cartcast.operators import cleaning, datasets, evaluation, features, model, profiling, sampling, sketches
+from cartcast.operators import (cleaning, datasets, evaluation, features, journeys, model, profiling, sampling,
+                                screening, sketches)
 from cartcast.session import run_dir
 from cartcast.sources.sinks import read_dataset, read_submission, write_dataset, write_submission
 from cartcast.sources.tables import RawTables, TablesOnDemand, load_raw_tables, publish_views
@@ -160,29 +164,33 @@ def _clean_log(spark: SparkSession, clean_log: str | None) -> DataFrame | None:
 
 
 def build_wide_training_set(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff,
-                            clean_log: str | None = None) -> DataFrame:
+                            clean_log: str | None = None, exclude: Iterable[int] = (),
+                            as_of: str | None = None) -> DataFrame:
     """The wide labelled set as a lazy plan (not written)."""
-    return datasets.wide_training_set(_raw(spark, source_dir), cutoff, config=CFG,
+    return datasets.wide_training_set(_raw(spark, source_dir), cutoff, config=CFG, exclude=exclude, as_of=as_of,
                                       clean_log=_clean_log(spark, clean_log))
 
 
 def wide_training_set(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff,
-                      output: str | None = None, clean_log: str | None = None) -> DataFrame:
+                      output: str | None = None, clean_log: str | None = None, exclude: Iterable[int] = (),
+                      as_of: str | None = None) -> DataFrame:
     """Writes the wide labelled training set at the cutoff and returns it.
 
     ``clean_log`` names a stored day-partitioned clean log to read events from
-    (only the window's days are scanned) instead of parsing the raw log.
+    (only the window's days are scanned) instead of parsing the raw log.  Users in
+    ``exclude`` get no rows, and reviews dated after ``as_of`` do not count.
     """
     path = _out(spark, output, f"wide_training_set_{cutoff}")
-    write_dataset(build_wide_training_set(spark, source_dir, cutoff, clean_log), path)
+    write_dataset(build_wide_training_set(spark, source_dir, cutoff, clean_log, exclude, as_of), path)
     return read_dataset(spark, path)
 
 
 def basic_training_set(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff,
-                       output: str | None = None, clean_log: str | None = None) -> DataFrame:
+                       output: str | None = None, clean_log: str | None = None, exclude: Iterable[int] = (),
+                       as_of: str | None = None) -> DataFrame:
     """Writes the basic labelled training set at the cutoff and returns it."""
     path = _out(spark, output, f"basic_training_set_{cutoff}")
-    built = datasets.basic_training_set(_raw(spark, source_dir), cutoff, config=CFG,
+    built = datasets.basic_training_set(_raw(spark, source_dir), cutoff, config=CFG, exclude=exclude, as_of=as_of,
                                         clean_log=_clean_log(spark, clean_log))
     write_dataset(built, path)
     return read_dataset(spark, path)
@@ -330,6 +338,19 @@ def events_per_pair_quantiles(spark: SparkSession, source_dir: str, cutoff: int
     return sketches.events_per_pair_quantiles(_events(spark, source_dir, _feature_days(cutoff)))
 
 
+def conversion_by_attribute(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often interest turns into a cart add and an order, by kind of shopper and product."""
+    raw = _raw(spark, source_dir)
+    return journeys.conversion_by_attribute(_events(spark, raw), cleaning.clean_users(raw.shoppers),
+                                            cleaning.clean_products(raw.catalogue), CFG)
+
+
+def order_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What preceded each order: first contact, last cart add, activity and the reviews then visible."""
+    raw = _raw(spark, source_dir)
+    return journeys.order_journeys(_events(spark, raw), cleaning.clean_comments(raw.review_snapshots), CFG)
+
+
 # ---------------------------------------------------------------- sampling and models
 def sample_negatives(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 2,
                      with_replacement: bool = True) -> DataFrame:
@@ -354,6 +375,13 @@ def _split_sets(spark: SparkSession, source_dir: str, first: int, second: int) -
     return both.where(F.col("cutoff") == first).drop("cutoff"), both.where(F.col("cutoff") == second).drop("cutoff")
 
 
+def feature_screening(spark: SparkSession, source_dir: str, fit_cutoff: int = FIT_CUTOFF,
+                      eval_cutoff: int = CFG.cutoff) -> DataFrame:
+    """How well each feature alone separates buyers at two cutoffs, and how far it drifts between them."""
+    return screening.feature_screening(dict(zip((fit_cutoff, eval_cutoff),
+                                                _split_sets(spark, source_dir, fit_cutoff, eval_cutoff), strict=True)))
+
+
 def _fit(fit_set: DataFrame, fraction: float, seed: int) -> model.PurchaseModel:
     rows = sampling.rebalance(fit_set, fraction, seed).checkpoint(eager=True)
     return model.train_classifier(rows, checkpoint=False)
@@ -401,16 +429,35 @@ def forecast_submission(spark: SparkSession, source_dir: str, output: str | None
     Both sets come from one pass over the log; the forecast set's label window
     lies after the log, so its label column is dropped before scoring.
     """
+    path = _out(spark, output, "forecast_submission")
+    write_submission(_forecast(spark, source_dir, fit_cutoff, forecast_cutoff, fraction, seed), path)
+    return read_submission(spark, path)
+
+
+def _forecast(spark: SparkSession, source_dir: str, fit_cutoff: int, forecast_cutoff: int, fraction: float,
+              seed: int) -> DataFrame:
+    """One picked candidate product per predicted buyer."""
     fit_set, forecast_set = _split_sets(spark, source_dir, fit_cutoff, forecast_cutoff)
     scored = model.score_pairs(_fit(fit_set, fraction, seed), forecast_set.drop("label"))
-    buyers = model.predicted_purchases(scored)
     products = cleaning.clean_products(_raw(spark, source_dir).catalogue)
-    picks = evaluation.best_product_per_user(buyers, products, score="probability").select(
-        "user_id", F.col("product_id").alias("sku_id")
-    )
-    path = _out(spark, output, "forecast_submission")
-    write_submission(picks, path)
-    return read_submission(spark, path)
+    picks = evaluation.best_product_per_user(model.predicted_purchases(scored), products, score="probability")
+    return picks.select("user_id", F.col("product_id").alias("sku_id"))
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str, output: str | None = None,
+                      cutoffs: Iterable[int] = (91, 96, 101), fraction: float = 0.01, seed: int = 2) -> DataFrame:
+    """Replays the forecast at past cutoffs and scores each pick list against the orders that followed.
+
+    The model for cutoff c is fitted at c minus the label horizon, so its labels end where the
+    scored ones begin.  Each pick list is written as CSV to ``output/cutoff=<c>``.
+    """
+    path, scores = _out(spark, output, "forecast_backtest"), []
+    for cutoff in cutoffs:
+        picks = f"{path}/cutoff={cutoff}"
+        write_submission(_forecast(spark, source_dir, cutoff - CFG.horizon, cutoff, fraction, seed), picks)
+        outcome = evaluation.pick_outcomes(read_submission(spark, picks), _truth(spark, source_dir, cutoff))
+        scores.append(outcome.select(F.lit(cutoff).alias("cutoff"), "*"))
+    return reduce(DataFrame.unionByName, scores)
 
 
 # ---------------------------------------------------------------- evaluation

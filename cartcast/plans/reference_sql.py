@@ -432,6 +432,51 @@ SELECT product_id, CAST(COUNT(*) AS BIGINT) AS events FROM events GROUP BY produ
 ORDER BY events DESC, product_id ASC LIMIT 20"""
 
 # Query name -> the statement of what it returns.
+
+_ATTRIBUTES = ("age", "sex", "user_lv_cd", "a1", "a2", "a3", "brand")
+
+CONVERSION_BY_ATTRIBUTE_SQL = f"""WITH {_EVENTS}, {_PRODUCTS},
+people AS (SELECT user_id, {_AGE_BUCKET} AS age, CASE WHEN sex IN ('0', '1') THEN sex ELSE '2' END AS sex, user_lv_cd
+  FROM shoppers WHERE age <> 'NULL'),
+pairs AS (SELECT user_id, product_id, MAX(CAST(utype = 2 AS INTEGER)) AS carted, MAX(CAST(utype = 4 AS INTEGER)) AS ordered
+  FROM events GROUP BY user_id, product_id),
+known AS (SELECT * FROM pairs LEFT JOIN people USING (user_id) LEFT JOIN products USING (product_id))
+{" UNION ALL ".join(f"""SELECT '{a}' AS attribute, CAST({a} AS VARCHAR) AS value, COUNT(*) AS pairs,
+  CAST(SUM(carted) AS BIGINT) AS carted, CAST(SUM(ordered) AS BIGINT) AS ordered, SUM(ordered) / COUNT(*) AS order_rate
+  FROM known GROUP BY {a}""" for a in _ATTRIBUTES)}"""
+
+ORDER_JOURNEYS_SQL = f"""WITH {_EVENTS},
+orders AS (SELECT DISTINCT user_id, product_id, time FROM events WHERE utype = 4),
+activity AS (SELECT o.user_id, o.product_id, o.time, MIN(e.time) AS first_seen,
+    MAX(e.time) FILTER (WHERE e.utype = 2) AS last_cart, COUNT(*) FILTER (WHERE e.time < o.time) AS events_before
+  FROM orders o JOIN events e ON e.user_id = o.user_id AND e.product_id = o.product_id AND e.time <= o.time
+  GROUP BY o.user_id, o.product_id, o.time),
+snapshots AS (SELECT DISTINCT sku_id AS product_id, CAST(dt AS DATE) AS review_dt, CAST(comment_num AS INTEGER) AS comment_num,
+    CAST(has_bad_comment AS INTEGER) AS has_bad_comment, CAST(bad_comment_rate AS DOUBLE) AS bad_comment_rate
+  FROM review_snapshots)
+SELECT a.*, s.review_dt, s.comment_num, s.has_bad_comment, s.bad_comment_rate
+FROM activity a LEFT JOIN snapshots s ON s.product_id = a.product_id AND s.review_dt =
+  (SELECT MAX(review_dt) FROM snapshots t WHERE t.product_id = a.product_id AND t.review_dt <= CAST(a.time AS DATE))"""
+
+_FEATURES = {c: c for c in ("a1", "a2", "a3", "brand", "sex_0", "sex_1", "sex_2", "age_d1", *[f"age_{k}" for k in range(1, 7)],
+                            "user_lv_cd", "comment_num", "has_bad_comment")}
+_FEATURES |= {"bad_comment_rate": "round(bad_comment_rate, 8)"}
+_FEATURES |= {f"t{k}_{x}": f"t_{x}[{k}]" for x in ("1", "2", "3", "l_3", "l_5", "l_7", "l_10", "l_14", "l_50") for k in range(1, 7)}
+
+# Every couple of a buyer and a non-buyer is counted through the non-buyers at or below each value.
+FEATURE_SCREENING_SQL = f"""WITH sets AS ({_wide_sql([96, 101], cutoff_column=True)}),
+flat AS (SELECT cutoff, label, unnest([{", ".join(
+    f"{{'feature': '{name}', 'v': COALESCE(CAST({value} AS DOUBLE), -1)}}" for name, value in _FEATURES.items())}]) AS f FROM sets),
+cells AS (SELECT f.feature AS feature, f.v AS v,
+    {", ".join(f"COUNT(*) FILTER (WHERE cutoff = {c} AND label = {y}) AS n{y}_{c}" for c in (96, 101) for y in (0, 1))}
+  FROM flat GROUP BY f.feature, f.v),
+summed AS (SELECT *, {", ".join(
+    f"SUM(n0_{c}) OVER upto AS below_{c}, SUM(n0_{c} + n1_{c}) OVER upto / NULLIF(SUM(n0_{c} + n1_{c}) OVER (PARTITION BY feature), 0)"
+    f" AS share_{c}" for c in (96, 101))} FROM cells WINDOW upto AS (PARTITION BY feature ORDER BY v))
+SELECT feature, {", ".join(
+    f"CAST(SUM(n1_{c} * (below_{c} - n0_{c} / 2)) / NULLIF(SUM(n0_{c}) * SUM(n1_{c}), 0) AS DOUBLE) AS auc_{c}" for c in (96, 101))},
+  MAX(ABS(share_96 - share_101)) AS drift FROM summed GROUP BY feature"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_actions": CLEAN_ACTIONS_SQL,
     "incremental_action_ingest": INCREMENTAL_ACTION_INGEST_SQL,
@@ -484,4 +529,7 @@ REFERENCE_SQL: dict[str, str] = {
     "leaderboard_split": LEADERBOARD_SPLIT_SQL,
     "leaderboard_scores": LEADERBOARD_SCORES_SQL,
     "approx_top_products": APPROX_TOP_PRODUCTS_SQL,
+    "conversion_by_attribute": CONVERSION_BY_ATTRIBUTE_SQL,
+    "order_journeys": ORDER_JOURNEYS_SQL,
+    "feature_screening": FEATURE_SCREENING_SQL,
 }

@@ -101,6 +101,15 @@ def streaming_daily_type_matrix(spark: SparkSession, landing_dir: str, output: s
     return table.read().select("day", *config.type_columns())
 
 
+def _pair_table(spark: SparkSession, root: str, config: FeatureConfig) -> LatestRowTable:
+    return LatestRowTable(spark, root, _count_schema([(c, LongType()) for c in PAIR], config), PAIR)
+
+
+def _pair_day_table(spark: SparkSession, root: str, config: FeatureConfig) -> SummedTable:
+    schema = _count_schema([*[(c, LongType()) for c in PAIR], ("day", IntegerType())], config)
+    return SummedTable(spark, root, schema, [*PAIR, "day"])
+
+
 def streaming_pair_totals(spark: SparkSession, landing_dir: str, output: str | None = None,
                           checkpoint: str | None = None, pattern: str = LOG_FILES,
                           max_files_per_trigger: int | None = None,
@@ -111,8 +120,7 @@ def streaming_pair_totals(spark: SparkSession, landing_dir: str, output: str | N
     appended under the batch id, and the table reads the latest totals per pair.
     """
     out, ck = _paths(spark, "streaming_pair_totals", output, checkpoint)
-    schema = _count_schema([("user_id", LongType()), ("product_id", LongType())], config)
-    table = LatestRowTable(spark, out, schema, PAIR)
+    table = _pair_table(spark, out, config)
     table.create()
     events = clean_actions(log_stream(spark, landing_dir, pattern, max_files_per_trigger), config, keep_time=False)
     counts = events.groupBy(*PAIR).agg(*type_count_exprs(config))
@@ -127,8 +135,7 @@ def streaming_pair_daily_totals(spark: SparkSession, landing_dir: str, output: s
                                 config: FeatureConfig = DEFAULT_CONFIG, processing_time: str | None = None) -> DataFrame:
     """Per (pair, day) counts: each slice's counts are appended, and reads add them up."""
     out, ck = _paths(spark, "streaming_pair_daily_totals", output, checkpoint)
-    schema = _count_schema([("user_id", LongType()), ("product_id", LongType()), ("day", IntegerType())], config)
-    table = SummedTable(spark, out, schema, [*PAIR, "day"])
+    table = _pair_day_table(spark, out, config)
     table.create()
     events = clean_actions(log_stream(spark, landing_dir, pattern, max_files_per_trigger), config, keep_time=False)
 
@@ -138,3 +145,18 @@ def streaming_pair_daily_totals(spark: SparkSession, landing_dir: str, output: s
     _run(events.writeStream.outputMode("append").option("checkpointLocation", ck).foreachBatch(merge),
          processing_time)
     return table.read().select(*PAIR, "day", *config.type_columns())
+
+
+def compact_pair_totals(spark: SparkSession, table_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Folds the running pair totals written so far into one row per pair; returns the totals."""
+    table = _pair_table(spark, table_dir, config)
+    table.compact()
+    return table.read().select(*PAIR, *config.type_columns())
+
+
+def compact_pair_daily_totals(spark: SparkSession, table_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Folds the per-pair-day counts written so far into one row each; returns pairs and events per day."""
+    table = _pair_day_table(spark, table_dir, config)
+    table.compact()
+    events = sum((F.col(c) for c in config.type_columns()), F.lit(0))
+    return table.read().groupBy("day").agg(F.count(F.lit(1)).alias("pairs"), F.sum(events).cast("bigint").alias("events"))

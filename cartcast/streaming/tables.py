@@ -10,11 +10,13 @@ partitions from them again, so replays never count twice.  Folders starting
 with ``_`` are invisible to readers of the table.
 
 ``LatestRowTable``: keyed rows where each batch appends the keys it changed,
-read back as the latest row per key.
+read back as the latest row per key.  ``SummedTable``: counts that each batch
+adds to.  Both can be compacted, which keeps reading them cheap.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 _LOG_SCHEMA = StructType([StructField("batch_id", LongType(), False)])
+_COMPACTED = "batch_id bigint, folder string"
 
 
 class MergedTable:
@@ -102,6 +105,11 @@ class LatestRowTable:
     folder, so a replayed batch leaves the same files); a read keeps, per key,
     the row of the latest batch.  Writing costs the size of the updates, not of
     the table, which suits state that many micro-batches touch a little each.
+
+    ``compact`` folds the finished batches into one row per key, in a new folder
+    that counts only once it is complete and logged.  From then on the batches it
+    covers are not read, even if one of them is replayed.  Their files stay; once
+    no reader is left that began before the compaction, they can be deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
@@ -123,9 +131,40 @@ class LatestRowTable:
     def write(self, updates: DataFrame, batch_id: int) -> None:
         rows = updates.select(*[f.name for f in self.schema.fields])
         rows.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        self.spark.createDataFrame([(batch_id,)], _LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/_finished")
+
+    def _last(self, log: str, schema: StructType | str):
+        """The logged row with the highest batch, or None before the first."""
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{log}").orderBy(F.desc("batch_id")).first()
+        except AnalysisException:
+            return None
+
+    def _stored(self, upto: int | None = None) -> DataFrame:
+        """The last compaction's rows and those of the batches after it (up to ``upto``)."""
+        rows = self.spark.read.schema(self._stored_schema()).parquet(self.root)
+        if upto is not None:
+            rows = rows.where(F.col("batch") <= upto)
+        compacted = self._last("_compactions", _COMPACTED)
+        if compacted is None:
+            return rows
+        folded = self.spark.read.schema(self._stored_schema()).parquet(f"{self.root}/{compacted.folder}")
+        return rows.where(F.col("batch") > compacted.batch_id).unionByName(folded)
+
+    def compact(self) -> None:
+        """Folds all finished batches into one row per key; run it while no batch is being written."""
+        finished, compacted = self._last("_finished", _LOG_SCHEMA), self._last("_compactions", _COMPACTED)
+        if finished is None or (compacted is not None and compacted.batch_id >= finished.batch_id):
+            return
+        upto, folder = finished.batch_id, f"_compacted/{uuid.uuid4().hex}"
+        folded = self._merged(self._stored(upto)).withColumn("batch", F.lit(upto).cast("bigint"))
+        folded.write.parquet(f"{self.root}/{folder}")
+        self.spark.createDataFrame([(upto, folder)], _COMPACTED).write.mode("append").parquet(f"{self.root}/_compactions")
 
     def read(self) -> DataFrame:
-        stored = self.spark.read.schema(self._stored_schema()).parquet(self.root)
+        return self._merged(self._stored())
+
+    def _merged(self, stored: DataFrame) -> DataFrame:
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         latest = stored.groupBy(*self.keys).agg(F.max(F.struct(F.col("batch"), *values)).alias("_latest"))
         return latest.select(*self.keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
@@ -137,7 +176,6 @@ class SummedTable(LatestRowTable):
     A batch writes only its own counts, and a replayed batch overwrites its own folder.
     """
 
-    def read(self) -> DataFrame:
-        stored = self.spark.read.schema(self._stored_schema()).parquet(self.root)
+    def _merged(self, stored: DataFrame) -> DataFrame:
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         return stored.groupBy(*self.keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])

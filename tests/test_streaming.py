@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cartcast.operators import cleaning, features, profiling
 from cartcast.sources import load_raw_tables
 from cartcast.streaming import jobs as streaming
-from cartcast.streaming.tables import MergedTable
+from cartcast.streaming.tables import LatestRowTable, MergedTable, SummedTable
 from tests.conftest import assert_same_rows
 
 
@@ -141,3 +143,36 @@ def test_streams_read_a_folder_of_part_files_and_go_on_without_a_checkpoint(spar
         part.repartition(2).write.mode("append").parquet(folder)
         got = streaming.streaming_pair_daily_totals(spark, scratch, output=out)
     assert_same_rows(got.collect(), features.pair_daily_totals(cleaning.clean_actions(spark.read.parquet(folder))).collect())
+
+
+def test_compaction_between_slices_changes_no_count(spark, scratch, sf0001):
+    files, table = _landing(sf0001, scratch), os.path.join(scratch, "table")
+    landing = os.path.join(scratch, "landing")
+    for file in files:
+        _drop([file], scratch)
+        got = streaming.streaming_pair_daily_totals(spark, landing, output=table, pattern="log-*.parquet")
+        report = streaming.compact_pair_daily_totals(spark, table)
+    events = cleaning.clean_actions(load_raw_tables(spark, sf0001).action_log)
+    assert_same_rows(streaming.streaming_pair_daily_totals(spark, landing, output=table, pattern="log-*.parquet")
+                     .select(*got.columns).collect(), features.pair_daily_totals(events).collect())
+    per_day = events.groupBy("day").agg(F.countDistinct("user_id", "product_id"), F.count("*"))
+    assert_same_rows(report.collect(), per_day.collect())
+
+
+def test_compaction_survives_interruption_and_replay(spark, scratch):
+    schema = StructType([StructField(c, LongType()) for c in ("user_id", "n")])
+    for kind, want in ((SummedTable, [(1, 9), (2, 1)]), (LatestRowTable, [(1, 4), (2, 1)])):
+        table = kind(spark, os.path.join(scratch, kind.__name__), schema, ["user_id"])
+        table.create()
+        batches = [spark.createDataFrame(rows, schema) for rows in ([(1, 2), (2, 1)], [(1, 3)], [(1, 4)])]
+        table.write(batches[0], 0)
+        table.write(batches[1], 1)
+        # An interrupted compaction leaves rows that no log names.
+        batches[0].withColumn("batch", F.lit(1).cast("bigint")).write.parquet(f"{table.root}/_compacted/unfinished")
+        table.compact()
+        table.compact()
+        table.write(batches[1], 1)  # a replay of a batch that is already folded
+        table.write(batches[2], 2)
+        assert sorted(map(tuple, table.read().collect())) == want
+        table.compact()
+        assert sorted(map(tuple, table.read().collect())) == want
