@@ -6,8 +6,10 @@ import os
 
 import pytest
 
-from cartcast.plans import cli
+from cartcast.plans import cli, jobs
 from cartcast.sources import read_dataset
+from cartcast.sources.sinks import read_submission
+from tests.conftest import assert_same_rows
 
 
 def test_wide_set_and_audit_from_the_command_line(spark, sf0001, scratch):
@@ -34,8 +36,6 @@ def test_every_job_has_a_sub_command():
 
 
 def test_clean_log_with_even_files_has_the_same_rows(spark, sf0001, scratch):
-    from cartcast.plans import jobs
-    from tests.conftest import assert_same_rows
 
     plain = jobs.clean_actions(spark, sf0001, output=os.path.join(scratch, "plain"))
     cli.run(["clean-actions", "--input", sf0001, "--output", os.path.join(scratch, "even"), "--even-files"], spark)
@@ -46,7 +46,6 @@ def test_clean_log_with_even_files_has_the_same_rows(spark, sf0001, scratch):
 def test_every_public_job_has_a_sub_command():
     import inspect
 
-    from cartcast.plans import jobs
 
     commands = {*cli.WRITERS.values(), *cli.STREAMS.values(), *cli.REPORTS.values()}
     # Jobs that return a result; the lazy wide-set plan is the writing job's building block.
@@ -61,3 +60,35 @@ def test_report_with_options(spark, sf0001, scratch):
     out = os.path.join(scratch, "daily")
     cli.run(["daily-activity", "--input", sf0001, "--utype", "4", "--output", out], spark)
     assert read_dataset(spark, out).columns == ["day", "events"]
+
+
+def test_listed_users_and_later_reviews_stay_out(spark, sf0001, scratch):
+    whole = jobs.wide_training_set(spark, sf0001)
+    users = [r.user_id for r in whole.select("user_id").distinct().orderBy("user_id").limit(2).collect()]
+    out = os.path.join(scratch, "wide")
+    cli.run(["wide-training-set", "--input", sf0001, "--output", out, "--exclude", ",".join(map(str, users)),
+             "--as-of", "1999-01-01"], spark)
+    got = read_dataset(spark, out)
+    assert got.where("comment_num != 0 or has_bad_comment != 0 or bad_comment_rate != 0").isEmpty()
+    reviews = ["comment_num", "has_bad_comment", "bad_comment_rate"]
+    assert_same_rows(got.drop(*reviews).collect(), whole.where(~whole.user_id.isin(users)).drop(*reviews).collect())
+
+
+def test_score_command_takes_weights_and_coefficients(spark, sf0001, scratch):
+    out = os.path.join(scratch, "score")
+    cli.run(["submission-score", "--input", sf0001, "--weights", "1,0", "--betas", "2,1", "--output", out], spark)
+    want = jobs.submission_score(spark, sf0001, weights=(1.0, 0.0), betas=(2.0, 1.0))
+    assert_same_rows(read_dataset(spark, out).collect(), want.collect())
+
+
+def test_backtest_writes_one_scored_pick_list_per_cutoff(spark, sf001, scratch):
+    out = os.path.join(scratch, "backtest")
+    rows = {r.cutoff: r for r in jobs.forecast_backtest(spark, sf001, output=out, cutoffs=(96, 101)).collect()}
+    assert sorted(rows) == [96, 101]
+    for cutoff, row in rows.items():
+        picks = read_submission(spark, f"{out}/cutoff={cutoff}")
+        bought = jobs.purchase_labels(spark, sf001, cutoff)
+        assert row.picked_users == picks.count() == picks.select("user_id").distinct().count()
+        assert row.buyers == bought.select("user_id").distinct().count()
+        assert row.pair_hits == picks.join(bought.withColumnRenamed("product_id", "sku_id"), ["user_id", "sku_id"]).count()
+        assert row.pair_hits <= row.user_hits <= min(row.buyers, row.picked_users)
