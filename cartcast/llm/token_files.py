@@ -109,4 +109,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         names=["doc_id", "start", "n_tokens", "ids"])
 
     files = file_list(spark, folder)
-    return files.repartition(F.col("name")).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    # The list is tiny, so Spark would merge its partitions into one task that reads all files.
+    return files.repartition(max(1, files.count())).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
