@@ -36,7 +36,6 @@ def test_every_job_has_a_sub_command():
 
 
 def test_clean_log_with_even_files_has_the_same_rows(spark, sf0001, scratch):
-
     plain = jobs.clean_actions(spark, sf0001, output=os.path.join(scratch, "plain"))
     cli.run(["clean-actions", "--input", sf0001, "--output", os.path.join(scratch, "even"), "--even-files"], spark)
     even = read_dataset(spark, os.path.join(scratch, "even")).select(*plain.columns)
@@ -46,7 +45,6 @@ def test_clean_log_with_even_files_has_the_same_rows(spark, sf0001, scratch):
 def test_every_public_job_has_a_sub_command():
     import inspect
 
-
     commands = {*cli.WRITERS.values(), *cli.STREAMS.values(), *cli.REPORTS.values()}
     # Jobs that return a result; the lazy wide-set plan is the writing job's building block.
     public = [f for name, f in vars(jobs).items()
