@@ -2,7 +2,9 @@
 
 The library cuts a text into words before it merges byte pairs, and most words of a corpus
 repeat.  So each task cuts the texts itself, lets the library's model encode each word once,
-and looks the ids up afterwards.  The ids are those of ``Tokenizer.encode``.
+and looks the ids up afterwards.  The vocabulary's added tokens, such as ``<|endoftext|>``, have
+one id wherever they stand in a text, and the parts between them are encoded on their own.  The
+ids are those of ``Tokenizer.encode`` without the tokens that it puts around a text.
 """
 
 from __future__ import annotations
@@ -39,7 +41,10 @@ def _byte_letters() -> dict[int, str]:
 
 
 class WordTable(dict):
-    """Word -> row number; an unknown word is encoded when it is first asked for."""
+    """Word -> row number; an unknown word is encoded when it is first asked for.
+
+    An added token is looked up by its id, so that no word of the same letters is taken for it.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -54,6 +59,12 @@ class WordTable(dict):
         self.words, self.latin_words = regex.compile(pattern), _latin(pattern)
         self.lowers = settings["normalizer"] is not None
         self.letters = _byte_letters()
+        added = settings["added_tokens"]
+        if any(t[rule] for t in added for rule in ("single_word", "lstrip", "rstrip", "normalized")):
+            raise ValueError("added tokens must be matched as they stand, without further rules")
+        self.added = {t["content"]: t["id"] for t in added}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.added_tokens = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
         self.forget()
 
     def forget(self) -> None:
@@ -61,22 +72,32 @@ class WordTable(dict):
         self.new: list[list[int]] = []
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str | int) -> int:
+        self.new.append([word] if isinstance(word, int) else self.encoded(word))
+        self[word] = row = len(self)
+        return row
+
+    def encoded(self, word: str) -> list[int]:
         plain = word.removeprefix(" ")
         if plain.isascii() and plain.isalpha():
             letters = word.replace(" ", self.letters[0x20])
         else:
             letters = word.encode().decode("latin-1").translate(self.letters)
-        self.new.append([t.id for t in self.model.tokenize(letters)])
-        self[word] = row = len(self)
-        return row
+        return [t.id for t in self.model.tokenize(letters)]
+
+    def cut(self, text: str) -> list[str | int]:
+        """The text's words, and the ids of the added tokens in it."""
+        if not any(token in text for token in self.added):
+            return self.cut_plain(text)
+        parts = self.added_tokens.split(text)  # every second part is an added token
+        return [word for i, part in enumerate(parts) for word in ([self.added[part]] if i % 2 else self.cut_plain(part))]
 
-    def cut(self, text: str) -> list[str]:
+    def cut_plain(self, text: str) -> list[str]:
         if self.lowers:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()  # letter by letter: no final sigma
         return (self.words if _OTHER.search(text) else self.latin_words).findall(text)
 
-    def rows(self, words: list[str]) -> np.ndarray:
+    def rows(self, words: list[str | int]) -> np.ndarray:
         """The words' row numbers; ``starts``, ``lengths`` and ``ids`` then cover all of them."""
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if self.new:
@@ -100,7 +121,7 @@ class TextEncoder:
         """All ids in a row, the end id after each text, and each text's number of ids with it."""
         if len(self.table) > self.most_words:
             self.table.forget()
-        words: list[str] = []
+        words: list[str | int] = []
         counts = np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             own = self.table.cut(text or "")
