@@ -2,17 +2,19 @@
 
 Balanced label propagation: documents with the same text are linked.  In each round a join
 tells every linked document in which shard most of its neighbours are, and it moves there as
-far as that shard has room.  Documents are moved in small batches of copies (same text, same
-hash of doc_id), so a text that fills several shards is a few hundred rows here, not one row
-for each copy.  Unlinked documents are indifferent: they give way at the end, when every
-shard gets its exact number of rows.
+far as that shard has room or gives up as many rows itself.  Texts that take up much of a shard
+are laid out first, each in as few shards as it needs.  Documents are moved in small batches of
+copies (same text, same hash of doc_id), so a text that fills several shards is a few hundred
+rows here, not one row for each copy.  Unlinked documents are indifferent: they give way at the
+end, when every shard gets its exact number of rows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.llm.numbering import numbered
@@ -25,34 +27,63 @@ def _lookup(values: list, index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), (index + 1).cast("int"))
 
 
-def _propagated(batches: DataFrame, quota: list[int], held: dict[int, int], rounds: int) -> DataFrame:
+def _laid_out(texts: list[tuple[tuple, int]], free: list[int]) -> list[tuple]:
+    """Cuts large texts (key, copies) into as few shards as fit, and takes their rows from ``free``.
+
+    Returns (*key, first, stop, shard): the copies from ``first`` up to ``stop`` go to ``shard``.
+    """
+    found = []
+    for key, copies in sorted(texts, key=lambda t: (-t[1], t[0])):
+        first = 0
+        while first < copies:
+            left = copies - first
+            # The tightest shard that takes all that is left, or else the emptiest one.
+            shard = min(range(len(free)), key=lambda s: (free[s] < left, free[s] if free[s] >= left else -free[s]))
+            stop = first + min(left, free[shard])
+            found.append((*key, first, stop, shard))
+            free[shard] -= stop - first
+            first = stop
+    return found
+
+
+def _accepted(wanted: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """The share of the moves ``wanted[from, to]`` that leaves no shard with more rows than it has room for.
+
+    A shard takes in as many rows as it has free and as leave it in the same round, so full
+    shards exchange rows.
+    """
+    flow = wanted.astype(float)
+    for _ in range(1000):
+        coming = flow.sum(0)
+        keep = np.clip((flow.sum(1) + room) / np.maximum(coming, 1e-9), 0, 1)
+        if (coming * (1 - keep)).max() < 0.5:
+            break
+        flow *= keep
+    return flow / np.maximum(wanted, 1)
+
+
+def _propagated(batches: DataFrame, quota: list[int], rounds: int) -> DataFrame:
     """Moves linked batches (text, batch, n, shard) until no round finds any worth moving."""
     shards = len(quota)
     for turn in range(rounds):
-        room = [max(0, quota[s] - held.get(s, 0)) for s in range(shards)]
-        if not any(room):
-            break
         tally = batches.groupBy(*TEXT, "shard").agg(F.sum("n").alias("near"))
-        # Ties go to a shard hashed from the text, or copies would change places for ever.
-        rank = F.struct("near", F.xxhash64("text_hash", "shard").alias("tie"), F.col("shard").alias("to"))
-        open_ = _lookup([r > 0 for r in room], F.col("shard"))
-        best = tally.groupBy(*TEXT).agg(F.max(F.when(open_, rank)).alias("best"),
-                                        F.collect_list(rank).alias("all"), F.sum("near").alias("copies"))
-        here = F.element_at(F.filter("all", lambda x: x["to"] == F.col("shard")), 1)
-        wanted = batches.join(best, TEXT).withColumn("moves", F.coalesce(F.col("best") > here, F.lit(False)))
-        wanted = stored(wanted.select(*TEXT, "batch", "n", "shard", "copies", "moves", F.col("best.to").alias("to")),
-                        "sharding-wanted")
-        wants = {r["to"]: r["n"] for r in wanted.where("moves").groupBy("to").agg(F.sum("n").alias("n")).collect()}
-        if not wants:
+        # All copies of a text see the same best shard.  Ties fall anew in each round, so that moves
+        # that found no counterpart may find one the other way round.
+        rank = F.struct("near", F.xxhash64("text_hash", "shard", F.lit(turn)).alias("tie"), F.col("shard").alias("to"))
+        best = tally.groupBy(*TEXT).agg(F.max(rank)["to"].alias("to"))
+        wanted = stored(batches.join(best, TEXT).select(*TEXT, "batch", "n", "shard", "to"), "sharding-wanted")
+        moves = np.zeros((shards, shards), np.int64)
+        for r in wanted.groupBy("shard", "to").agg(F.sum("n").alias("n")).collect():
+            moves[r["shard"], r["to"]] = r["n"]
+        held = moves.sum(1)
+        np.fill_diagonal(moves, 0)
+        if not moves.any():
             break
-        share = [min(1.0, room[s] / wants[s]) if s in wants else 0.0 for s in range(shards)]
-        # Small groups move whole; a group that takes up much of a shard moves batch by batch.
-        unit = F.when(F.col("copies") < min(quota) // 64, F.lit(0)).otherwise(F.col("batch") + 1)
-        draw = F.pmod(F.xxhash64(F.lit(turn), "text_hash", unit), F.lit(1 << 20)) / F.lit(float(1 << 20))
-        accepted = F.col("moves") & (draw < _lookup(share, F.col("to")))
-        moved = wanted.withColumn("shard", F.when(accepted, F.col("to")).otherwise(F.col("shard")))
-        batches = stored(moved.select(*TEXT, "batch", "n", "shard"), "sharding-batches")
-        held = {r["shard"]: r["n"] for r in batches.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+        share = _accepted(moves, np.array(quota) - held)
+        draw = F.pmod(F.xxhash64(F.lit(turn), "text_hash"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+        accepted = draw < _lookup(share.ravel().tolist(), F.col("shard") * shards + F.col("to"))
+        batches = stored(wanted.select(*TEXT, "batch", "n", F.when(accepted, F.col("to")).otherwise(F.col("shard"))
+                                       .alias("shard")), "sharding-batches")
     return batches
 
 
@@ -72,19 +103,36 @@ def sharded(docs: DataFrame, shards: int = 16, rounds: int | None = None, batche
     started = F.pmod(F.xxhash64("text_hash", "batch", F.lit(1)), F.lit(shards)).cast("int")
 
     counted = rows.groupBy(*TEXT, "batch").agg(F.count(F.lit(1)).alias("n"))
-    copied = rows.groupBy(*TEXT).count().where("count > 1").select(*TEXT)
-    linked = stored(counted.join(copied, TEXT).withColumn("shard", started), "sharding-linked")
-    held = {r["shard"]: r["n"] for r in linked.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    settled = _propagated(linked, quota, held, rounds or 2 * shards).select(*TEXT, "batch", "shard")
-
-    # Linked rows are numbered first, so the rows beyond a shard's quota are unlinked ones if it has any.
+    copied = rows.groupBy(*TEXT).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    linked = stored(counted.join(copied, TEXT), "sharding-linked")
+
+    # At most 64 texts a shard are large, so the driver can lay them out.
+    large = F.col("copies") >= max(2, min(quota) // 64)
+    sizes = [((r["text_hash"], r["text_crc32"], r["size"]), r["copies"])
+             for r in linked.where(large).select(*TEXT, "copies").distinct().collect()]
+    free = list(quota)
+    ranges = docs.sparkSession.createDataFrame(
+        _laid_out(sizes, free), ", ".join(f"{c} bigint" for c in [*TEXT, "first", "stop"]) + ", shard int")
+    earlier = Window.partitionBy(*TEXT).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    middle = F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.floor(F.col("n") / 2)
+    laid = linked.where(large).withColumn("middle", middle).join(ranges, TEXT).where("middle >= first and middle < stop")
+
+    # The others start at random where the large ones have left room.
+    place = F.pmod(F.xxhash64("text_hash", "batch", F.lit(1)), F.lit(max(1, sum(free))))
+    ends = F.array(*[F.lit(sum(free[:s + 1])) for s in range(shards - 1)])
+    small = linked.where(~large).select(*TEXT, "batch", "n", F.size(F.filter(ends, lambda end: end <= place)).alias("shard"))
+    settled = _propagated(small, free, rounds or 2 * shards).select(*TEXT, "batch", "shard", F.lit(1).alias("kind"))
+    settled = settled.union(laid.select(*TEXT, "batch", "shard", F.lit(0)))
+
+    # Rows are numbered by kind: those beyond a shard's quota are unlinked ones if it has any, then whole small groups.
     buckets = buckets_of(docs.sparkSession)
+    kind = F.coalesce("kind", F.lit(2))
     placed = stored(rows.join(settled, [*TEXT, "batch"], "left").select(
-        "doc_id", "size", "text_crc32", F.coalesce("shard", started).alias("first_shard"),
-        (F.when(F.col("shard").isNull(), buckets).otherwise(0) + F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
-        .alias("bucket")), "sharding-placed")
+        "doc_id", "size", "text_crc32", "text_hash", F.coalesce("shard", started).alias("first_shard"),
+        (kind * buckets + F.pmod(F.when(kind == 1, F.xxhash64("text_hash")).otherwise(F.xxhash64("doc_id")),
+                                 F.lit(buckets))).alias("bucket")), "sharding-placed")
     counts = {r["first_shard"]: r["n"] for r in placed.groupBy("first_shard").agg(F.count("*").alias("n")).collect()}
-    ranked = numbered(placed, ["first_shard"], "bucket", [F.col("doc_id")], "rank")
+    ranked = numbered(placed, ["first_shard"], "bucket", [F.col("text_hash"), F.col("doc_id")], "rank")
 
     # The k-th row beyond a quota takes the k-th free slot, shard by shard.
     over, free, extra, spare = [], [], 0, 0

@@ -77,6 +77,18 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sharding.sharded(_docs(spark).limit(0)).count() == 0
 
 
+def test_copies_meet_where_every_row_has_one(spark):
+    pairs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 10_000).alias("text"))
+    few = spark.range(6_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 3).alias("text"))
+    for docs, texts, most in ((pairs, 10_000, 10_100), (few, 3, 3 * 8)):
+        found = sharding.sharded(docs, shards=16).groupBy("text_crc32", "shard").count().collect()
+        sizes = defaultdict(int)
+        for r in found:
+            sizes[r["shard"]] += r["count"]
+        assert len(sizes) == 16 and max(sizes.values()) - min(sizes.values()) <= 1
+        assert texts <= len(found) <= most
+
+
 def test_poisson_counts_have_the_asked_mean_and_variance(spark):
     for mean in (0.0, 0.4, 3.0, 50.0):
         n = mixing.poisson(F.lit(mean), F.lit(7), F.col("id"))
