@@ -4,14 +4,13 @@ One pass over a sequence gives its prefix sums of ``value * BASE**position`` mod
 primes.  From them the hash of any span follows in constant time, so spans can be compared
 without reading them, and the longest common extension of two places is found by binary
 search.  A fingerprint cuts a text where the hash of the letters just before says so and
-lists the spans' lengths and hashes; two fingerprints are compared as sequences of spans.
+lists the spans' lengths and hashes; two fingerprints are compared by the spans they share.
 """
 
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -102,23 +101,11 @@ class Fingerprint:
         return ":".join([f"{self.whole[0]:08x}{self.whole[1]:08x}", *spans])
 
     def likeness(self, other: Fingerprint) -> float:
-        """The share of both texts' letters that lies in runs of equal spans, in order (0 to 1)."""
+        """The share of both texts' letters that lies in equal spans, wherever these stand (0 to 1)."""
         if self.whole == other.whole and self.lengths.sum() == other.lengths.sum():
             return 1.0
-        mine, theirs = (PrefixHashes(f.hashes, 2) for f in (self, other))
-        places: dict[int, list[int]] = defaultdict(list)
-        for at, value in enumerate(other.hashes.tolist()):
-            places[value].append(at)
-        same = i = j = 0
-        values = self.hashes.tolist()
-        while i < len(values) and j < len(other.hashes):
-            own = places.get(values[i], ())
-            at = own[k] if (k := bisect_left(own, j)) < len(own) else None
-            run = mine.common(i, theirs, at) if at is not None else 0
-            if run:
-                same += int(self.lengths[i:i + run].sum())
-                j = at + run
-            i += max(1, run)
+        mine, theirs = (Counter(zip(f.hashes.tolist(), f.lengths.tolist(), strict=True)) for f in (self, other))
+        same = sum(length * n for (_, length), n in (mine & theirs).items())
         return 2 * same / max(1, int(self.lengths.sum() + other.lengths.sum()))
 
 
