@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,14 +66,24 @@ class PrefixHashes:
 
     def common(self, start: int, other: PrefixHashes, at: int) -> int:
         """How far the sequences agree from ``start`` here and ``at`` there."""
-        low, high = 0, min(self.size - start, other.size - at)
-        while low < high:
-            middle = (low + high + 1) // 2
-            if self.span(start, start + middle) == other.span(at, at + middle):
-                low = middle
-            else:
-                high = middle - 1
-        return low
+        return _longest(min(self.size - start, other.size - at),
+                        lambda n: self.span(start, start + n) == other.span(at, at + n))
+
+    def common_before(self, stop: int, other: PrefixHashes, at: int) -> int:
+        """How far back the sequences agree before ``stop`` here and ``at`` there."""
+        return _longest(min(stop, at), lambda n: self.span(stop - n, stop) == other.span(at - n, at))
+
+
+def _longest(most: int, agrees: Callable[[int], bool]) -> int:
+    """The largest number up to ``most`` that agrees, where all smaller ones do too."""
+    low, high = 0, most
+    while low < high:
+        middle = (low + high + 1) // 2
+        if agrees(middle):
+            low = middle
+        else:
+            high = middle - 1
+    return low
 
 
 def letters(text: str) -> np.ndarray:
@@ -94,6 +104,7 @@ class Fingerprint:
         self.lengths = stops - starts
         self.hashes = hashes.spans(starts, stops)
         self.whole = hashes.span(0, len(codes))
+        self.letters = hashes
 
     def __str__(self) -> str:
         """Hexadecimal: the whole text's hash, then ``length.hash`` of each span."""
@@ -101,13 +112,42 @@ class Fingerprint:
         return ":".join([f"{self.whole[0]:08x}{self.whole[1]:08x}", *spans])
 
     def likeness(self, other: Fingerprint) -> float:
-        """The share of both texts' letters that lies in equal spans, wherever these stand (0 to 1)."""
+        """The share of both texts' letters that agree (0 to 1).
+
+        Equal spans count wherever they stand.  Of the first and the last spans that differ, the
+        letters up to the difference count too, so short and uniform texts, which may be a single
+        span, are compared letter by letter from both ends.
+        """
         if self.whole == other.whole and self.lengths.sum() == other.lengths.sum():
             return 1.0
-        mine, theirs = (Counter(zip(f.hashes.tolist(), f.lengths.tolist(), strict=True)) for f in (self, other))
-        same = sum(length * n for (_, length), n in (mine & theirs).items())
+        mine, theirs = (list(zip(f.hashes.tolist(), f.lengths.tolist(), strict=True)) for f in (self, other))
+        ours, others = Counter(mine), Counter(theirs)
+        shared = ours & others
+        same = sum(length * n for (_, length), n in shared.items()) + self._ends(other, mine, theirs, ours - shared, others - shared)
         return 2 * same / max(1, int(self.lengths.sum() + other.lengths.sum()))
 
+    def _ends(self, other: Fingerprint, mine: list, theirs: list, ours: Counter, others: Counter) -> int:
+        """Equal letters in the first and last spans that differ, if ``ours`` and ``others`` (spans without
+        an equal one in the other text) hold them."""
+        fewest = min(len(mine), len(theirs))
+        i = next((k for k in range(fewest) if mine[k] != theirs[k]), fewest)
+        if i == fewest:
+            return 0
+        back = next((k for k in range(fewest - i) if mine[-1 - k] != theirs[-1 - k]), fewest - i)
+        a, b = len(mine) - 1 - back, len(theirs) - 1 - back
+        start = stop = 0
+        first = bool(ours[mine[i]] and others[theirs[i]])
+        if first:
+            at = int(self.lengths[:i].sum())  # all before is equal
+            start = min(self.letters.common(at, other.letters, at), mine[i][1], theirs[i][1])
+            ours[mine[i]] -= 1
+            others[theirs[i]] -= 1
+        if a >= i and b >= i and (ours[mine[a]] or first and a == i) and (others[theirs[b]] or first and b == i):
+            after = int(self.lengths[a + 1:].sum())
+            stop = min(self.letters.common_before(self.letters.size - after, other.letters, other.letters.size - after),
+                       mine[a][1] - start * (a == i), theirs[b][1] - start * (b == i))
+        return start + stop
+
 
 def edited(text: str, following: str) -> str:
     """``text`` with its last third replaced by as many letters from the start of ``following``."""
