@@ -47,6 +47,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             texts = batch.column(1).to_pylist()
             for first, stop in slices(texts):
                 ids, own = encoder.encode(texts[first:stop])
+                if ids.max(initial=0) >= 1 << 8 * id_bytes:
+                    raise ValueError(f"an id does not fit into {id_bytes} bytes")
                 out.write(ids.astype(f"<u{id_bytes}").tobytes())
                 lengths.append(own)
         if out is None:

@@ -8,6 +8,7 @@ from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cartcast.llm import mixing, packing, sharding, token_files, topk
@@ -63,6 +64,14 @@ def test_token_files_give_back_every_document_in_order(spark):
         at += r.n_tokens
 
 
+def test_token_files_refuse_ids_that_do_not_fit(spark):
+    path, docs = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), _docs(spark).limit(3)
+    with pytest.raises(Exception, match="does not fit into 2 bytes"):
+        token_files.write_token_files(docs, run_dir(spark, "token-test"), path, end_id=70_000)
+    token_files.write_token_files(docs, folder := run_dir(spark, "token-test"), path, end_id=70_000, id_bytes=4)
+    assert all(np.frombuffer(r.ids, "<u4")[-1] == 70_000 for r in token_files.read_token_files(spark, folder).collect())
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = sharding.sharded(_docs(spark), shards=5).collect()
     slots = defaultdict(list)
