@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm import (mixing, packing, personal_data, prefix_hashes, quality, secrets, sharding, simhash,
-                          token_files, topk)
-from cartcast.llm.tables import read_table
+from cartcast.llm import (alignment, mixing, packing, personal_data, pieces, prefix_hashes, quality, secrets, sharding,
+                          simhash, token_files, topk)
+from cartcast.llm.tables import read_table, stored
 from cartcast.session import run_dir
 
 
@@ -102,3 +102,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document."""
     return _span_report(secrets.secret_spans(read_table(spark, folder, "documents")), ("assign", "access", "hex"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids and the text decoded from them, as checksums."""
+    model = _tokenizer("piece_bpe_32k.model")
+    found = pieces.decoded(pieces.encoded(read_table(spark, folder, "documents"), model), model)
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how common their links are in the corpus."""
+    vocabularies = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rows = alignment.aligned(read_table(spark, folder, "documents"), *vocabularies).select(
+        "doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links")
+    return alignment.judged(stored(rows, "alignment-links", "zstd"), *vocabularies).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

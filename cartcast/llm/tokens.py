@@ -11,12 +11,10 @@ from __future__ import annotations
 
 import json
 import re
-import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
-import regex
 
 #: How byte-level vocabularies cut a text into words.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -40,49 +38,100 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class WordTable(dict):
-    """Word -> row number; an unknown word is encoded when it is first asked for.
+class ChunkTable(dict):
+    """Chunk of text -> row number; an unknown chunk is encoded when it is first asked for.
+
+    ``most_chunks`` bounds the memory: a table with more chunks, or with very long ones, starts anew.
+    """
+
+    def __init__(self, most_chunks: int = 1_000_000):
+        super().__init__()
+        self.most_chunks = most_chunks
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.letters_held = 0
+        self.new: list[list[int]] = []
+        self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def encoded(self, chunk: str) -> list[int]:
+        raise NotImplementedError
+
+    def cut(self, text: str) -> list[str | int]:
+        """The text's chunks; a number stands for itself as an id."""
+        raise NotImplementedError
+
+    def __missing__(self, chunk: str | int) -> int:
+        if isinstance(chunk, int):
+            self.new.append([chunk])
+        else:
+            self.new.append(self.encoded(chunk))
+            self.letters_held += len(chunk)
+        self[chunk] = row = len(self)
+        return row
+
+    def rows(self, chunks: list[str | int]) -> np.ndarray:
+        """The chunks' row numbers; ``starts``, ``lengths`` and ``ids`` then cover all of them."""
+        rows = np.fromiter(map(self.__getitem__, chunks), np.int64, len(chunks))
+        if self.new:
+            lengths = np.fromiter(map(len, self.new), np.int64, len(self.new))
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+            self.lengths = np.concatenate([self.lengths, lengths])
+            self.ids = np.concatenate([self.ids, np.array([i for own in self.new for i in own], np.uint32)])
+            self.new = []
+        return rows
+
+    def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and where each text's ids stop."""
+        if len(self) > self.most_chunks or self.letters_held > 50 * self.most_chunks:
+            self.forget()
+        chunks: list[str | int] = []
+        counts = np.zeros(len(texts), np.int64)
+        for i, text in enumerate(texts):
+            own = self.cut(text or "")
+            counts[i] = len(own)
+            chunks += own
+        rows = self.rows(chunks)
+        lengths = self.lengths[rows]
+        ends = np.cumsum(lengths)
+        shift = self.starts[rows] - (ends - lengths)
+        ids = self.ids[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
+        return ids, np.concatenate([[0], ends])[np.cumsum(counts)]
+
+
+class WordTable(ChunkTable):
+    """Words of a ``tokenizers`` vocabulary.
 
     An added token is looked up by its id, so that no word of the same letters is taken for it.
+    With ``added=False`` the strings of added tokens are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, added: bool = True, most_chunks: int = 1_000_000):
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.model = Tokenizer.from_file(path).model
+        super().__init__(most_chunks)
+        whole = Tokenizer.from_file(path)
+        self.model, self.normalizer, self.cutter = whole.model, whole.normalizer, whole.pre_tokenizer
         with open(path, encoding="utf-8") as f:
             settings = json.load(f)
         cut = settings["pre_tokenizer"]
         split = [s["pattern"]["Regex"] for s in cut.get("pretokenizers", []) if s["type"] == "Split"]
-        pattern = split[0] if split else BYTE_LEVEL_WORDS
-        self.words, self.latin_words = regex.compile(pattern), _latin(pattern)
-        self.lowers = settings["normalizer"] is not None
+        self.latin_words = _latin(split[0] if split else BYTE_LEVEL_WORDS)
         self.letters = _byte_letters()
-        added = settings["added_tokens"]
-        if any(t[rule] for t in added for rule in ("single_word", "lstrip", "rstrip", "normalized")):
+        own = settings["added_tokens"] if added else []
+        if any(t[rule] for t in own for rule in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError("added tokens must be matched as they stand, without further rules")
-        self.added = {t["content"]: t["id"] for t in added}
+        self.added = {t["content"]: t["id"] for t in own}
         longest_first = sorted(self.added, key=len, reverse=True)
-        self.added_tokens = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.new: list[list[int]] = []
-        self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-
-    def __missing__(self, word: str | int) -> int:
-        self.new.append([word] if isinstance(word, int) else self.encoded(word))
-        self[word] = row = len(self)
-        return row
+        self.added_tokens = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if own else None
 
-    def encoded(self, word: str) -> list[int]:
-        plain = word.removeprefix(" ")
+    def encoded(self, chunk: str) -> list[int]:
+        plain = chunk.removeprefix(" ")
         if plain.isascii() and plain.isalpha():
-            letters = word.replace(" ", self.letters[0x20])
+            letters = chunk.replace(" ", self.letters[0x20])
         else:
-            letters = word.encode().decode("latin-1").translate(self.letters)
+            letters = chunk.encode().decode("latin-1").translate(self.letters)
         return [t.id for t in self.model.tokenize(letters)]
 
     def cut(self, text: str) -> list[str | int]:
@@ -93,46 +142,22 @@ class WordTable(dict):
         return [word for i, part in enumerate(parts) for word in ([self.added[part]] if i % 2 else self.cut_plain(part))]
 
     def cut_plain(self, text: str) -> list[str]:
-        if self.lowers:
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()  # letter by letter: no final sigma
-        return (self.words if _OTHER.search(text) else self.latin_words).findall(text)
-
-    def rows(self, words: list[str | int]) -> np.ndarray:
-        """The words' row numbers; ``starts``, ``lengths`` and ``ids`` then cover all of them."""
-        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        if self.new:
-            lengths = np.fromiter(map(len, self.new), np.int64, len(self.new))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, np.array([i for own in self.new for i in own], np.uint32)])
-            self.new = []
-        return rows
+        if _OTHER.search(text):  # the library knows which letters its Unicode version has
+            text = self.normalizer.normalize_str(text) if self.normalizer else text
+            return [text[a:b] for _, (a, b) in self.cutter.pre_tokenize_str(text)]
+        return self.latin_words.findall(text.lower() if self.normalizer else text)
 
 
 class TextEncoder:
-    """Encodes texts; ``most_words`` bounds the word table's memory (a full one starts anew)."""
+    """Encodes texts with an end id after each; ``most_words`` bounds the word table's memory."""
 
     def __init__(self, path: str, end_id: int, most_words: int = 1_000_000):
-        self.table = WordTable(path)
+        self.table = WordTable(path, most_chunks=most_words)
         self.end_id = end_id
-        self.most_words = most_words
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, the end id after each text, and each text's number of ids with it."""
-        if len(self.table) > self.most_words:
-            self.table.forget()
-        words: list[str | int] = []
-        counts = np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            own = self.table.cut(text or "")
-            counts[i] = len(own)
-            words += own
-        rows = self.table.rows(words)
-        lengths = self.table.lengths[rows]
-        ends = np.cumsum(lengths)
-        shift = self.table.starts[rows] - (ends - lengths)
-        ids = self.table.ids[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
-        stops = np.concatenate([[0], ends])[np.cumsum(counts)]
+        ids, stops = self.table.encode(texts)
         return np.insert(ids, stops, np.uint32(self.end_id)), np.diff(stops, prepend=0) + 1
 
 
