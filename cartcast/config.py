@@ -22,8 +22,10 @@ class FeatureConfig:
     lags: tuple[int, ...] = (1, 2, 3)
     spans: tuple[int, ...] = (3, 5, 7, 10, 14, 50)
     action_types: tuple[int, ...] = (1, 2, 3, 4, 5, 6)
-    order_type: int = 4
+    browse_type: int = 1
     cart_type: int = 2
+    remove_type: int = 3
+    order_type: int = 4
 
     def feature_days(self, cutoff: int | None = None) -> tuple[int, int]:
         c = self.cutoff if cutoff is None else cutoff

@@ -110,6 +110,16 @@ def clean_actions(
     return out if keep_time else out.drop("time")
 
 
+def typed_actions(raw: DataFrame, config: FeatureConfig = DEFAULT_CONFIG, strict: bool = True) -> DataFrame:
+    """Events of every category: user, product, time, type, and whether they are of the target category."""
+    return raw.select(
+        integer_part("user_id", what="user_id", strict=strict).alias("user_id"),
+        parse_number("sku_id", "bigint", what="sku_id", strict=strict).alias("product_id"),
+        parse_timestamp("time", what="time", strict=strict).alias("time"),
+        parse_code("type", config.action_types, what="action type", strict=strict).alias("utype"),
+        (F.col("cate") == F.lit(str(config.category))).alias("target"))
+
+
 def encode_action_types(actions: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Replaces ``utype`` by one 0/1 column per action type; category and brand stay as they are."""
     flags = one_hot_columns(F.col("utype"), {f"utype_{k}": k for k in config.action_types})

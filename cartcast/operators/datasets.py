@@ -33,7 +33,13 @@ from cartcast.operators.cleaning import (
     clean_users,
     exclude_users,
 )
-from cartcast.operators.features import basic_aggregate, comment_summary, recency_aggregate
+from cartcast.operators.features import (
+    basic_aggregate,
+    comment_summary,
+    pair_daily_totals,
+    recency_aggregate,
+    sliding_recency,
+)
 from cartcast.sources.tables import RawTables
 
 REVIEW_DEFAULTS = {"comment_num": 0, "has_bad_comment": 0, "bad_comment_rate": 0.0}
@@ -134,6 +140,16 @@ def wide_training_set(raw: RawTables, cutoff: int = DEFAULT_CONFIG.cutoff, label
     return wide_sets(raw, [cutoff], config, labelled, as_of, strict, exclude, clean_log).drop("cutoff")
 
 
+def every_cutoff_sets(raw: RawTables, first: int, last: int, config: FeatureConfig = DEFAULT_CONFIG,
+                      clean_log: DataFrame | None = None) -> DataFrame:
+    """The wide labelled sets at all cutoffs from ``first`` to ``last``, tagged by ``cutoff``."""
+    if first > last:
+        raise ValueError(f"the first cutoff {first} lies after the last, {last}")
+    events = _events(raw, [first, last], config, True, True, clean_log)
+    joined = _join_dimensions(sliding_recency(pair_daily_totals(events, config), first, last, config), raw, None, True, ())
+    return joined.select("cutoff", *PAIR, *STATIC_COLUMNS, *config.recency_list_columns(), "label")
+
+
 def basic_training_set(raw: RawTables, cutoff: int = DEFAULT_CONFIG.cutoff, labelled: bool = True,
                        config: FeatureConfig = DEFAULT_CONFIG, as_of: str | None = None,
                        strict: bool = True, exclude: Iterable[int] = (),

@@ -7,11 +7,14 @@ the map side instead of being sorted whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.config import PAIR
-from cartcast.operators.sampling import uniform
+from cartcast.operators.ranking import ranged, running_totals
+from cartcast.operators.sampling import poisson_count, uniform
 
 
 def purchase_recall(scored: DataFrame, prediction: Column | None = None) -> DataFrame:
@@ -140,6 +143,65 @@ def pick_outcomes(picks: DataFrame, truth: DataFrame) -> DataFrame:
         "buyers", "picked_users", "user_hits", "pair_hits", "_s.*")
 
 
+def ranked_picks(scored: DataFrame, products: DataFrame, truth: DataFrame) -> DataFrame:
+    """Each user's best candidate with ``user_hit`` (the user ordered something) and ``pair_hit`` (this product).
+
+    The rows come dealt by range of their ranking (highest probability first, ties to the lowest
+    user id), for :func:`hits_by_length` once they are stored.
+    """
+    picks = best_product_per_user(scored, products, score="probability")
+    bought = truth.select(*PAIR).distinct()
+    buyers = bought.select("user_id").distinct().withColumn("_buyer", F.lit(1))
+    found = picks.join(buyers, "user_id", "left").join(bought.withColumn("_hit", F.lit(1)), PAIR, "left")
+    return ranged(found.select("user_id", "probability", F.coalesce("_buyer", F.lit(0)).alias("user_hit"),
+                               F.coalesce("_hit", F.lit(0)).alias("pair_hit")), [F.desc("probability"), F.asc("user_id")])
+
+
+def hits_by_length(picks: DataFrame, buyers: int) -> DataFrame:
+    """For every length of a stored list of :func:`ranked_picks`: hits so far, and the list's score.
+
+    ``score`` is the mean of the user- and pair-level F with as many picks as users:
+    (user hits + pair hits) / (length + buyers).
+    """
+    totals = running_totals(picks, {"n": F.lit(1), "user_hits": F.col("user_hit"), "pair_hits": F.col("pair_hit")})
+    score = (F.col("user_hits") + F.col("pair_hits")) / (F.col("n") + F.lit(buyers))
+    return totals.select("n", "probability", F.lit(buyers).cast("bigint").alias("buyers"), "user_hits", "pair_hits",
+                         score.alias("score"))
+
+
+def score_confidence(lists: Mapping[str, DataFrame], truth: DataFrame, draws: int = 1000, seed: int = 2) -> DataFrame:
+    """Every measure of two pick lists and of their difference, with the range left open by chance among users.
+
+    One row per list (its name, and ``gain``: the second less the first) and measure; ``low``
+    and ``high`` are the 2.5% and 97.5% points over ``draws`` draws of users with replacement.
+    A draw gives each user a Poisson number of copies with mean 1, hashed from the user's id, so
+    all draws come from one pass and one draw serves both lists.
+    """
+    (first, one), (second, other) = lists.items()
+    counts = ("_picked", "_bought", "_hits")
+    both = _per_user(one, truth).withColumnsRenamed({c: f"{first}{c}" for c in counts}).join(
+        _per_user(other, truth).withColumnsRenamed({c: f"{second}{c}" for c in counts}), "user_id", "full").fillna(0)
+    drawn = both.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
+    copies = F.when(F.col("draw") == 0, F.lit(1)).otherwise(poisson_count(uniform(seed, ["draw", "user_id"]), 1.0))
+
+    def totals(name: str) -> list[Column]:
+        picked, bought, hits = (F.col(f"{name}{c}") for c in counts)
+        values = {"picked_users": picked > 0, "buyers": bought > 0, "users_hit": (picked > 0) & (bought > 0),
+                  "buyers_hit": hits > 0, "picked_pairs": picked, "pairs_hit": hits}
+        return [F.sum(F.col("copies") * v.cast("bigint")).alias(f"{name}_{c}") for c, v in values.items()]
+
+    scored = drawn.withColumn("copies", copies).groupBy("draw").agg(*totals(first), *totals(second)).select(
+        "draw", *[_score_struct(f"{name}_", (0.5, 0.5), (1.0, 1.0)).alias(name) for name in lists])
+    rows = F.array(*[
+        F.struct(F.lit(name).alias("list"), F.lit(m).alias("measure"), value.alias("value"))
+        for m in SCORE_COLUMNS for name, value in (
+            (first, F.col(f"{first}.{m}")), (second, F.col(f"{second}.{m}")), ("gain", F.col(f"{second}.{m}") - F.col(f"{first}.{m}")))])
+    chance = F.percentile(F.when(F.col("draw") > 0, F.col("value")), F.array(F.lit(0.025), F.lit(0.975)))
+    return scored.select("draw", F.inline(rows)).groupBy("list", "measure").agg(
+        F.max(F.when(F.col("draw") == 0, F.col("value"))).alias("value"), chance.alias("range")).select(
+        "list", "measure", "value", F.col("range")[0].alias("low"), F.col("range")[1].alias("high"))
+
+
 def board_of(seed: int = 2) -> Column:
     """Board ``A`` or ``B`` of a user, from a seeded hash of ``user_id`` alone."""
     return F.when(uniform(seed, ["user_id"]) < F.lit(0.5), F.lit("A")).otherwise(F.lit("B"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.config import DEFAULT_CONFIG, PAIR, FeatureConfig
@@ -233,6 +233,42 @@ def basic_aggregate(actions: DataFrame, cutoffs: Sequence[int], config: FeatureC
     return pair_window_aggregate(actions, cutoffs, exprs, config, labelled)
 
 
+def sliding_recency(daily: DataFrame, first: int, last: int, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The recency lists and the label of every pair at every cutoff from ``first`` to ``last``.
+
+    ``daily`` holds the pairs' totals per day (:func:`pair_daily_totals`).  A pair's running
+    totals are laid out day by day, at most one row for each day of the log; a span's count is
+    the running total at its end less the one before its start.  So neither events nor their
+    sums are repeated for each cutoff.
+    """
+    types = config.type_columns()
+    own = daily.where(F.col("day").between(first - config.lookback, last + config.horizon))
+    pairs = own.groupBy(*PAIR).agg(
+        F.map_from_entries(F.collect_list(F.struct("day", F.array(*types)))).alias("counts"), F.min("day").alias("start"))
+    none = F.array(*[F.lit(0).cast("bigint")] * len(types))
+    days = F.transform(F.sequence("start", F.lit(last + config.horizon)), lambda day: F.struct(
+        day.alias("cutoff"), F.coalesce(F.try_element_at("counts", day), none).alias("n")))
+    by_day = Window.partitionBy(*PAIR).orderBy("cutoff")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    running = pairs.select(*PAIR, F.inline(days)).select(
+        *PAIR, "cutoff", F.array(*[F.sum(F.col("n")[i]).over(upto) for i in range(len(types))]).alias("total"))
+
+    # Running totals so many days earlier; none before the pair's first day.
+    offsets = sorted({*config.lags, *(j - 1 for j in config.lags), *(n + 1 for n in config.spans), config.lookback + 1} - {0})
+    earlier = {o: F.coalesce(F.lag("total", o).over(by_day), none).alias(f"total_{o}") for o in offsets}
+    orders = config.action_types.index(config.order_type)
+    bought = F.lead("total", config.horizon).over(by_day)[orders] > F.col("total")[orders]
+    laid = running.select(*PAIR, "cutoff", F.col("total").alias("total_0"), *earlier.values(),
+                          F.when(bought, 1).otherwise(0).alias("label")).where(F.col("cutoff").between(first, last))
+
+    def between(start: int, stop: int) -> Column:
+        return F.array(*[F.col(f"total_{stop}")[i] - F.col(f"total_{start}")[i] for i in range(len(types))])
+
+    active = sum((F.col("total_0")[i] - F.col(f"total_{config.lookback + 1}")[i] for i in range(len(types))), F.lit(0)) > 0
+    return laid.where(active).select("cutoff", *PAIR, *[between(j, j - 1).alias(f"t_{j}") for j in config.lags],
+                                     *[between(n + 1, 0).alias(f"t_l_{n}") for n in config.spans], "label")
+
+
 def lag_day_counts(actions: DataFrame, cutoff: int = DEFAULT_CONFIG.cutoff,
                    config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """``t{k}_{j}`` per pair active in the feature window."""

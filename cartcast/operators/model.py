@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -120,6 +121,18 @@ def score_pairs(model: PurchaseModel, df: DataFrame, threshold: float = 0.5) ->
     )
 
 
+def calibrated(scored: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Adds ``probability``: ``raw`` corrected by the rising step function that fits ``labelled`` best.
+
+    Both have ``raw``; ``labelled`` also has the true labels.  Trees fitted on few of the
+    non-buyers give far too high values, in the right order; corrected ones add up to the
+    expected number of orders.  Rows with equal values are fitted as one with their weight.
+    """
+    values = labelled.groupBy("raw").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
+    fitted = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight", predictionCol="probability").fit(values)
+    return fitted.transform(scored)
+
+
 def predicted_purchases(scored: DataFrame, prediction: Column | None = None) -> DataFrame:
     """Rows predicted to buy."""
     return scored.where(F.col("prediction") == 1 if prediction is None else prediction)
@@ -141,8 +154,10 @@ def out_of_time_experiment(fit_set: DataFrame, eval_set: DataFrame, fraction: fl
     is the same in expectation, and precision is no longer inflated by the
     down-sampled negatives.
     """
+    # The draw depends on the cutoff: pairs in both sets must not be drawn together, or the model is tested on what it has seen.
+    fit_set, eval_set = (df if "cutoff" in df.columns else df.withColumn("cutoff", F.lit(place))
+                         for place, df in enumerate((fit_set, eval_set)))
     fit_rows = rebalance(fit_set, fraction, seed, with_replacement).checkpoint(eager=True)
-    # Its own seed: pairs in both sets must not be drawn together, or the model is tested on what it has seen.
-    eval_rows = rebalance(eval_set, fraction, seed + 1, with_replacement) if rebalance_eval else eval_set
+    eval_rows = rebalance(eval_set, fraction, seed, with_replacement) if rebalance_eval else eval_set
     model = train_classifier(fit_rows, checkpoint=False, **params)
     return purchase_recall(score_pairs(model, eval_rows))

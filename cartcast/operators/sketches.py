@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.config import PAIR
@@ -39,3 +39,25 @@ def events_per_pair_quantiles(actions: DataFrame, quantiles: Sequence[float] = (
     return stats.select(F.explode(F.arrays_zip(qs.alias("q"), values.alias("value"))).alias("_r")).select(
         F.col("_r.q").alias("q"), F.col("_r.value").cast("bigint").alias("value")
     )
+
+
+#: Size of a stored summary (2 to this power registers); counts are then within 2.5% nearly always.
+SUMMARY_BITS = 14
+
+
+def daily_shoppers(actions: DataFrame) -> DataFrame:
+    """``(day, shoppers)``: a sketch of the distinct users of each day, which can be merged with others."""
+    return actions.groupBy("day").agg(F.hll_sketch_agg("user_id", F.lit(SUMMARY_BITS)).alias("shoppers"))
+
+
+def range_distinct_shoppers(summaries: DataFrame) -> DataFrame:
+    """Distinct users of every range of days that have a summary, from the summaries alone.
+
+    From each first day on, one more day's summary is merged at a time.
+    """
+    days = summaries.select("day").distinct().agg(F.array_sort(F.collect_list("day"))).scalar()
+    upto = F.slice(days, F.lit(1), F.array_position(days, F.col("day")).cast("int"))
+    ranges = summaries.select("day", "shoppers", F.explode(upto).alias("first_day"))
+    onwards = Window.partitionBy("first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    merged = F.hll_union_agg("shoppers").over(onwards)
+    return ranges.select("first_day", F.col("day").alias("last_day"), F.hll_sketch_estimate(merged).alias("shoppers"))

@@ -29,12 +29,15 @@ WRITERS: dict[str, Callable[..., DataFrame]] = {
     "out-of-time-split": jobs.out_of_time_split,
     "forecast-submission": jobs.forecast_submission,
     "forecast-backtest": jobs.forecast_backtest,
+    "every-cutoff-training-sets": jobs.every_cutoff_training_sets,
 }
 STREAMS: dict[str, Callable[..., DataFrame]] = {
     "ingest-actions": streaming.incremental_action_ingest,
     "stream-daily-type-matrix": streaming.streaming_daily_type_matrix,
     "stream-pair-totals": streaming.streaming_pair_totals,
     "stream-pair-daily-totals": streaming.streaming_pair_daily_totals,
+    "stream-open-carts": streaming.streaming_open_carts,
+    "stream-daily-shoppers": streaming.streaming_daily_shoppers,
 }
 # Jobs whose result is a report: written to ``--output`` if given.
 REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -89,6 +92,16 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "conversion-by-attribute": jobs.conversion_by_attribute,
     "order-journeys": jobs.order_journeys,
     "feature-screening": jobs.feature_screening,
+    "browsing-sessions": jobs.browsing_sessions,
+    "daily-purchase-funnel": jobs.daily_purchase_funnel,
+    "cart-to-order-wait": jobs.cart_to_order_wait,
+    "pair-context-features": jobs.pair_context_features,
+    "suggested-products": jobs.suggested_products,
+    "range-distinct-shoppers": jobs.range_distinct_shoppers,
+    "pick-list-length": jobs.pick_list_length,
+    "pick-list-confidence": jobs.pick_list_confidence,
+    "calibrated-probabilities": jobs.calibrated_probabilities,
+    "compact-open-carts": streaming.compact_open_carts,
     "compact-pair-totals": streaming.compact_pair_totals,
     "compact-pair-daily-totals": streaming.compact_pair_daily_totals,
 }
@@ -98,7 +111,6 @@ def _list_of(kind: Callable) -> Callable[[str], list]:
     return lambda text: [kind(part) for part in text.split(",")]
 
 
-
 # Option name -> (type, help); each job takes the options its function accepts.
 OPTIONS = {
     "cutoff": (int, "cutoff day (day 1 is the origin date)"),
@@ -130,6 +142,14 @@ OPTIONS = {
     "cutoffs": (_list_of(int), "cutoff days, comma-separated"),
     "weights": (_list_of(float), "weights of the user-level and pair-level F, comma-separated"),
     "betas": (_list_of(float), "F coefficients b at user and pair level, comma-separated"),
+    "first_cutoff": (int, "first cutoff of the range"),
+    "last_cutoff": (int, "last cutoff of the range"),
+    "calibration_cutoff": (int, "cutoff whose labels correct the probabilities"),
+    "gap_minutes": (int, "longest pause within a visit"),
+    "cart_hours": (int, "longest time from browsing to cart"),
+    "order_hours": (int, "longest time from cart to order"),
+    "draws": (int, "draws of users behind the ranges of chance"),
+    "revised": (str, "the later pick list, in either format"),
     "clean_log": (str, "stored day-partitioned clean log to read events from instead of the raw log"),
 }
 

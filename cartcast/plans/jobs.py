@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from cartcast.config import DEFAULT_CONFIG, PAIR
 from cartcast.operators import (cleaning, datasets, evaluation, features, journeys, model, profiling, sampling,
-                                screening, sketches)
+                                screening, sketches, suggestions)
+from cartcast.schemas import PROFILED_TABLES
 from cartcast.session import run_dir
 from cartcast.sources.sinks import read_dataset, read_submission, write_dataset, write_submission
 from cartcast.sources.tables import RawTables, TablesOnDemand, load_raw_tables, publish_views
+from cartcast.streaming.jobs import shopper_summaries
 
 CFG = DEFAULT_CONFIG
 FIT_CUTOFF = 96
@@ -219,6 +221,18 @@ def out_of_time_split(spark: SparkSession, source_dir: str, fit_cutoff: int = FI
     return stored.select("cutoff", *[c for c in stored.columns if c != "cutoff"])
 
 
+def every_cutoff_training_sets(spark: SparkSession, source_dir: str, first_cutoff: int = 81, last_cutoff: int = CFG.cutoff,
+                               output: str | None = None, clean_log: str | None = None) -> DataFrame:
+    """Writes the wide training sets of all cutoffs in a range (``output/cutoff=<c>``) and returns them.
+
+    One cutoff's label window holds few orders; a model that learns from many sees more buyers.
+    """
+    path = _out(spark, output, "every_cutoff_training_sets")
+    sets = datasets.every_cutoff_sets(_raw(spark, source_dir), first_cutoff, last_cutoff, CFG, _clean_log(spark, clean_log))
+    write_dataset(sets, path, partition_by=["cutoff"])
+    return read_dataset(spark, path, sets.schema).select(*sets.columns)
+
+
 def _stored_wide_set(spark: SparkSession, source_dir: str, training_set: str | None, cutoff: int = CFG.cutoff) -> DataFrame:
     if training_set is not None:
         return read_dataset(spark, training_set)
@@ -267,7 +281,7 @@ def publish_clean_views(spark: SparkSession, source_dir: str, cutoff: int = CFG.
 # ---------------------------------------------------------------- profiling
 def _profiled(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     raw = _raw(spark, source_dir)
-    return {k: v for k, v in raw.as_dict().items() if k != "submitted_picks"}
+    return {name: getattr(raw, name) for name in PROFILED_TABLES}
 
 
 def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -345,6 +359,47 @@ def conversion_by_attribute(spark: SparkSession, source_dir: str) -> DataFrame:
                                             cleaning.clean_products(raw.catalogue), CFG)
 
 
+def browsing_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits: runs of a shopper's events, of every category, without a longer pause than ``gap_minutes``."""
+    return journeys.browsing_sessions(cleaning.typed_actions(_raw(spark, source_dir).action_log, CFG), gap_minutes, CFG)
+
+
+def daily_purchase_funnel(spark: SparkSession, source_dir: str, cart_hours: int = 24, order_hours: int = 120) -> DataFrame:
+    """Per day: pairs browsed, then added to the cart in time, then ordered in time without a removal between."""
+    return journeys.daily_purchase_funnel(_events(spark, source_dir), cart_hours, order_hours, CFG)
+
+
+def cart_to_order_wait(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days pass from cart add to order, with carts still open at the log's end as unfinished."""
+    return journeys.cart_to_order_wait(_events(spark, source_dir), CFG)
+
+
+def pair_context_features(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff) -> DataFrame:
+    """Each active pair among what else the shopper looks at and how others take to the product."""
+    products = cleaning.clean_products(_raw(spark, source_dir).catalogue)
+    return journeys.pair_context_features(_events(spark, source_dir, _feature_days(cutoff, True)), products, cutoff, CFG)
+
+
+def suggested_products(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff, k: int = 10) -> DataFrame:
+    """Candidates that a shopper has not touched but similar shoppers have, and whether the shopper then orders them."""
+    products = cleaning.clean_products(_raw(spark, source_dir).catalogue)
+    events = _events(spark, source_dir, _feature_days(cutoff, True))
+    return suggestions.suggested_products(events, products, cutoff, k, CFG)
+
+
+def range_distinct_shoppers(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Distinct shoppers of every range of days, from one stored summary per day.
+
+    ``output`` may hold summaries already, such as those that ``stream-daily-shoppers`` keeps
+    up to date; then the log is not read.
+    """
+    table = shopper_summaries(spark, output or f"{run_dir(spark, 'daily_shoppers')}/table")
+    table.create()
+    if table.read().isEmpty():
+        table.write(sketches.daily_shoppers(_events(spark, source_dir)), 0)
+    return sketches.range_distinct_shoppers(table.read())
+
+
 def order_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
     """What preceded each order: first contact, last cart add, activity and the reviews then visible."""
     raw = _raw(spark, source_dir)
@@ -368,11 +423,22 @@ def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.assemble_features(build_wide_training_set(spark, source_dir))
 
 
-def _split_sets(spark: SparkSession, source_dir: str, first: int, second: int) -> tuple[DataFrame, DataFrame]:
-    """Wide sets at two cutoffs from one pass over the log, each read back from its own table."""
+def _wide_sets(spark: SparkSession, source_dir: str, *cutoffs: int) -> dict[int, DataFrame]:
+    """Wide sets at several cutoffs from one pass over the log, each read back from its own part of the table.
+
+    They keep their ``cutoff``, so that a pair in several sets is sampled independently in each.
+    """
     path = run_dir(spark, "wide_sets")
-    both = out_of_time_split(spark, source_dir, first, second, output=path)
-    return both.where(F.col("cutoff") == first).drop("cutoff"), both.where(F.col("cutoff") == second).drop("cutoff")
+    sets = datasets.wide_sets(_raw(spark, source_dir), sorted(set(cutoffs)), CFG)
+    write_dataset(sets, path, partition_by=["cutoff"])
+    stored = read_dataset(spark, path, sets.schema)
+    return {c: stored.where(F.col("cutoff") == c) for c in cutoffs}
+
+
+def _split_sets(spark: SparkSession, source_dir: str, first: int, second: int) -> tuple[DataFrame, DataFrame]:
+    datasets.check_out_of_time(first, second, CFG)
+    sets = _wide_sets(spark, source_dir, first, second)
+    return sets[first], sets[second]
 
 
 def feature_screening(spark: SparkSession, source_dir: str, fit_cutoff: int = FIT_CUTOFF,
@@ -430,14 +496,14 @@ def forecast_submission(spark: SparkSession, source_dir: str, output: str | None
     lies after the log, so its label column is dropped before scoring.
     """
     path = _out(spark, output, "forecast_submission")
-    write_submission(_forecast(spark, source_dir, fit_cutoff, forecast_cutoff, fraction, seed), path)
+    sets = _split_sets(spark, source_dir, fit_cutoff, forecast_cutoff)
+    write_submission(_forecast(spark, source_dir, *sets, fraction, seed), path)
     return read_submission(spark, path)
 
 
-def _forecast(spark: SparkSession, source_dir: str, fit_cutoff: int, forecast_cutoff: int, fraction: float,
+def _forecast(spark: SparkSession, source_dir: str, fit_set: DataFrame, forecast_set: DataFrame, fraction: float,
               seed: int) -> DataFrame:
     """One picked candidate product per predicted buyer."""
-    fit_set, forecast_set = _split_sets(spark, source_dir, fit_cutoff, forecast_cutoff)
     scored = model.score_pairs(_fit(fit_set, fraction, seed), forecast_set.drop("label"))
     products = cleaning.clean_products(_raw(spark, source_dir).catalogue)
     picks = evaluation.best_product_per_user(model.predicted_purchases(scored), products, score="probability")
@@ -449,17 +515,49 @@ def forecast_backtest(spark: SparkSession, source_dir: str, output: str | None =
     """Replays the forecast at past cutoffs and scores each pick list against the orders that followed.
 
     The model for cutoff c is fitted at c minus the label horizon, so its labels end where the
-    scored ones begin.  Each pick list is written as CSV to ``output/cutoff=<c>``.
+    scored ones begin.  All sets come from one pass over the log.  Each pick list is written as
+    CSV to ``output/cutoff=<c>``.
     """
-    path, scores = _out(spark, output, "forecast_backtest"), []
+    path, scores, cutoffs = _out(spark, output, "forecast_backtest"), [], list(cutoffs)
+    sets = _wide_sets(spark, source_dir, *[c - CFG.horizon for c in cutoffs], *cutoffs)
     for cutoff in cutoffs:
         picks = f"{path}/cutoff={cutoff}"
-        write_submission(_forecast(spark, source_dir, cutoff - CFG.horizon, cutoff, fraction, seed), picks)
+        write_submission(_forecast(spark, source_dir, sets[cutoff - CFG.horizon], sets[cutoff], fraction, seed), picks)
         outcome = evaluation.pick_outcomes(read_submission(spark, picks), _truth(spark, source_dir, cutoff))
         scores.append(outcome.select(F.lit(cutoff).alias("cutoff"), "*"))
     return reduce(DataFrame.unionByName, scores)
 
 
+def calibrated_probabilities(spark: SparkSession, source_dir: str, fit_cutoff: int = 91, calibration_cutoff: int = 96,
+                             eval_cutoff: int = CFG.cutoff, fraction: float = 0.01, seed: int = 2) -> DataFrame:
+    """Purchase probabilities corrected on a later cutoff, so that they add up to expected orders."""
+    sets = _wide_sets(spark, source_dir, fit_cutoff, calibration_cutoff, eval_cutoff)
+    fitted, path = _fit(sets[fit_cutoff], fraction, seed), run_dir(spark, "raw_probabilities")
+    scored = reduce(DataFrame.unionByName, [
+        model.score_pairs(fitted, sets[c]).select(F.lit(c).alias("cutoff"), *PAIR, F.col("probability").alias("raw"), "label")
+        for c in (calibration_cutoff, eval_cutoff)])
+    write_dataset(scored, path)
+    stored = read_dataset(spark, path, scored.schema)
+    found = model.calibrated(stored, stored.where(F.col("cutoff") == calibration_cutoff))
+    return found.select("cutoff", *PAIR, "raw", "probability", "label")
+
+
+def pick_list_length(spark: SparkSession, source_dir: str, fit_cutoff: int = FIT_CUTOFF, eval_cutoff: int = CFG.cutoff,
+                     fraction: float = 0.01, seed: int = 2) -> DataFrame:
+    """Scores every length of the ranked pick list, to find how many predicted buyers to submit.
+
+    A probability above one half says little about the best length, since the trees are
+    fitted on few of the users who do not buy.
+    """
+    raw = _raw(spark, source_dir)
+    truth = _truth(spark, raw, eval_cutoff)
+    picks = evaluation.ranked_picks(score_pairs(spark, raw, fit_cutoff, eval_cutoff, fraction, seed),
+                                    cleaning.clean_products(raw.catalogue), truth)
+    path = run_dir(spark, "ranked_picks")
+    write_dataset(picks, path)
+    return evaluation.hits_by_length(read_dataset(spark, path), truth.select("user_id").distinct().count())
+
+
 # ---------------------------------------------------------------- evaluation
 def _stand_in_score(wide: DataFrame) -> DataFrame:
     """Cart adds on the last four days (``t2_l_3``) as a fixed, checkable score."""
@@ -507,6 +605,15 @@ def submission_score(spark: SparkSession, source_dir: str, picks: str | None = N
     return evaluation.submission_score(_picks(spark, source_dir, picks), _truth(spark, source_dir, cutoff), weights, betas)
 
 
+def pick_list_confidence(spark: SparkSession, source_dir: str, revised: str | None = None, picks: str | None = None,
+                         cutoff: int = CFG.cutoff, draws: int = 1000, seed: int = 2) -> DataFrame:
+    """Whether the revised pick list really beats the submitted one: each measure with its range of chance."""
+    raw = _raw(spark, source_dir)
+    lists = {"submitted": _picks(spark, raw, picks),
+             "revised": raw.revised_picks if revised is None else _picks(spark, raw, revised)}
+    return evaluation.score_confidence(lists, _truth(spark, raw, cutoff), draws, seed)
+
+
 def leaderboard_split(spark: SparkSession, source_dir: str, cutoff: int = CFG.cutoff, seed: int = 2) -> DataFrame:
     """The true buyers after the cutoff split into boards A and B by a seeded hash."""
     return evaluation.leaderboard_split(_truth(spark, source_dir, cutoff), seed)

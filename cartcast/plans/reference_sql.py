@@ -477,6 +477,84 @@ SELECT feature, {", ".join(
     f"CAST(SUM(n1_{c} * (below_{c} - n0_{c} / 2)) / NULLIF(SUM(n0_{c}) * SUM(n1_{c}), 0) AS DOUBLE) AS auc_{c}" for c in (96, 101))},
   MAX(ABS(share_96 - share_101)) AS drift FROM summed GROUP BY feature"""
 
+EVERY_CUTOFF_TRAINING_SETS_SQL = _wide_sql(list(range(81, 102)), cutoff_column=True)
+
+STREAMING_OPEN_CARTS_SQL = f"""WITH {_EVENTS}
+SELECT user_id, product_id, MIN(time) AS in_cart_since, MAX(time) AS last_added FROM events a
+WHERE utype = 2 AND NOT EXISTS (SELECT 1 FROM events b WHERE b.user_id = a.user_id AND b.product_id = a.product_id
+                                AND b.utype IN (3, 4) AND b.time >= a.time)
+GROUP BY user_id, product_id"""
+
+BROWSING_SESSIONS_SQL = """WITH log AS (
+  SELECT CAST(split_part(user_id, '.', 1) AS BIGINT) AS user_id, CAST(time AS TIMESTAMP) AS time, sku_id, cate, type FROM action_log),
+marked AS (SELECT *, CASE WHEN time - LAG(time) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+           FROM log WINDOW w AS (PARTITION BY user_id ORDER BY time)),
+visits AS (SELECT *, SUM(opens) OVER (PARTITION BY user_id ORDER BY time) AS visit FROM marked)
+SELECT user_id, MIN(time) AS session_start, MAX(time) AS session_end, COUNT(*) AS events, COUNT(DISTINCT sku_id) AS products,
+  COUNT(*) FILTER (WHERE cate = '8') AS target_events, COUNT(*) FILTER (WHERE cate = '8' AND type = '2') AS cart_adds,
+  COUNT(*) FILTER (WHERE cate = '8' AND type = '4') AS orders
+FROM visits GROUP BY user_id, visit"""
+
+DAILY_PURCHASE_FUNNEL_SQL = f"""WITH {_EVENTS},
+leads AS (
+  SELECT DISTINCT a.user_id, a.product_id, a.time, EXISTS (
+    SELECT 1 FROM events o WHERE o.user_id = a.user_id AND o.product_id = a.product_id AND o.utype = 4
+      AND o.time > a.time AND o.time <= a.time + INTERVAL 120 HOUR AND NOT EXISTS (
+        SELECT 1 FROM events r WHERE r.user_id = a.user_id AND r.product_id = a.product_id AND r.utype = 3
+          AND r.time >= a.time AND r.time < o.time)) AS ordered
+  FROM events a WHERE a.utype = 2),
+starts AS (
+  SELECT b.user_id, b.product_id, b.day, BOOL_OR(l.time IS NOT NULL) AS carted, BOOL_OR(COALESCE(l.ordered, FALSE)) AS ordered
+  FROM events b LEFT JOIN leads l ON l.user_id = b.user_id AND l.product_id = b.product_id
+    AND l.time > b.time AND l.time <= b.time + INTERVAL 24 HOUR
+  WHERE b.utype = 1 GROUP BY ALL)
+SELECT day, COUNT(*) AS browsed, COUNT(*) FILTER (WHERE carted) AS carted, COUNT(*) FILTER (WHERE ordered) AS ordered
+FROM starts GROUP BY day"""
+
+CART_TO_ORDER_WAIT_SQL = f"""WITH {_EVENTS},
+carts AS (SELECT user_id, product_id, MIN(time) AS time, MIN(day) AS day FROM events WHERE utype = 2 GROUP BY ALL),
+waits AS (
+  SELECT c.user_id, c.product_id, MIN(o.day) IS NOT NULL AS done,
+         COALESCE(MIN(o.day), (SELECT MAX(day) FROM events)) - MIN(c.day) AS wait
+  FROM carts c LEFT JOIN events o ON o.user_id = c.user_id AND o.product_id = c.product_id AND o.utype = 4 AND o.time >= c.time
+  GROUP BY c.user_id, c.product_id),
+days AS (SELECT CAST(UNNEST(range(0, (SELECT MAX(wait) FROM waits) + 1)) AS INTEGER) AS wait_days),
+counts AS (SELECT wait_days, (SELECT COUNT(*) FROM waits WHERE wait >= wait_days) AS waiting,
+                  (SELECT COUNT(*) FROM waits WHERE wait = wait_days AND done) AS ordered FROM days)
+SELECT wait_days, waiting, ordered, PRODUCT(1 - ordered / waiting) OVER (ORDER BY wait_days) AS still_waiting FROM counts"""
+
+PAIR_CONTEXT_FEATURES_SQL = f"""WITH {_EVENTS}, {_PRODUCTS},
+pairs AS (SELECT e.user_id, e.product_id, ANY_VALUE(p.brand) AS brand, COUNT(*) AS events, MAX(e.day) AS latest,
+                 BOOL_OR(e.utype = 4) AS bought
+          FROM events e LEFT JOIN products p ON p.product_id = e.product_id WHERE e.day BETWEEN 51 AND 101 GROUP BY ALL)
+SELECT user_id, product_id, events,
+  CAST(SUM(events) OVER (PARTITION BY user_id) AS BIGINT) AS user_events, COUNT(*) OVER (PARTITION BY user_id) AS user_products,
+  RANK() OVER (PARTITION BY user_id ORDER BY events DESC) AS position,
+  CAST(CASE WHEN brand IS NOT NULL THEN SUM(events) OVER (PARTITION BY user_id, brand) END AS BIGINT) AS brand_events,
+  COUNT(*) OVER (PARTITION BY product_id) AS product_users,
+  COUNT(*) FILTER (WHERE bought) OVER (PARTITION BY product_id) AS product_buyers,
+  CAST(101 - latest AS INTEGER) AS idle_days,
+  CAST((user_id, product_id) IN (SELECT (user_id, product_id) FROM events WHERE utype = 4 AND day BETWEEN 102 AND 106) AS INTEGER) AS label
+FROM pairs"""
+
+SUGGESTED_PRODUCTS_SQL = f"""WITH {_EVENTS},
+touches AS (SELECT DISTINCT user_id, product_id FROM events WHERE day BETWEEN 51 AND 101),
+users AS (SELECT product_id, COUNT(*) AS n FROM touches GROUP BY ALL),
+alike AS (
+  SELECT a.product_id AS p, b.product_id AS q, ANY_VALUE(v.n) AS n, COUNT(*) / (ANY_VALUE(u.n) + ANY_VALUE(v.n) - COUNT(*)) AS likeness
+  FROM touches a JOIN touches b ON a.user_id = b.user_id AND a.product_id <> b.product_id
+  JOIN users u ON u.product_id = a.product_id JOIN users v ON v.product_id = b.product_id
+  GROUP BY a.product_id, b.product_id HAVING COUNT(*) >= 2),
+scored AS (
+  SELECT t.user_id, a.q AS product_id, MAX(a.likeness) AS score, ANY_VALUE(a.n) AS n FROM touches t JOIN alike a ON a.p = t.product_id
+  WHERE a.q IN (SELECT sku_id FROM catalogue) GROUP BY ALL),
+ranked AS (
+  SELECT s.*, CAST(ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY score DESC, n DESC, product_id) AS INTEGER) AS position
+  FROM scored s ANTI JOIN touches t ON t.user_id = s.user_id AND t.product_id = s.product_id)
+SELECT user_id, product_id, position, score,
+  CAST((user_id, product_id) IN (SELECT (user_id, product_id) FROM events WHERE utype = 4 AND day BETWEEN 102 AND 106) AS INTEGER) AS label
+FROM ranked WHERE position <= 10"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_actions": CLEAN_ACTIONS_SQL,
     "incremental_action_ingest": INCREMENTAL_ACTION_INGEST_SQL,
@@ -532,4 +610,11 @@ REFERENCE_SQL: dict[str, str] = {
     "conversion_by_attribute": CONVERSION_BY_ATTRIBUTE_SQL,
     "order_journeys": ORDER_JOURNEYS_SQL,
     "feature_screening": FEATURE_SCREENING_SQL,
+    "every_cutoff_training_sets": EVERY_CUTOFF_TRAINING_SETS_SQL,
+    "streaming_open_carts": STREAMING_OPEN_CARTS_SQL,
+    "browsing_sessions": BROWSING_SESSIONS_SQL,
+    "daily_purchase_funnel": DAILY_PURCHASE_FUNNEL_SQL,
+    "cart_to_order_wait": CART_TO_ORDER_WAIT_SQL,
+    "pair_context_features": PAIR_CONTEXT_FEATURES_SQL,
+    "suggested_products": SUGGESTED_PRODUCTS_SQL,
 }

@@ -36,6 +36,7 @@ RAW_SCHEMAS = {
     "catalogue": CATALOGUE,
     "review_snapshots": REVIEW_SNAPSHOTS,
     "submitted_picks": SUBMITTED_PICKS,
+    "revised_picks": SUBMITTED_PICKS,
 }
 PROFILED_TABLES = ("action_log", "shoppers", "catalogue", "review_snapshots")
 

@@ -83,6 +83,10 @@ class TablesOnDemand:
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self._openers}
 
+    def replaced(self, **tables: DataFrame) -> TablesOnDemand:
+        """The same tables with some exchanged for others."""
+        return TablesOnDemand(self._openers | {name: lambda table=table: table for name, table in tables.items()})
+
 
 def load_raw_tables(spark: SparkSession, source_dir: str | None = None, fmt: str = "parquet",
                     locations: Mapping[str, str] | None = None, picks: bool = True) -> TablesOnDemand:
@@ -103,8 +107,8 @@ def load_raw_tables(spark: SparkSession, source_dir: str | None = None, fmt: str
         return lambda: read_table(spark, path(name), RAW_SCHEMAS[name], fmt)
 
     names = ["action_log", "shoppers", "catalogue", "review_snapshots"]
-    if picks and (source_dir is not None or (locations and "submitted_picks" in locations)):
-        names.append("submitted_picks")
+    if picks:
+        names += [n for n in ("submitted_picks", "revised_picks") if source_dir is not None or n in (locations or {})]
     return TablesOnDemand({name: opener(name) for name in names})
 
 

@@ -13,16 +13,20 @@ dropped: no watermark is set, so every late row updates its own event day.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType, TimestampNTZType
 
 from cartcast.config import DEFAULT_CONFIG, PAIR, FeatureConfig
 from cartcast.operators.cleaning import CLEAN_ACTION_COLUMNS, clean_actions
 from cartcast.operators.features import type_count_exprs
+from cartcast.operators.sketches import daily_shoppers
 from cartcast.schemas import ACTION_LOG
 from cartcast.session import run_dir
-from cartcast.streaming.tables import LatestRowTable, MergedTable, SummedTable
+from cartcast.streaming.tables import CartTable, LatestRowTable, MergedTable, SketchTable, SummedTable
 
 LOG_FILES = "action_log.parquet"
 
@@ -47,6 +51,24 @@ def _paths(spark: SparkSession, name: str, output: str | None, checkpoint: str |
     return output, checkpoint or f"{output.rstrip('/')}/_checkpoint"
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside keep their state in RocksDB, on disk, instead of in executor memory.
+
+    A stream that goes on from a checkpoint keeps the store it began with.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _run(writer, processing_time: str | None = None) -> None:
     """Processes everything available and stops; or, given an interval such as
     ``'1 minute'``, starts a continuing query (see ``spark.streams``) and returns
@@ -124,8 +146,9 @@ def streaming_pair_totals(spark: SparkSession, landing_dir: str, output: str | N
     table.create()
     events = clean_actions(log_stream(spark, landing_dir, pattern, max_files_per_trigger), config, keep_time=False)
     counts = events.groupBy(*PAIR).agg(*type_count_exprs(config))
-    _run(counts.writeStream.outputMode("update").option("checkpointLocation", ck)
-         .foreachBatch(lambda batch, batch_id: table.write(batch, batch_id)), processing_time)
+    with _state_on_disk(spark):
+        _run(counts.writeStream.outputMode("update").option("checkpointLocation", ck)
+             .foreachBatch(lambda batch, batch_id: table.write(batch, batch_id)), processing_time)
     return table.read().select(*PAIR, *config.type_columns())
 
 
@@ -147,6 +170,71 @@ def streaming_pair_daily_totals(spark: SparkSession, landing_dir: str, output: s
     return table.read().select(*PAIR, "day", *config.type_columns())
 
 
+def streaming_open_carts(spark: SparkSession, landing_dir: str, output: str | None = None,
+                         checkpoint: str | None = None, pattern: str = LOG_FILES,
+                         max_files_per_trigger: int | None = None,
+                         config: FeatureConfig = DEFAULT_CONFIG, processing_time: str | None = None) -> DataFrame:
+    """Products that lie in shoppers' carts: added, and since then neither removed nor ordered.
+
+    Each slice appends its cart times; what lies in a cart follows from all of them, in
+    whatever order they came.  An add in the second of a removal or order counts as before it.
+    """
+    out, ck = _paths(spark, "streaming_open_carts", output, checkpoint)
+    table = _cart_table(spark, out)
+    table.create()
+    events = clean_actions(log_stream(spark, landing_dir, pattern, max_files_per_trigger), config)
+    empties = F.col("utype").isin(config.remove_type, config.order_type)
+    times = events.where(empties | (F.col("utype") == config.cart_type)).select(
+        *PAIR, F.when(~empties, F.col("time")).alias("added"), F.when(empties, F.col("time")).alias("emptied"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            table.write(table.pruned(kept), batch_id)
+        finally:
+            kept.unpersist()
+
+    _run(times.writeStream.outputMode("append").option("checkpointLocation", ck).foreachBatch(merge), processing_time)
+    return _open_carts(table)
+
+
+def _cart_table(spark: SparkSession, root: str) -> CartTable:
+    times = [StructField(c, TimestampNTZType(), True) for c in ("added", "emptied")]
+    return CartTable(spark, root, StructType([*[StructField(c, LongType(), True) for c in PAIR], *times]), PAIR)
+
+
+def _open_carts(table: CartTable) -> DataFrame:
+    return table.read().where("added is not null").groupBy(*PAIR).agg(
+        F.min("added").alias("in_cart_since"), F.max("added").alias("last_added"))
+
+
+def compact_open_carts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Folds the cart times written so far, dropping all that can no longer matter; returns the open carts."""
+    table = _cart_table(spark, table_dir)
+    table.compact()
+    return _open_carts(table)
+
+
+def shopper_summaries(spark: SparkSession, root: str) -> SketchTable:
+    """The table of daily summaries of distinct shoppers; late events only add to their own days."""
+    schema = StructType([StructField("day", IntegerType(), True), StructField("shoppers", BinaryType(), True)])
+    return SketchTable(spark, root, schema, ["day"])
+
+
+def streaming_daily_shoppers(spark: SparkSession, landing_dir: str, output: str | None = None,
+                             checkpoint: str | None = None, pattern: str = LOG_FILES,
+                             max_files_per_trigger: int | None = None,
+                             config: FeatureConfig = DEFAULT_CONFIG, processing_time: str | None = None) -> DataFrame:
+    """Keeps one mergeable summary of distinct shoppers per day; returns the summaries."""
+    out, ck = _paths(spark, "streaming_daily_shoppers", output, checkpoint)
+    table = shopper_summaries(spark, out)
+    table.create()
+    events = clean_actions(log_stream(spark, landing_dir, pattern, max_files_per_trigger), config)
+    _run(events.select("day", "user_id").writeStream.outputMode("append").option("checkpointLocation", ck)
+         .foreachBatch(lambda batch, batch_id: table.write(daily_shoppers(batch), batch_id)), processing_time)
+    return table.read()
+
+
 def compact_pair_totals(spark: SparkSession, table_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Folds the running pair totals written so far into one row per pair; returns the totals."""
     table = _pair_table(spark, table_dir, config)

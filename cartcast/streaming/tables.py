@@ -11,7 +11,8 @@ with ``_`` are invisible to readers of the table.
 
 ``LatestRowTable``: keyed rows where each batch appends the keys it changed,
 read back as the latest row per key.  ``SummedTable``: counts that each batch
-adds to.  Both can be compacted, which keeps reading them cheap.
+adds to.  ``CartTable`` and ``SketchTable`` merge cart times and distinct counts in the same
+way.  All of them can be compacted, which keeps reading them cheap.
 """
 
 from __future__ import annotations
@@ -170,6 +171,32 @@ class LatestRowTable:
         return latest.select(*self.keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
+class CartTable(LatestRowTable):
+    """Per pair the times of cart adds that nothing has emptied yet, and the time when it was last emptied.
+
+    Rows hold either ``added`` or ``emptied``.  Batches may come in any order: a late removal
+    takes away the adds before it, and a late add counts if no removal follows it.
+    """
+
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        return self.pruned(stored)
+
+    def pruned(self, rows: DataFrame) -> DataFrame:
+        """Only what can still matter: adds later than the last removal or order, and that one's time."""
+        emptied = rows.groupBy(*self.keys).agg(F.max("emptied").alias("emptied"))
+        adds = rows.where("added is not null").select(*self.keys, "added").distinct().join(emptied, self.keys)
+        left = adds.where("emptied is null or added > emptied").select(*self.keys, "added", F.lit(None).cast("timestamp_ntz").alias("emptied"))
+        return left.unionByName(emptied.where("emptied is not null").withColumn("added", F.lit(None).cast("timestamp_ntz")))
+
+
+class SketchTable(LatestRowTable):
+    """Sketches of distinct values keyed by ``keys``: a batch adds its own, and a read merges them."""
+
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        return stored.groupBy(*self.keys).agg(*[F.hll_union_agg(v).alias(v) for v in values])
+
+
 class SummedTable(LatestRowTable):
     """Counts keyed by ``keys`` where each micro-batch supplies what it adds; a read sums them up.
 

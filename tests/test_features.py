@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter, defaultdict
-from dataclasses import replace
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -118,8 +117,8 @@ def test_events_after_cutoff_never_change_features(spark):
 
 def test_results_do_not_depend_on_partitioning(spark, sf0001):
     raw = load_raw_tables(spark, sf0001)
-    one = datasets.wide_training_set(replace(raw, action_log=raw.action_log.coalesce(1)))
-    many = datasets.wide_training_set(replace(raw, action_log=raw.action_log.repartition(7)))
+    one = datasets.wide_training_set(raw.replaced(action_log=raw.action_log.coalesce(1)))
+    many = datasets.wide_training_set(raw.replaced(action_log=raw.action_log.repartition(7)))
     assert_same_rows(one.collect(), many.collect())
 
 

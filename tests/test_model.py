@@ -68,7 +68,7 @@ def test_forecast_submission_laws(spark, sf001, scratch):
     picks = jobs.forecast_submission(spark, sf001, output=out)
     rows = picks.collect()
     users = [r.user_id for r in rows]
-    assert len(users) == len(set(users))
+    assert users and len(users) == len(set(users))
     candidates = {r.sku_id for r in load_raw_tables(spark, sf001).catalogue.collect()}
     assert all(r.sku_id in candidates for r in rows)
     forecast = {(r.user_id, r.product_id) for r in jobs.forecast_feature_set(spark, sf001).collect()}

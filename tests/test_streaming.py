@@ -176,3 +176,32 @@ def test_compaction_survives_interruption_and_replay(spark, scratch):
         assert sorted(map(tuple, table.read().collect())) == want
         table.compact()
         assert sorted(map(tuple, table.read().collect())) == want
+
+
+def test_open_carts_do_not_depend_on_arrival(spark, scratch, sf0001):
+    """Slices in order, backwards, and with every row twice give the same carts, also across restarts and compactions."""
+    import random
+
+    import pyarrow as pa
+
+    random.seed(1)
+    # A made-up log of few pairs, so that adds, removals and orders often meet, also within one second.
+    rows = [{"user_id": f"{random.randint(1, 9)}.0", "sku_id": random.randint(1, 4), "model_id": "", "cate": "8", "brand": "3",
+             "time": f"2016-03-0{random.randint(1, 9)} 10:00:0{random.randint(0, 1)}", "type": random.choice("122346")} for _ in range(150)]
+    want = set()
+    for key in {(r["user_id"], r["sku_id"]) for r in rows}:
+        own = [r for r in rows if (r["user_id"], r["sku_id"]) == key]
+        emptied = max((r["time"] for r in own if r["type"] in "34"), default="")
+        adds = [r["time"] for r in own if r["type"] == "2" and r["time"] > emptied]
+        if adds:
+            want.add((int(key[0][0]), key[1], min(adds), max(adds)))
+    slices = [rows[i:i + 30] for i in range(0, 150, 30)]
+    for case, parts in enumerate((slices, slices[::-1], [s + s for s in slices])):
+        landing, table = os.path.join(scratch, f"landing{case}"), os.path.join(scratch, f"carts{case}")
+        os.makedirs(landing)
+        for i, part in enumerate(parts):
+            pq.write_table(pa.Table.from_pylist(part), os.path.join(landing, f"log-{i}.parquet"))
+            got = streaming.streaming_open_carts(spark, landing, output=table, pattern="log-*.parquet")
+            if i == 2:
+                streaming.compact_open_carts(spark, table)
+        assert {(r.user_id, r.product_id, str(r.in_cart_since), str(r.last_added)) for r in got.collect()} == want and want
