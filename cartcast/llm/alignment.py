@@ -70,7 +70,7 @@ def token_sizes(words: str, pieces: str) -> tuple[np.ndarray, np.ndarray]:
 class Aligner:
     """A byte-level ``tokenizers`` vocabulary (A) and a SentencePiece one (B)."""
 
-    def __init__(self, words: str, pieces: str, most_chunks: int = 400_000):
+    def __init__(self, words: str, pieces: str, most_chunks: int = 700_000):
         self.a, self.b = WordTable(words, added=False, most_chunks=most_chunks), PieceTable(pieces, most_chunks)
         if self.a.normalizer:
             raise ValueError("the byte-level vocabulary must not change the texts")
