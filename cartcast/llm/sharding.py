@@ -2,15 +2,17 @@
 
 Balanced label propagation: documents with the same text are linked.  In each round a join
 tells every linked document in which shard most of its neighbours are, and it moves there as
-far as that shard has room or gives up as many rows itself.  Texts that take up much of a shard
-are laid out first, each in as few shards as it needs.  Documents are moved in small batches of
+far as that shard has room or gives up as many rows itself.  Texts with more copies than a shard
+has rows are laid out first, each in as few shards as it needs.  Documents are moved in small batches of
 copies (same text, same hash of doc_id), so a text that fills several shards is a few hundred
-rows here, not one row for each copy.  Unlinked documents are indifferent: they give way at the
-end, when every shard gets its exact number of rows.
+rows here, not one row for each copy.  When rounds mend little more, the texts that are still
+split, or stand in a shard that is too full, are laid whole into the room that is left.  Unlinked
+documents are indifferent: they give way at the end, when every shard gets its exact number of rows.
 """
 
 from __future__ import annotations
 
+import itertools
 from functools import reduce
 
 import numpy as np
@@ -62,10 +64,11 @@ def _accepted(wanted: np.ndarray, room: np.ndarray) -> np.ndarray:
     return flow / np.maximum(wanted, 1)
 
 
-def _propagated(batches: DataFrame, quota: list[int], rounds: int) -> DataFrame:
-    """Moves linked batches (text, batch, n, shard) until no round finds any worth moving."""
+def _propagated(batches: DataFrame, quota: list[int]) -> DataFrame:
+    """Moves linked batches (text, batch, n, shard) until a round leaves nearly as many rows apart as the one before."""
+    apart = None
     shards = len(quota)
-    for turn in range(rounds):
+    for turn in itertools.count():
         tally = batches.groupBy(*TEXT, "shard").agg(F.sum("n").alias("near"))
         # All copies of a text see the same best shard.  Ties fall anew in each round, so that moves
         # that found no counterpart may find one the other way round.
@@ -77,8 +80,9 @@ def _propagated(batches: DataFrame, quota: list[int], rounds: int) -> DataFrame:
             moves[r["shard"], r["to"]] = r["n"]
         held = moves.sum(1)
         np.fill_diagonal(moves, 0)
-        if not moves.any():
+        if not moves.any() or apart is not None and moves.sum() > 0.9 * apart:
             break
+        apart = moves.sum()
         share = _accepted(moves, np.array(quota) - held)
         draw = F.pmod(F.xxhash64(F.lit(turn), "text_hash"), F.lit(1 << 20)) / F.lit(float(1 << 20))
         accepted = draw < _lookup(share.ravel().tolist(), F.col("shard") * shards + F.col("to"))
@@ -87,11 +91,52 @@ def _propagated(batches: DataFrame, quota: list[int], rounds: int) -> DataFrame:
     return batches
 
 
-def sharded(docs: DataFrame, shards: int = 16, rounds: int | None = None, batches_per_text: int = 256) -> DataFrame:
+def _cut(linked: DataFrame, ranges: list[tuple]) -> DataFrame:
+    """Deals the batches of some texts to shards by ranges of their copies, as :func:`_laid_out` gives them."""
+    table = linked.sparkSession.createDataFrame(
+        ranges, ", ".join(f"{c} bigint" for c in [*TEXT, "first", "stop"]) + ", to int")
+    earlier = Window.partitionBy(*TEXT).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    middle = F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.floor(F.col("n") / 2)
+    return linked.join(table.select(*TEXT).distinct(), TEXT, "left_semi").withColumn("middle", middle).join(table, TEXT).where(
+        "middle >= first and middle < stop").select(*TEXT, "batch", F.col("to").alias("shard"))
+
+
+def _settled(batches: DataFrame, room: list[int]) -> DataFrame:
+    """Leaves texts that are whole where they are, as far as there is room, and lays all others whole into the rest.
+
+    The others stand in one line over the free room of all shards, by running totals.  Only
+    those that lie across the border of two shards, fewer than there are shards, are placed by
+    the driver: whole if any shard has the room, else cut.
+    """
+    shards, buckets = len(room), buckets_of(batches.sparkSession)
+    texts = stored(batches.groupBy(*TEXT).agg(F.sum("n").alias("copies"), F.min("shard").alias("home"), F.max("shard").alias("other"))
+                   .withColumn("bucket", F.pmod(F.xxhash64("text_hash"), F.lit(buckets))), "sharding-texts")
+    order = [F.col(c) for c in TEXT]
+    whole = numbered(texts.where("home = other"), ["home"], "bucket", order, "rank", {"before": "copies"})
+    kept = stored(whole.where(F.col("before") + F.col("copies") <= _lookup(room, F.col("home"))).select(*TEXT, "home", "copies"),
+                  "sharding-kept")
+    free = list(room)
+    for r in kept.groupBy("home").agg(F.sum("copies").alias("n")).collect():
+        free[r["home"]] -= r["n"]
+    rest = stored(texts.join(kept, TEXT, "left_anti").select(*TEXT, "copies", "bucket", F.lit(0).alias("line")), "sharding-rest")
+    placed = numbered(rest, ["line"], "bucket", order, "rank", {"start": "copies"})
+    ends = [sum(free[:s + 1]) for s in range(shards)]
+    shard = F.size(F.filter(F.array(*map(F.lit, ends[:-1])), lambda end: end <= F.col("start")))
+    placed = placed.withColumn("home", shard).withColumn("across", F.col("start") + F.col("copies") > _lookup(ends, F.col("home")))
+    placed = stored(placed.select(*TEXT, "copies", "home", "across"), "sharding-line")
+    for r in placed.where("not across").groupBy("home").agg(F.sum("copies").alias("n")).collect():
+        free[r["home"]] -= r["n"]
+    across = [((r["text_hash"], r["text_crc32"], r["size"]), r["copies"]) for r in placed.where("across").collect()]
+    found = kept.select(*TEXT, "home").union(placed.where("not across").select(*TEXT, "home"))
+    return batches.join(found, TEXT).select(*TEXT, "batch", F.col("home").alias("shard")).union(_cut(batches, _laid_out(across, free)))
+
+
+def sharded(docs: DataFrame, shards: int = 16, batches_per_text: int = 256) -> DataFrame:
     """Puts every document into a shard; the shards' row counts differ by one at most.
 
     Returns doc_id, size (UTF-8 bytes of the text plus one; a null text has none), text_crc32,
-    shard and slot (0, 1, ... within the shard).  Null and empty texts count as equal.
+    shard and slot (0, 1, ... within the shard).  Null and empty texts count as equal, repeated
+    rows as copies of one another, and an empty table gives an empty one.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = stored(docs.select(
@@ -106,23 +151,18 @@ def sharded(docs: DataFrame, shards: int = 16, rounds: int | None = None, batche
     copied = rows.groupBy(*TEXT).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     linked = stored(counted.join(copied, TEXT), "sharding-linked")
 
-    # At most 64 texts a shard are large, so the driver can lay them out.
-    large = F.col("copies") >= max(2, min(quota) // 64)
+    # Fewer texts than shards have more copies than a shard has rows.
+    large = F.col("copies") > min(quota)
     sizes = [((r["text_hash"], r["text_crc32"], r["size"]), r["copies"])
              for r in linked.where(large).select(*TEXT, "copies").distinct().collect()]
     free = list(quota)
-    ranges = docs.sparkSession.createDataFrame(
-        _laid_out(sizes, free), ", ".join(f"{c} bigint" for c in [*TEXT, "first", "stop"]) + ", shard int")
-    earlier = Window.partitionBy(*TEXT).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    middle = F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.floor(F.col("n") / 2)
-    laid = linked.where(large).withColumn("middle", middle).join(ranges, TEXT).where("middle >= first and middle < stop")
+    laid = _cut(linked.where(large), _laid_out(sizes, free))
 
     # The others start at random where the large ones have left room.
     place = F.pmod(F.xxhash64("text_hash", "batch", F.lit(1)), F.lit(max(1, sum(free))))
     ends = F.array(*[F.lit(sum(free[:s + 1])) for s in range(shards - 1)])
     small = linked.where(~large).select(*TEXT, "batch", "n", F.size(F.filter(ends, lambda end: end <= place)).alias("shard"))
-    settled = _propagated(small, free, rounds or 2 * shards).select(*TEXT, "batch", "shard", F.lit(1).alias("kind"))
-    settled = settled.union(laid.select(*TEXT, "batch", "shard", F.lit(0)))
+    settled = _settled(_propagated(small, free), free).withColumn("kind", F.lit(1)).union(laid.withColumn("kind", F.lit(0)))
 
     # Rows are numbered by kind: those beyond a shard's quota are unlinked ones if it has any, then whole small groups.
     buckets = buckets_of(docs.sparkSession)

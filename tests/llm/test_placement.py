@@ -89,7 +89,9 @@ def test_shards_are_even_and_keep_copies_together(spark):
 def test_copies_meet_where_every_row_has_one(spark):
     pairs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 10_000).alias("text"))
     few = spark.range(6_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 3).alias("text"))
-    for docs, texts, most in ((pairs, 10_000, 10_100), (few, 3, 3 * 8)):
+    mixed = spark.range(1000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.least(F.col("id"), F.lit(400) + F.col("id") % 90)).alias("text"))
+    # Every text that fits into a shard stays whole, in a large table as in a small one.
+    for docs, texts, most in ((pairs, 10_000, 10_000), (few, 3, 3 * 8), (mixed, 490, 490)):
         found = sharding.sharded(docs, shards=16).groupBy("text_crc32", "shard").count().collect()
         sizes = defaultdict(int)
         for r in found:
