@@ -68,17 +68,17 @@ def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, exponent:
           seed: int = 1, copy: str | None = None) -> DataFrame:
     """The corpus resampled to its target weights, in a globally shuffled order.
 
-    Keeps the columns of ``docs``; with ``copy``, a column of that name numbers a document's
-    copies from 0.  Rows with equal doc_ids are drawn alike.  Order: rows are dealt to
+    Keeps the columns of ``docs``; with ``copy``, a column of that name (lengthened if ``docs``
+    has it already) numbers a document's copies from 0.  Rows with equal doc_ids are drawn alike.  Order: rows are dealt to
     partitions by a hash and sorted by it inside them, so written files are a random cut.
     """
     # Stored, so that Spark knows the rates' true size and broadcasts them only if they are few.
     rates = stored(repetition_rates(docs, weights, exponent, epochs), "mixing-rates")
-    rate, number, place = unused(docs, "rate"), copy or unused(docs, "copy"), unused(docs, "place")
-    rates = rates.withColumnsRenamed({"source": f"{rate}_source", "rate": rate})
-    joined = docs.join(rates, F.col("source").eqNullSafe(F.col(f"{rate}_source")))
+    rate, number, place, of = (unused(docs, name) for name in ("rate", copy or "copy", "place", "rate_source"))
+    rates = rates.withColumnsRenamed({"source": of, "rate": rate})
+    joined = docs.join(rates, F.col("source").eqNullSafe(F.col(of)))
     count = poisson(F.col(rate), F.lit(seed), F.col("doc_id"))
     copies = joined.withColumn(place, count).where(F.col(place) > 0).withColumn(
         number, F.explode(F.sequence(F.lit(0), F.col(place) - 1)))
     shuffled = copies.withColumn(place, F.xxhash64(F.lit(seed + 1), "doc_id", number)).repartition(place)
-    return shuffled.sortWithinPartitions(place).select(*docs.columns, *([copy] if copy else []))
+    return shuffled.sortWithinPartitions(place).select(*docs.columns, *([number] if copy else []))

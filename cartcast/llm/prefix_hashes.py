@@ -4,7 +4,9 @@ One pass over a sequence gives its prefix sums of ``value * BASE**position`` mod
 primes.  From them the hash of any span follows in constant time, so spans can be compared
 without reading them, and the longest common extension of two places is found by binary
 search.  A fingerprint cuts a text where the hash of the letters just before says so and
-lists the spans' lengths and hashes; two fingerprints are compared by the spans they share.
+lists the spans' lengths and hashes.  It also holds two digits of the hash up to fixed places,
+counted from the start and from the end, so that short and uniform texts, which may be a single
+span, can be compared too.  Two stored fingerprints suffice to tell how alike their texts are.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -90,63 +93,79 @@ def letters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
+@lru_cache(maxsize=4096)
+def fixed_places(size: int) -> np.ndarray:
+    """1, 2, 3, ... up to 32, and then in steps of a sixteenth, up to ``size``."""
+    found, at = [], 1
+    while at <= size:
+        found.append(at)
+        at += 1 if at < 32 else at // 16
+    return np.array(found, np.int64)
+
+
+_PLACES = fixed_places(1 << 40)
+
+
+def _agreed(a: str, b: str) -> int:
+    """The last fixed place up to which all digits agree (two for each place); 0 if the first ones differ."""
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b))) // 2
+    return int(_PLACES[same - 1]) if same else 0
+
+
 class Fingerprint:
-    """The lengths and hashes of a text's spans, and the hash of the whole text."""
+    """What is stored of a text: its whole hash, digits at fixed places from both ends, and its spans."""
+
+    def __init__(self, whole: str, start: str, end: str, lengths: list[int], hashes: list[int]):
+        self.whole, self.start, self.end, self.lengths, self.hashes = whole, start, end, lengths, hashes
+        self.size = sum(lengths)
 
-    def __init__(self, text: str):
+    @classmethod
+    def of(cls, text: str) -> Fingerprint:
         codes = letters(text)
-        hashes = PrefixHashes(codes)
-        ends = np.arange(WINDOW, len(codes))
+        size, hashes = len(codes), PrefixHashes(codes)
+        ends = np.arange(WINDOW, size)
         cuts = ends[hashes.spans(ends - WINDOW, ends) % np.uint64(SPAN) == 0]
-        starts, stops = np.append(0, cuts), np.append(cuts, len(codes))
-        if not len(codes):
-            starts = stops = np.zeros(0, np.int64)
-        self.lengths = stops - starts
-        self.hashes = hashes.spans(starts, stops)
-        self.whole = hashes.span(0, len(codes))
-        self.letters = hashes
+        starts, stops = (np.append(0, cuts), np.append(cuts, size)) if size else (np.zeros(0, np.int64),) * 2
+        places, none = fixed_places(size), np.zeros(1, np.int64)
+        digits = [hashes.spans(a, b) % np.uint64(256)
+                  for a, b in ((none.repeat(len(places)), places), (size - places, (none + size).repeat(len(places))))]
+        start, end = (d.astype(np.uint8).tobytes().hex() for d in digits)
+        first, second = hashes.span(0, size)
+        return cls(f"{first:08x}{second:08x}", start, end, (stops - starts).tolist(), hashes.spans(starts, stops).tolist())
+
+    @classmethod
+    def read(cls, stored: str) -> Fingerprint:
+        whole, start, end, *spans = stored.split(":")
+        parts = [span.split(".") for span in spans]
+        return cls(whole, start, end, [int(n, 16) for n, _ in parts], [int(h, 16) for _, h in parts])
 
     def __str__(self) -> str:
-        """Hexadecimal: the whole text's hash, then ``length.hash`` of each span."""
-        spans = [f"{n:x}.{h:x}" for n, h in zip(self.lengths.tolist(), self.hashes.tolist(), strict=True)]
-        return ":".join([f"{self.whole[0]:08x}{self.whole[1]:08x}", *spans])
+        """Hexadecimal, by colons: the whole hash, the digits from the start and from the end, then ``length.hash`` of each span."""
+        return ":".join([self.whole, self.start, self.end,
+                         *(f"{n:x}.{h:x}" for n, h in zip(self.lengths, self.hashes, strict=True))])
 
     def likeness(self, other: Fingerprint) -> float:
-        """The share of both texts' letters that agree (0 to 1).
+        """The share of both texts' letters that agree (0 to 1), as far as the fingerprints tell.
 
-        Equal spans count wherever they stand.  Of the first and the last spans that differ, the
-        letters up to the difference count too, so short and uniform texts, which may be a single
-        span, are compared letter by letter from both ends.
+        The letters that agree from the start and from the end count, and equal spans between
+        them wherever they stand.
         """
-        if self.whole == other.whole and self.lengths.sum() == other.lengths.sum():
+        if self.whole == other.whole and self.size == other.size:
             return 1.0
-        mine, theirs = (list(zip(f.hashes.tolist(), f.lengths.tolist(), strict=True)) for f in (self, other))
-        ours, others = Counter(mine), Counter(theirs)
-        shared = ours & others
-        same = sum(length * n for (_, length), n in shared.items()) + self._ends(other, mine, theirs, ours - shared, others - shared)
-        return 2 * same / max(1, int(self.lengths.sum() + other.lengths.sum()))
-
-    def _ends(self, other: Fingerprint, mine: list, theirs: list, ours: Counter, others: Counter) -> int:
-        """Equal letters in the first and last spans that differ, if ``ours`` and ``others`` (spans without
-        an equal one in the other text) hold them."""
-        fewest = min(len(mine), len(theirs))
-        i = next((k for k in range(fewest) if mine[k] != theirs[k]), fewest)
-        if i == fewest:
-            return 0
-        back = next((k for k in range(fewest - i) if mine[-1 - k] != theirs[-1 - k]), fewest - i)
-        a, b = len(mine) - 1 - back, len(theirs) - 1 - back
-        start = stop = 0
-        first = bool(ours[mine[i]] and others[theirs[i]])
-        if first:
-            at = int(self.lengths[:i].sum())  # all before is equal
-            start = min(self.letters.common(at, other.letters, at), mine[i][1], theirs[i][1])
-            ours[mine[i]] -= 1
-            others[theirs[i]] -= 1
-        if a >= i and b >= i and (ours[mine[a]] or first and a == i) and (others[theirs[b]] or first and b == i):
-            after = int(self.lengths[a + 1:].sum())
-            stop = min(self.letters.common_before(self.letters.size - after, other.letters, other.letters.size - after),
-                       mine[a][1] - start * (a == i), theirs[b][1] - start * (b == i))
-        return start + stop
+        shorter = min(self.size, other.size)
+        start = min(_agreed(self.start, other.start), shorter)
+        end = min(_agreed(self.end, other.end), shorter - start)
+        between = self._between(start, end) & other._between(start, end)
+        return 2 * (start + end + sum(length * n for (length, _), n in between.items())) / (self.size + other.size)
+
+    def _between(self, start: int, end: int) -> Counter:
+        """The spans that lie wholly behind the first ``start`` letters and before the last ``end``."""
+        found, at = Counter(), 0
+        for length, value in zip(self.lengths, self.hashes, strict=True):
+            if at >= start and at + length <= self.size - end:
+                found[length, value] += 1
+            at += length
+        return found
 
 
 def edited(text: str, following: str) -> str:
@@ -164,13 +183,13 @@ def _compared(doc_ids: list, texts: list[str], following: list[str]) -> list[tup
 
     def of(text: str) -> Fingerprint:
         if text not in prints:
-            prints[text] = Fingerprint(text)
+            prints[text] = Fingerprint.of(text)
         return prints[text]
 
     rows = []
     for doc_id, text, after in zip(doc_ids, texts, following, strict=True):
         changed = edited(text, after)
-        mine, new = of(text), Fingerprint(changed)
+        mine, new = of(text), Fingerprint.of(changed)
         rows.append((doc_id, len(text), hashlib.sha256(changed.encode()).hexdigest(), str(mine), str(new),
                      mine.likeness(new), mine.likeness(of(after))))
         prints = {after: prints[after]} if after in prints else {}
@@ -190,7 +209,8 @@ def compared_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprints every text and compares it with its edited form and with the next document.
 
     "Next" goes down the doc_ids and from the smallest back to the largest; a single document
-    is its own next.  Null texts count as empty, null doc_ids come last.  The texts are sorted
+    is its own next.  Rows that share a doc_id follow each other by text, null texts count as
+    empty, and null doc_ids come last.  The texts are sorted
     across the cluster once; only each partition's first and last text are compared afterwards.
     """
 
@@ -212,19 +232,21 @@ def compared_with_next(docs: DataFrame) -> DataFrame:
             yield _batch([], [(*held, 1)])
 
     rows = (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-            .repartitionByRange(F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"))
-            .mapInArrow(compare, f"{ROW}, text string, edge int"))
+            .repartitionByRange(F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"), "text")
+            .mapInArrow(compare, f"{ROW}, text string, edge int").withColumn("part", F.spark_partition_id()))
     rows = stored(rows, "prefix-hashes", "zstd")
-    # Two texts from each partition: each last one's next is the first of the partition after it.
-    edges = rows.where("edge is not null").select("doc_id", "text", "edge")
-    down = Window.orderBy(F.desc("doc_id"), "edge")
-    first = edges.where("edge = 0").orderBy(F.desc("doc_id")).select("text").first()
-    pairs = edges.withColumn("after", F.coalesce(F.lead("text").over(down), F.lit(first[0] if first else "")))
+    # Each partition's last text is followed by the first one of the next partition that has rows.
+    edges = rows.where("edge is not null").select("doc_id", "text", "edge", "part")
+    parts = edges.where("edge = 0").select("part")
+    following = parts.select("part", F.coalesce(F.lead("part").over(Window.orderBy("part")), parts.agg(F.min("part")).scalar())
+                             .alias("next_part"))
+    firsts = edges.where("edge = 0").select(F.col("part").alias("next_part"), F.col("text").alias("after"))
+    pairs = edges.where("edge = 1").join(following, "part").join(firsts, "next_part")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _batch(_compared(*(c.to_pylist() for c in batch.columns)), [])
 
     names = [c.split()[0] for c in ROW.split(", ")]
-    last = pairs.where("edge = 1").select("doc_id", "text", "after").mapInArrow(finish, f"{ROW}, text string, edge int")
+    last = pairs.select("doc_id", "text", "after").mapInArrow(finish, f"{ROW}, text string, edge int")
     return rows.where("edge is null").select(*names).union(last.select(*names))

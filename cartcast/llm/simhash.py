@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.components import components
-from cartcast.llm.tables import stored
+from cartcast.llm.tables import stored, unused
 
 BITS = 64
 
@@ -43,16 +43,16 @@ def fingerprint(text: str | None, shingle: int, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id and fingerprint (the 64 bits as a signed bigint) of every whole text."""
+    """doc_id, fingerprint (the 64 bits as a signed bigint) and text_hash of every whole text."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64)), batch.column(2)],
+                                             names=["doc_id", "fingerprint", "text_hash"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        hashed, "doc_id bigint, fingerprint bigint")
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("text")).mapInArrow(
+        hashed, "doc_id bigint, fingerprint bigint, text_hash bigint")
 
 
 class Forest:
@@ -180,10 +180,11 @@ def near_links(prints: DataFrame, most_bits: int, most_in_subtree: int = 200_000
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
-    """doc_id, fingerprint (bigint) and component_id: the smallest doc_id reachable by links.
+    """doc_id, fingerprint (bigint), text_hash, component_id (the smallest doc_id reachable by links) and root.
 
     Texts without words share fingerprint 0 and are linked like any others.  Null texts count
-    as empty.  Rows that share a doc_id share a component if their texts are alike.
+    as empty.  Rows that share a doc_id share a component if their texts are alike.  ``root``
+    is one fingerprint for each component.
     """
     prints = stored(fingerprints(docs, shingle), "simhash-prints")
     classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "simhash-classes")
@@ -191,15 +192,30 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> Da
     rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint"))
     smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    reached = stored(rooted.join(smallest, "root").select("fingerprint", "component_id"), "simhash-components")
-    return prints.join(reached, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    reached = stored(rooted.join(smallest, "root").select("fingerprint", "component_id", "root"), "simhash-components")
+    return prints.join(reached, "fingerprint").select("doc_id", "fingerprint", "text_hash", "component_id", "root")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each component, with all its columns.
+    """Keeps one row of each component, with all its columns: the smallest doc_id's, nulls last.
 
-    Rows that share a doc_id are one document and stay or go together.
+    A doc_id with several texts may keep several rows, if they belong to different components.
     """
-    found = near_duplicates(docs, shingle, most_bits)
-    dropped = stored(found.where("doc_id != component_id").select("doc_id"), "simhash-dropped")
-    return docs.join(dropped, "doc_id", "left_anti")
+    found = near_duplicates(docs, shingle, most_bits).groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("times"))
+    found = stored(found, "simhash-rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash"))
+    chosen = found.groupBy("root").agg(first.alias("first")).select(
+        "root", F.col("first.doc_id").alias("own_id"), F.col("first.text_hash").alias("own_hash"))
+    stays = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash"))
+    judged = stored(found.join(chosen, "root").select("doc_id", "text_hash", stays.alias("stays"), "times"), "simhash-judged")
+
+    own_id, own_hash = unused(docs, "own_id"), unused(docs, "own_hash")
+
+    def among(rows: DataFrame, how: str) -> DataFrame:
+        keys = rows.select(F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_hash))
+        return docs.join(keys, (F.xxhash64(F.col("text").cast("string")) == F.col(own_hash))
+                         & F.col("doc_id").cast("bigint").eqNullSafe(F.col(own_id)), how)
+
+    once = among(judged.where("not stays or times > 1"), "left_anti")
+    repeated = among(judged.where("stays and times > 1"), "left_semi")
+    return once.union(repeated.dropDuplicates(["doc_id", "text"]))
