@@ -234,7 +234,11 @@ def compared_with_next(docs: DataFrame) -> DataFrame:
     rows = (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
             .repartitionByRange(F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"), "text")
             .mapInArrow(compare, f"{ROW}, text string, edge int").withColumn("part", F.spark_partition_id()))
-    rows = stored(rows, "prefix-hashes", "zstd")
+    # A text and its edited form share most spans, which compresses well where both stand side by side.
+    both = F.concat_ws("|", "fingerprint", "edited_fingerprint").alias("both")
+    rows = stored(rows.select(*[c for c in rows.columns if not c.endswith("fingerprint")], both), "prefix-hashes", "zstd")
+    rows = rows.withColumns({"fingerprint": F.split_part("both", F.lit("|"), F.lit(1)),
+                             "edited_fingerprint": F.split_part("both", F.lit("|"), F.lit(2))})
     # Each partition's last text is followed by the first one of the next partition that has rows.
     edges = rows.where("edge is not null").select("doc_id", "text", "edge", "part")
     parts = edges.where("edge = 0").select("part")
