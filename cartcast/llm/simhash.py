@@ -207,7 +207,9 @@ def one_of_each(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFr
     chosen = found.groupBy("root").agg(first.alias("first")).select(
         "root", F.col("first.doc_id").alias("own_id"), F.col("first.text_hash").alias("own_hash"))
     stays = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash"))
-    judged = stored(found.join(chosen, "root").select("doc_id", "text_hash", stays.alias("stays"), "times"), "simhash-judged")
+    # Only rows that go or are repeated are looked up in the documents, by a table as small as they are few.
+    concerned = stored(found.join(chosen, "root").select("doc_id", "text_hash", stays.alias("stays"), "times")
+                       .where("not stays or times > 1"), "simhash-concerned")
 
     own_id, own_hash = unused(docs, "own_id"), unused(docs, "own_hash")
 
@@ -216,6 +218,5 @@ def one_of_each(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFr
         return docs.join(keys, (F.xxhash64(F.col("text").cast("string")) == F.col(own_hash))
                          & F.col("doc_id").cast("bigint").eqNullSafe(F.col(own_id)), how)
 
-    once = among(judged.where("not stays or times > 1"), "left_anti")
-    repeated = among(judged.where("stays and times > 1"), "left_semi")
+    once, repeated = among(concerned, "left_anti"), among(concerned.where("stays"), "left_semi")
     return once.union(repeated.dropDuplicates(["doc_id", "text"]))
