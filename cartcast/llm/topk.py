@@ -76,8 +76,9 @@ def top_k(table: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, ve
     vectors = stored(integer_vectors(table, vector, scale).dropDuplicates(["id"]).withColumn("low", F.lit(0).cast("bigint")),
                      "topk-vectors")
     largest = F.max(F.array_max(F.transform("v", F.abs)) * F.array_max(F.transform("v", F.abs)) * F.size("v"))
-    bound = int(vectors.agg(largest).first()[0] or 0)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bound, rows = vectors.agg(F.coalesce(largest, F.lit(0)), F.count("*")).first()
+    # Every part gets a copy of the queries, so there are no more parts than full candidate blocks.
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, -(-rows // candidate_rows)))
     candidates = stored(_blocks(vectors, candidate_rows).select(
         F.col("ids").alias("their_ids"), F.col("vectors").alias("their_vectors"), "size",
         F.pmod(F.xxhash64("ids"), F.lit(parts)).alias("part")), "topk-candidates")
@@ -95,7 +96,8 @@ def top_k(table: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, ve
                     columns = measure(np.frombuffer(row["lows"], "<i8"), *_products(row))
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
-        return blocks.join(candidates, ["size", "part"]).mapInArrow(run, ", ".join(f"{n} bigint" for n in names))
+        # Merged, never broadcast: the copied query blocks are far larger than Spark's estimate of them.
+        return blocks.hint("merge").join(candidates, ["size", "part"]).mapInArrow(run, ", ".join(f"{n} bigint" for n in names))
 
     width = 2 * bound + 1
     while width > 1:

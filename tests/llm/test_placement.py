@@ -129,3 +129,9 @@ def test_top_k_is_that_of_a_full_sort(spark):
         best = sorted((-int(good[q] @ v), i) for i, v in good.items() if i != q)[:10]
         assert [found[q, n + 1] for n in range(10)] == [(i, -s) for s, i in best]
     assert topk.top_k(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_copied_query_blocks_are_never_broadcast(spark):
+    table = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.col("id") % 7, F.col("id") % 5).alias("embedding"))
+    plan = topk.top_k(table, F.col("vec_id") % 100 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
