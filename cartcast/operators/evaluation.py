@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.config import PAIR
+from cartcast.operators.dealing import dealt
 from cartcast.operators.ranking import ranged, running_totals
 from cartcast.operators.sampling import poisson_count, uniform
 
@@ -175,14 +176,17 @@ def score_confidence(lists: Mapping[str, DataFrame], truth: DataFrame, draws: in
     One row per list (its name, and ``gain``: the second less the first) and measure; ``low``
     and ``high`` are the 2.5% and 97.5% points over ``draws`` draws of users with replacement.
     A draw gives each user a Poisson number of copies with mean 1, hashed from the user's id, so
-    all draws come from one pass and one draw serves both lists.
+    all draws come from one pass and one draw serves both lists.  The users are few bytes but each
+    has a thousand draws, so they are dealt to all tasks by number, not by size.
     """
     (first, one), (second, other) = lists.items()
     counts = ("_picked", "_bought", "_hits")
     both = _per_user(one, truth).withColumnsRenamed({c: f"{first}{c}" for c in counts}).join(
         _per_user(other, truth).withColumnsRenamed({c: f"{second}{c}" for c in counts}), "user_id", "full").fillna(0)
-    drawn = both.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
-    copies = F.when(F.col("draw") == 0, F.lit(1)).otherwise(poisson_count(uniform(seed, ["draw", "user_id"]), 1.0))
+    drawn = dealt(both, "user_id").withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
+    # A column of its own, so that it is hashed once and not for every threshold.
+    drawn = drawn.withColumn("chance", uniform(seed, ["draw", "user_id"]))
+    copies = F.when(F.col("draw") == 0, F.lit(1)).otherwise(poisson_count(F.col("chance"), 1.0))
 
     def totals(name: str) -> list[Column]:
         picked, bought, hits = (F.col(f"{name}{c}") for c in counts)
