@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.config import DEFAULT_CONFIG, PAIR, FeatureConfig
+from cartcast.operators.dealing import dealt
 
 _SECONDS_PER_DAY = 86400
 
@@ -178,7 +179,10 @@ def _active_expr(cutoff: Column) -> Column:
 
 
 def _with_cutoffs(actions: DataFrame, cutoffs: Sequence[int], lo_offset: int, hi_offset: int) -> DataFrame:
-    """Tags each event with every cutoff whose window holds it (one pass for several cutoffs)."""
+    """Tags each event with every cutoff whose window holds it (one pass for several cutoffs).
+
+    For several, events are dealt by pair first: they are far smaller than a pair's counters at every cutoff.
+    """
     if len(cutoffs) == 1:
         c = cutoffs[0]
         return _window(actions, c, lo_offset, hi_offset).withColumn("cutoff", F.lit(c))
@@ -186,7 +190,7 @@ def _with_cutoffs(actions: DataFrame, cutoffs: Sequence[int], lo_offset: int, hi
     candidates = F.array(*[F.lit(c) for c in cutoffs])
     day = F.col("day")
     owning = F.filter(candidates, lambda c: day.between(c + lo_offset, c + hi_offset))
-    return actions.where(day.between(lo, hi)).withColumn("cutoff", F.explode(owning))
+    return dealt(actions.where(day.between(lo, hi)), *PAIR).withColumn("cutoff", F.explode(owning))
 
 
 def pair_window_aggregate(actions: DataFrame, cutoffs: Sequence[int],

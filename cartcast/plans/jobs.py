@@ -20,7 +20,7 @@ from cartcast.operators import (cleaning, datasets, evaluation, features, journe
                                 screening, sketches, suggestions)
 from cartcast.schemas import PROFILED_TABLES
 from cartcast.session import run_dir
-from cartcast.sources.sinks import read_dataset, read_submission, write_dataset, write_submission
+from cartcast.sources.sinks import read_dataset, read_submission, tasks_for_counter_rows, write_dataset, write_submission
 from cartcast.sources.tables import RawTables, TablesOnDemand, load_raw_tables, publish_views
 from cartcast.streaming.jobs import shopper_summaries
 
@@ -183,7 +183,8 @@ def wide_training_set(spark: SparkSession, source_dir: str, cutoff: int = CFG.cu
     ``exclude`` get no rows, and reviews dated after ``as_of`` do not count.
     """
     path = _out(spark, output, f"wide_training_set_{cutoff}")
-    write_dataset(build_wide_training_set(spark, source_dir, cutoff, clean_log, exclude, as_of), path)
+    with tasks_for_counter_rows(spark):
+        write_dataset(build_wide_training_set(spark, source_dir, cutoff, clean_log, exclude, as_of), path)
     return read_dataset(spark, path)
 
 
@@ -216,7 +217,8 @@ def out_of_time_split(spark: SparkSession, source_dir: str, fit_cutoff: int = FI
     path = _out(spark, output, "out_of_time_split")
     both = datasets.out_of_time_split(_raw(spark, source_dir), fit_cutoff, eval_cutoff, CFG,
                                       clean_log=_clean_log(spark, clean_log))
-    write_dataset(both, path, partition_by=["cutoff"])
+    with tasks_for_counter_rows(spark):
+        write_dataset(both, path, partition_by=["cutoff"])
     stored = read_dataset(spark, path, both.schema)
     return stored.select("cutoff", *[c for c in stored.columns if c != "cutoff"])
 
@@ -229,7 +231,8 @@ def every_cutoff_training_sets(spark: SparkSession, source_dir: str, first_cutof
     """
     path = _out(spark, output, "every_cutoff_training_sets")
     sets = datasets.every_cutoff_sets(_raw(spark, source_dir), first_cutoff, last_cutoff, CFG, _clean_log(spark, clean_log))
-    write_dataset(sets, path, partition_by=["cutoff"])
+    with tasks_for_counter_rows(spark):
+        write_dataset(sets, path, partition_by=["cutoff"])
     return read_dataset(spark, path, sets.schema).select(*sets.columns)
 
 
@@ -430,7 +433,8 @@ def _wide_sets(spark: SparkSession, source_dir: str, *cutoffs: int) -> dict[int,
     """
     path = run_dir(spark, "wide_sets")
     sets = datasets.wide_sets(_raw(spark, source_dir), sorted(set(cutoffs)), CFG)
-    write_dataset(sets, path, partition_by=["cutoff"])
+    with tasks_for_counter_rows(spark):
+        write_dataset(sets, path, partition_by=["cutoff"])
     stored = read_dataset(spark, path, sets.schema)
     return {c: stored.where(F.col("cutoff") == c) for c in cutoffs}
 

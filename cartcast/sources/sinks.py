@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
@@ -15,6 +16,24 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | None = Non
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+#: Rows of counters take some fifty times their shuffled bytes in memory, so their tasks must be smaller than Spark's default.
+COUNTER_ROWS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m"}
+
+
+@contextmanager
+def tasks_for_counter_rows(spark: SparkSession) -> Iterator[None]:
+    """Adaptive execution makes smaller tasks inside this block; sizes that the session set itself stay."""
+    ours = {k: v for k, v in COUNTER_ROWS.items() if k not in spark.conf.getAll}
+    for key, value in ours.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in ours:
+            spark.conf.unset(key)
+
+
 def write_dataset(df: DataFrame, path: str, files: int | None = None,
                   partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:
     """Writes Parquet in parallel; ``files`` asks for that many files (a shuffle), never by default."""
