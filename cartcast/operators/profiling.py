@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartcast.config import DEFAULT_CONFIG, FeatureConfig
 from cartcast.functions.columns import integer_part
 from cartcast.operators.cleaning import filter_action_type, filter_day_range
+from cartcast.operators.dealing import dealt
 from cartcast.operators.features import type_count_exprs
 
 # Coded columns whose raw values are profiled, per raw table.
@@ -194,10 +195,13 @@ def training_set_audit(df: DataFrame) -> DataFrame:
 
 
 def duplicate_events(raw_actions: DataFrame) -> DataFrame:
-    """Log rows delivered more than once (all columns equal as text) and their number of copies."""
+    """Log rows delivered more than once (all columns equal as text) and their number of copies.
+
+    Few rows have copies, so they are dealt before they are counted: counting first would keep nearly all in memory.
+    """
     cols = raw_actions.columns
     return (
-        raw_actions.groupBy(*cols)
+        dealt(raw_actions, *cols).groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
