@@ -174,6 +174,28 @@ def test_a_busy_user_is_split_without_losing_a_couple(spark):
     assert_same_rows(found.collect(), want)
 
 
+def test_suggestions_are_whole_when_busy_accounts_are_compared_by_kind(spark):
+    random.seed(7)
+    sizes = [70, 60, 45, 30] + [random.randint(1, 9) for _ in range(60)]
+    own = {u: set(random.sample(range(100), n)) for u, n in enumerate(sizes)}
+    actions = spark.createDataFrame([(u, p, 100, 1) for u, ps in own.items() for p in ps] + [(5, 99, 103, 4)],
+                                    "user_id long, product_id long, day int, utype int")
+    products = spark.createDataFrame([(p,) for p in range(100) if p % 7], "product_id long")
+    users = defaultdict(set)
+    for u, ps in own.items():
+        for p in ps:
+            users[p].add(u)
+    want = []
+    for u, ps in own.items():
+        scores = {q: max((len(users[p] & users[q]) / len(users[p] | users[q]) for p in ps if len(users[p] & users[q]) >= 2), default=0)
+                  for q in list(users) if q % 7 and q not in ps}
+        best = sorted((-score, -len(users[q]), q) for q, score in scores.items() if score)[:4]
+        want += [(u, q, i, -score, int((u, q) == (5, 99))) for i, (score, _, q) in enumerate(best, 1)]
+    for most_busy in (0, 1, 4):
+        found = suggestions.suggested_products(actions, products, 101, 4, block=3, most_busy=most_busy, many=20)
+        assert_same_rows(found.collect(), want)
+
+
 def test_draws_of_two_cutoffs_are_independent(spark):
     pairs = spark.range(40_000).select(F.col("id").alias("user_id"), F.lit(7).alias("product_id"), F.lit(0).alias("label"))
     drawn = [{r.user_id for r in sampling.rebalance(pairs.withColumn("cutoff", F.lit(c)), 0.05, seed=2).collect()} for c in (96, 101)]
