@@ -190,7 +190,7 @@ def _with_cutoffs(actions: DataFrame, cutoffs: Sequence[int], lo_offset: int, hi
     candidates = F.array(*[F.lit(c) for c in cutoffs])
     day = F.col("day")
     owning = F.filter(candidates, lambda c: day.between(c + lo_offset, c + hi_offset))
-    return dealt(actions.where(day.between(lo, hi)), *PAIR).withColumn("cutoff", F.explode(owning))
+    return dealt(actions.where(day.between(lo, hi)), *PAIR, times=len(cutoffs)).withColumn("cutoff", F.explode(owning))
 
 
 def pair_window_aggregate(actions: DataFrame, cutoffs: Sequence[int],

@@ -20,11 +20,14 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | None = Non
 COUNTER_ROWS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m"}
 
+#: Adaptive execution only merges pieces of a shuffle, so tasks stay small on large tables only if there are many pieces.
+SHUFFLE_PIECES = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2000"}
+
 
 @contextmanager
 def tasks_for_counter_rows(spark: SparkSession) -> Iterator[None]:
     """Adaptive execution makes smaller tasks inside this block; sizes that the session set itself stay."""
-    ours = {k: v for k, v in COUNTER_ROWS.items() if k not in spark.conf.getAll}
+    ours = {k: v for k, v in (COUNTER_ROWS | SHUFFLE_PIECES).items() if k not in spark.conf.getAll}
     for key, value in ours.items():
         spark.conf.set(key, value)
     try:

@@ -34,6 +34,20 @@ def test_events_are_dealt_by_pair_before_they_are_counted_at_several_cutoffs(eve
     assert "REPARTITION_BY_NUM" in "".join(_steps_before_aggregating(features.recency_aggregate(events, [91, 96])))
 
 
+def test_more_cutoffs_get_more_tasks(spark, events):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) * 3
+    assert f", {tasks}), REPARTITION_BY_NUM" in "".join(_steps_before_aggregating(features.recency_aggregate(events, [86, 91, 96])))
+
+
+def test_joins_of_counter_rows_are_cut_into_more_pieces_than_other_shuffles(spark, events):
+    def joined():
+        return events.hint("merge").join(events.select("user_id"), "user_id")._jdf.queryExecution().executedPlan().toString()
+
+    with tasks_for_counter_rows(spark):
+        assert ", 2000), ENSURE_REQUIREMENTS" in joined()
+    assert ", 2000), ENSURE_REQUIREMENTS" not in joined()
+
+
 def test_log_rows_are_dealt_before_copies_are_counted(events):
     found = profiling.duplicate_events(events.drop("time"))
     assert "REPARTITION_BY_NUM" in "".join(_steps_before_aggregating(found))
