@@ -154,7 +154,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 102
     ranked = numbered(tokens, ["rest"], "part", [F.col("doc_id")], "rank", {"full_before": "full"})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(first, 1000) for whole in batches for first in range(0, whole.num_rows, 1000)):
             rows = []
             for doc_id, n, ids, rest, full, rank, before in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 first = full_bases[rest] + before

@@ -149,9 +149,13 @@ class WordTable(ChunkTable):
 
 
 class TextEncoder:
-    """Encodes texts with an end id after each; ``most_words`` bounds the word table's memory."""
+    """Encodes texts with an end id after each; ``most_words`` bounds the word table's memory.
 
-    def __init__(self, path: str, end_id: int, most_words: int = 1_000_000):
+    Each worker process keeps its table beside whatever else its executor holds.  600,000 words take
+    about 130 MB, and Python doubles the table soon after.
+    """
+
+    def __init__(self, path: str, end_id: int, most_words: int = 600_000):
         self.table = WordTable(path, most_chunks=most_words)
         self.end_id = end_id
 
@@ -167,7 +171,7 @@ def shared_encoder(path: str, end_id: int) -> TextEncoder:
     return TextEncoder(path, end_id)
 
 
-def slices(texts: Sequence[str | None], most_chars: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def slices(texts: Sequence[str | None], most_chars: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Cuts a batch into runs of about ``most_chars`` characters, so that memory follows one run."""
     first, held = 0, 0
     for i, text in enumerate(texts):
