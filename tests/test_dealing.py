@@ -39,6 +39,11 @@ def test_more_cutoffs_get_more_tasks(spark, events):
     assert f", {tasks}), REPARTITION_BY_NUM" in "".join(_steps_before_aggregating(features.recency_aggregate(events, [86, 91, 96])))
 
 
+def test_tasks_that_count_events_do_not_grow_with_the_log(events):
+    found = features.recency_aggregate(events, [91, 96], log_rows=60_000_001)
+    assert ", 122), REPARTITION_BY_NUM" in "".join(_steps_before_aggregating(found))
+
+
 def test_joins_of_counter_rows_are_cut_into_more_pieces_than_other_shuffles(spark, events):
     def joined():
         return events.hint("merge").join(events.select("user_id"), "user_id")._jdf.queryExecution().executedPlan().toString()
