@@ -30,11 +30,13 @@ def places(short: list[int], long: list[int]) -> list[int]:
     """For each number of ``short`` how many of ``long`` are smaller; both ascend, and end alike."""
     found, at, last = [], 0, len(long) - 1
     for end in short:
-        step = 1
-        while long[at] < end:  # the last number stops every search
-            low, at, step = at + 1, min(at + step, last), 2 * step
-        if step > 2:  # the place lies in the last stride
-            at = bisect_left(long, end, low, at)
+        if long[at] < end:  # the last number stops every search
+            at += 1  # the first stride, which mostly suffices
+            if long[at] < end:
+                step = 2
+                while long[at] < end:
+                    low, at, step = at + 1, min(at + step, last), 2 * step
+                at = bisect_left(long, end, low, at)  # the place lies in the last stride
         found.append(at)
     return found
 
@@ -75,7 +77,8 @@ class Aligner:
         if self.a.normalizer:
             raise ValueError("the byte-level vocabulary must not change the texts")
         self.a_sizes, self.b_sizes = token_sizes(words, pieces)
-        self.names = [f"{i}{mark}" for i in range(max(len(self.a_sizes), len(self.b_sizes))) for mark in ",|;"]
+        self.names = pa.array([f"{i}{mark}" for i in range(max(len(self.a_sizes), len(self.b_sizes))) for mark in ",|;"],
+                              pa.large_string())
 
     def groups(self, a: np.ndarray, b: np.ndarray, a_stops: np.ndarray, b_stops: np.ndarray) -> str:
         """``a1,a2|b1;a3|b2,b3``: the ids of each group."""
@@ -85,7 +88,8 @@ class Aligner:
         names[np.arange(len(b)) + np.repeat(a_stops, b_counts)] = 3 * b.astype(np.int64)
         names[a_stops + b_stops - b_counts - 1] += 1
         names[a_stops + b_stops - 1] += 2
-        return "".join(map(self.names.__getitem__, names.tolist()))[:-1]
+        # Arrow lays the names it takes end to end, so its letters are the joined text.
+        return self.names.take(pa.array(names)).buffers()[2].to_pybytes().decode()[:-1]
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
         """Per text: its tokens in A and in B, its groups, their ids, and A id * size of B + B id of each link."""
