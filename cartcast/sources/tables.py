@@ -44,12 +44,13 @@ def read_raw_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     reader would turn it into null) and quote characters are ordinary text.
     Only the Hive null marker ``\\N``, or a missing trailing field, reads as null.
     """
-    parts = F.split(F.col("value"), ",", -1)
+    # Exploded, so that each line is split once: Spark would repeat a plain expression for every column that a filter tests.
+    lines = spark.read.text(path).select(F.explode(F.array(F.split("value", ",", -1))).alias("parts"))
     columns = []
     for i, field in enumerate(all_text(schema).fields):
-        text = F.get(parts, i)
+        text = F.get("parts", F.lit(i))
         columns.append(F.when(text == F.lit(HIVE_NULL), F.lit(None).cast("string")).otherwise(text).alias(field.name))
-    return spark.read.text(path).select(*columns)
+    return lines.select(*columns)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:

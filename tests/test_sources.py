@@ -31,6 +31,14 @@ def test_raw_text_round_trip_keeps_blanks_and_sentinels(spark, scratch):
     assert rows[1].user_id == "NULL" and rows[1].brand == '"7"'
 
 
+def test_each_text_line_is_split_once_whatever_a_filter_tests(spark, scratch):
+    path = os.path.join(scratch, "lines")
+    spark.createDataFrame([("1.0,2,2016-02-01 00:00:00,,1,8,3",), ("1.0,2,2016-02-01 00:00:00,,1,9",)], "value string").write.text(path)
+    rows = read_raw_table(spark, path, ACTION_LOG).where("cate = '8' and time >= '2016' and time < '2017'")
+    assert rows._jdf.queryExecution().executedPlan().toString().count("split(") == 1
+    assert [r.brand for r in rows.collect()] == ["3"]
+
+
 def test_dataset_round_trip(spark, scratch, sf0001):
     raw = load_raw_tables(spark, sf0001)
     path = write_dataset(raw.catalogue, os.path.join(scratch, "catalogue"), files=2)
